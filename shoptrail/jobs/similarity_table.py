@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs.intake import LOADED_FILES, QUARANTINE, merge_new_files
+from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.neighbors import NEIGHBORS, top_neighbors
 from shoptrail.operators.pairs import PAIR
 from shoptrail.operators.similarity import (
@@ -82,7 +83,7 @@ def _merge(events: DataFrame, commit: Commit) -> None:
     totals = item_totals(stored_edges.unionByName(added)).select("item_id", "item_count")
 
     # A pair can only change if one of its first item's users was active.
-    exposed = join_skewed(store.read(SIMILARITY), active.select("item_id").distinct(), ["item_id"], "left_semi")
+    exposed = join_skewed(store.read(SIMILARITY), distinct_items(active), ["item_id"], "left_semi")
     merged = materialize(
         exposed.select(*PAIR, F.col("item_count").alias("item_count_before"), F.col("co_count").alias("before"))
         .unionByName(_co_count_gains(active, added), allowMissingColumns=True)

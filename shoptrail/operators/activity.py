@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from shoptrail.functions.behavior import behavior_counts
+from shoptrail.functions.behavior import behavior_counts, is_purchase
 from shoptrail.operators.ordering import scan_in_order
+from shoptrail.schemas import CART, FAVORITE, VIEW
 from shoptrail.workspace import small_table
 
 LOG_VIEW = "user_behavior"
@@ -36,9 +37,46 @@ def user_behavior_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(*behavior_counts())
 
 
+def category_funnel(events: DataFrame) -> DataFrame:
+    """Per category, how many user-item pairs were viewed, then shortlisted, then bought.
+
+    Shortlisting is adding to the cart or to the favorites. A step follows another if its latest
+    event is not before the other's first.
+    """
+    time, behavior = F.col("epoch_s"), F.col("behavior")
+    shortlisted_s = F.when(behavior.isin(CART, FAVORITE), time)
+    journeys = (
+        events.where(F.col("category_id").isNotNull())
+        .groupBy("category_id", "user_id", "item_id")
+        .agg(
+            F.min(F.when(behavior == VIEW, time)).alias("first_view"),
+            F.min(shortlisted_s).alias("first_shortlist"),
+            F.max(shortlisted_s).alias("last_shortlist"),
+            F.max(F.when(is_purchase(), time)).alias("last_buy"),
+        )
+    )
+    return (
+        journeys.groupBy("category_id")
+        .agg(
+            F.count("first_view").alias("viewed"),
+            F.count("first_shortlist").alias("shortlisted"),
+            F.count("last_buy").alias("bought"),
+            F.count_if(F.col("last_shortlist") >= F.col("first_view")).alias("shortlisted_after_view"),
+            F.count_if(F.col("last_buy") >= F.col("first_view")).alias("bought_after_view"),
+            F.count_if(F.col("last_buy") >= F.col("first_shortlist")).alias("bought_after_shortlist"),
+        )
+        .withColumn("view_conversion", F.try_divide("bought_after_view", "viewed"))
+    )
+
+
+def distinct_items(rows: DataFrame) -> DataFrame:
+    """Each ``item_id`` of a log or a list once, without nulls."""
+    return rows.select("item_id").dropna().distinct()
+
+
 def item_index(events: DataFrame) -> DataFrame:
     """The distinct items with their ``position`` in id order, from 0."""
-    numbered = scan_in_order(events.select("item_id").distinct(), [], ["item_id"], totals={"nth": F.lit(1)})
+    numbered = scan_in_order(distinct_items(events), [], ["item_id"], totals={"nth": F.lit(1)})
     return numbered.select("item_id", (F.col("nth") - 1).alias("position"))
 
 

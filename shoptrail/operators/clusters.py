@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.pairs import PAIR
 from shoptrail.operators.skew import join_skewed
 from shoptrail.operators.strong_pairs import strong_pairs
@@ -13,8 +14,7 @@ def item_clusters(edges: DataFrame, min_cosine: float = 0.3, min_common: int = 2
     """Every item with its ``cluster_id``, the least id in its cluster, and ``cluster_size``."""
     roots = connected_components(strong_pairs(edges, min_cosine, min_common).select(*PAIR))
     members = materialize(
-        edges.select("item_id")
-        .distinct()
+        distinct_items(edges)
         .join(roots.toDF("item_id", "root"), "item_id", "left")
         .select("item_id", F.coalesce("root", "item_id").alias("cluster_id"))
     )

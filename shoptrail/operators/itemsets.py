@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail import settings
 from shoptrail.functions.draws import DEFAULT_SEED, uniform
 from shoptrail.functions.text import join_ids
-from shoptrail.operators.skew import join_skewed
+from shoptrail.operators.skew import join_skewed, measured
 from shoptrail.workspace import materialize
 
 MIN_SUPPORT = 0.2
@@ -33,7 +33,7 @@ def frequent_itemsets(entries: DataFrame, min_support: float = MIN_SUPPORT, min_
     needed = max(1, min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
 
     frequent = entries.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    kept = join_skewed(entries, frequent, ["item"], "left_semi")
+    kept = join_skewed(entries, measured(frequent), ["item"], "left_semi")
     baskets = materialize(kept.groupBy(*_BASKET).agg(F.collect_list("item").alias("items")).select("items"))
     return _mine(baskets, needed).select(
         F.sort_array("items").alias("items"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.skew import find_hot_keys
 from shoptrail.workspace import materialize, small_table
 
@@ -26,7 +27,7 @@ def walk_probabilities(
         items: Rows with an ``item_id``; repeats do not matter.
         transitions: ``(item_id, next_item_id, probability)`` among those items.
     """
-    items = materialize(items.select("item_id").distinct())
+    items = materialize(distinct_items(items))
     item_count = items.count()
     moves = materialize(_moves(items, item_count, transitions, follow))
     busy_states = find_hot_keys(moves, _STATE)
@@ -52,7 +53,7 @@ def _moves(items: DataFrame, item_count: int, transitions: DataFrame, follow: fl
         "next_item_id",
         (F.col("probability") * follow).alias("chance"),
     )
-    leaving = transitions.select("item_id").distinct().withColumn("chance", F.lit(1 - follow))
+    leaving = distinct_items(transitions).withColumn("chance", F.lit(1 - follow))
     jumps = (
         items.join(leaving, "item_id", "left")
         .fillna({"chance": 1.0})

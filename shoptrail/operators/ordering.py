@@ -24,8 +24,8 @@ def scan_in_order(
     """Walk each group in ascending order, nulls first, and add columns about the rows passed.
 
     Args:
-        groups: For many groups, their ``HotKeys``; only those are sharded. For a small, fixed number
-            of groups, the grouping columns, or none for one order over all rows; all are sharded.
+        groups: For many groups, their ``HotKeys``; only those are sharded. For a few large
+            groups, the grouping columns, or none for one order over all rows; all are sharded.
         totals: New column to the amount it sums, up to and including the row. Amounts are not null.
         previous: New column to the value it takes from the nearest earlier row that has one.
     """
@@ -43,7 +43,7 @@ def scan_in_order(
 
     shard_key = [*group_by, "_shard"]
     # At most one row per sharded group plus one per shuffle partition.
-    carried = F.broadcast(_carried_into_shards(sharded, group_by, order_by, totals, previous))
+    carried = _carried_into_shards(sharded, group_by, order_by, totals, previous)
     return (
         _scan_groups(everything, shard_key, order_by, totals, previous)
         .join(carried, shard_key, "left")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock
 from shoptrail.functions.behavior import is_purchase
 from shoptrail.functions.numbers import ratio_or_zero
+from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.ordering import scan_in_order
-from shoptrail.operators.skew import find_hot_keys, repeat_rows
+from shoptrail.operators.skew import find_hot_keys, fits_broadcast, repeat_rows
 from shoptrail.workspace import materialize
 
 # Follow-ups count for four weeks. The mean revisit count is nudged by MEAN_OFFSET, so that an item
@@ -41,7 +42,9 @@ def bought_item_revisits(events: DataFrame, horizon_s: int = HORIZON_S) -> DataF
 def item_revisits(events: DataFrame, horizon_s: int = HORIZON_S, items: DataFrame | None = None) -> DataFrame:
     """``bought_item_revisits`` for each row of ``items``, by default all items, with zeros if never bought."""
     if items is None:
-        items = events.select("item_id").distinct()
+        items = distinct_items(events)
+    elif fits_broadcast(items):
+        events = events.join(F.broadcast(items), "item_id", "left_semi")
     counts = bought_item_revisits(events, horizon_s)
     return items.join(counts, "item_id", "left").fillna(0, ["buy_count", "revisit_count"])
 

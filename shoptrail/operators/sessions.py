@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock
 from shoptrail.functions.behavior import COUNT_COLUMNS, behavior_counts
 from shoptrail.functions.numbers import sums
-from shoptrail.operators.skew import join_skewed
+from shoptrail.operators.ordering import scan_in_order
+from shoptrail.operators.skew import join_skewed, measured
 from shoptrail.schemas import CART, FAVORITE, PURCHASE
+from shoptrail.workspace import materialize
 
 SESSION_GAP_S = 1_200
+MAX_ACTIONS = 100_000
 
 # The fields of an action, in the order that also sorts the actions of one user.
 ACTION_FIELDS = ("epoch_s", "item_id", "behavior", "category_id")
 
+_SESSION = ["user_id", "session_no"]
 _COUNTERS = ("steps", *COUNT_COLUMNS)
 _OUTCOMES = (PURCHASE, CART, FAVORITE)
 _HOURS_PER_DAY = 24
@@ -29,7 +33,7 @@ _DAYS_PER_WEEK = 7
 
 def sessionize(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Every event with its ``session_no``, from 1 per user, and ``session_start_s``."""
-    labels = _cell_labels(events, gap_s)
+    labels = label_spans(time_cells(events, gap_s), gap_s).select(*_SESSION, "cell", "session_start_s")
     labeled = join_skewed(events.withColumn("cell", _cell(gap_s)), labels, ["user_id", "cell"])
     return labeled.select(*events.columns, "session_no", "session_start_s")
 
@@ -49,23 +53,42 @@ def session_features(
     """
     sessions = merge_spans(label_spans(time_cells(events, gap_s), gap_s), _COUNTERS)
     following = F.lead("session_no").over(Window.partitionBy("user_id").orderBy("session_no"))
-    features = sessions.select("user_id", "session_no", following.isNull().alias("is_last"), *_features(zone))
+    features = sessions.select(*_SESSION, following.isNull().alias("is_last"), *_features(zone))
     if not keep_zero_duration:
         features = features.where(F.col("duration_s") > 0)
     return features if keep_last else features.where(~F.col("is_last"))
 
 
-def session_profiles(events: DataFrame, gap_s: int = SESSION_GAP_S, zone: str = clock.UTC) -> DataFrame:
+def session_profiles(
+    events: DataFrame, gap_s: int = SESSION_GAP_S, zone: str = clock.UTC, max_actions: int = MAX_ACTIONS
+) -> DataFrame:
     """The features of every session of positive duration, with its ordered ``actions``.
 
-    Actions are sorted cell by cell, in parallel, and a session only strings its cells together. They
-    do end up in one row; ``sessionize`` gives the same information one event per row.
+    A session is one row, with ``part_no`` 0. Only one with more than ``max_actions`` actions, such as
+    that of a robot which never pauses, continues in further rows, each with the features of the
+    whole session. No task ever has to hold more than one part.
     """
-    cell_actions = F.sort_array(F.collect_list(F.struct(*ACTION_FIELDS))).alias("actions")
-    cells = time_cells(events, gap_s, cell_actions).join(_cell_labels(events, gap_s), ["user_id", "cell"])
-    actions = F.flatten(F.sort_array(F.collect_list("actions"))).alias("actions")
-    sessions = merge_spans(cells, _COUNTERS, actions)
-    return sessions.select("user_id", "session_no", *_features(zone), "actions").where(F.col("duration_s") > 0)
+    cells = materialize(_lasting_cells(events, gap_s))
+    sessions = merge_spans(cells, _COUNTERS).select(*_SESSION, *_features(zone))
+    labels = cells.select(*_SESSION, "cell", (F.col("session_steps") > max_actions).alias("is_long"))
+    labeled = join_skewed(events.withColumn("cell", _cell(gap_s)), labels, ["user_id", "cell"])
+    actions = F.sort_array(F.collect_list(F.struct(*ACTION_FIELDS))).alias("actions")
+
+    whole = labeled.where(~F.col("is_long")).groupBy(*_SESSION).agg(F.lit(0).alias("part_no"), actions)
+    profiles = sessions.join(whole, _SESSION)
+    if labels.where("is_long").isEmpty():
+        return profiles
+    numbered = scan_in_order(labeled.where("is_long"), _SESSION, ACTION_FIELDS, totals={"step_no": F.lit(1)})
+    part_no = clock.floor_div(F.col("step_no") - 1, max_actions).cast("int").alias("part_no")
+    parts = numbered.groupBy(*_SESSION, part_no).agg(actions)
+    long_sessions = measured(sessions.where(F.col("steps") > max_actions))
+    return profiles.unionByName(join_skewed(parts, long_sessions, _SESSION))
+
+
+def joined_parts(text: Column, separator: str) -> Column:
+    """An aggregate that strings a text per part of a session together in order."""
+    parts = F.sort_array(F.collect_list(F.struct("part_no", text.alias("text"))))
+    return F.array_join(parts["text"], separator)
 
 
 def actions_as_text(actions: Column) -> Column:
@@ -110,9 +133,9 @@ def weekly_grid(sessions: DataFrame) -> DataFrame:
     )
 
 
-def time_cells(events: DataFrame, gap_s: int, *more: Column) -> DataFrame:
-    """One span per user and cell: first and last time, steps, behavior counts and ``more`` aggregates."""
-    return events.groupBy("user_id", _cell(gap_s).alias("cell")).agg(*span_aggregates(), *more)
+def time_cells(events: DataFrame, gap_s: int) -> DataFrame:
+    """One span per user and cell."""
+    return events.groupBy("user_id", _cell(gap_s).alias("cell")).agg(*span_aggregates())
 
 
 def span_aggregates() -> list[Column]:
@@ -137,7 +160,7 @@ def label_spans(spans: DataFrame, gap_s: int) -> DataFrame:
 
 def merge_spans(labeled: DataFrame, counters: Sequence[str], *more: Column) -> DataFrame:
     """One row per session of labeled spans, with the ``counters`` summed."""
-    return labeled.groupBy("user_id", "session_no").agg(
+    return labeled.groupBy(*_SESSION).agg(
         F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), *sums(counters), *more
     )
 
@@ -148,9 +171,15 @@ def _cell(gap_s: int) -> Column:
     return clock.floor_div(F.col("epoch_s"), gap_s + 1)
 
 
-def _cell_labels(events: DataFrame, gap_s: int) -> DataFrame:
-    labeled = label_spans(time_cells(events, gap_s), gap_s)
-    return labeled.select("user_id", "cell", "session_no", "session_start_s")
+def _lasting_cells(events: DataFrame, gap_s: int) -> DataFrame:
+    """The labeled cells of the sessions of positive duration, with their ``session_steps``."""
+    in_session = Window.partitionBy(*_SESSION)
+    return (
+        label_spans(time_cells(events, gap_s), gap_s)
+        .withColumn("session_steps", F.sum("steps").over(in_session))
+        .withColumn("session_end_s", F.max("end_s").over(in_session))
+        .where(F.col("session_end_s") > F.col("session_start_s"))
+    )
 
 
 def _features(zone: str) -> list[Column | str]:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behavior import is_interaction
+from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.pairs import PAIR, match_by_user
-from shoptrail.operators.skew import join_skewed
+from shoptrail.operators.skew import join_skewed, measured
 from shoptrail.workspace import materialize
 
 EDGE = ["user_id", "item_id"]
@@ -55,7 +56,7 @@ def directed_similarity() -> Column:
 
 def item_similarity(edges: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The ``similarity`` from each item, or each of ``items``, to every item it co-occurs with."""
-    sources = edges if items is None else join_skewed(edges, _distinct_items(items), ["item_id"], "left_semi")
+    sources = edges if items is None else join_skewed(edges, distinct_items(items), ["item_id"], "left_semi")
     # Totals are joined to the edges, which are far fewer than the pairs.
     counted = with_item_totals(sources).select(*EDGE, "item_count")
     return co_counts(counted, edges).withColumn("similarity", directed_similarity())
@@ -81,12 +82,8 @@ def cosine_similarity(edges: DataFrame) -> DataFrame:
 def audience_interactions(events: DataFrame, items: DataFrame) -> DataFrame:
     """All interactions of the users who interacted with one of ``items``, each marked ``is_watched``."""
     interactions = events.where(is_interaction()).select("user_id", "item_id", "behavior", "epoch_s")
-    watched = _distinct_items(items).withColumn("is_watched", F.lit(True))
+    watched = distinct_items(items).withColumn("is_watched", F.lit(True))
     marked = join_skewed(interactions, watched, ["item_id"], "left")
-    audience = marked.where("is_watched").select("user_id").distinct()
+    audience = measured(marked.where("is_watched").select("user_id").distinct())
     of_audience = join_skewed(marked, audience, ["user_id"], "left_semi")
     return of_audience.select(*interactions.columns, F.isnotnull("is_watched").alias("is_watched"))
-
-
-def _distinct_items(items: DataFrame) -> DataFrame:
-    return items.select("item_id").dropna().distinct()

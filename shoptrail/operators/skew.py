@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.workspace import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1 / MAX_HOT_KEYS of the rows
 # and is handled like any other key.
@@ -91,6 +92,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store a lookup whose estimate is too large to broadcast, so that its true size decides.
+
+    The optimizer takes an aggregate or a filter to be as large as its input.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering the repeats as ``copy_no``.
 

@@ -1,4 +1,6 @@
-"""Each user's events in order: steps, gaps and moves from item to item."""
+"""Each user's events in order: steps, gaps and moves from one state to the next."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,30 +26,56 @@ def user_timeline(events: DataFrame) -> DataFrame:
 
 
 def event_gaps(events: DataFrame) -> DataFrame:
-    """One ``gap_s`` for every two consecutive events of a user."""
+    """For every event, ``gap_s`` since the user's previous one; null for their first."""
     steps = scan_in_order(
         events.select("user_id", "epoch_s"),
         find_hot_keys(events, ["user_id"]),
         ["epoch_s"],
         previous={"previous_s": F.col("epoch_s")},
     )
-    return steps.select(F.try_subtract("epoch_s", "previous_s").alias("gap_s")).dropna()
+    return steps.select(F.try_subtract("epoch_s", "previous_s").alias("gap_s"))
+
+
+def sessions_by_gap(events: DataFrame, limits_s: Sequence[int]) -> DataFrame:
+    """For each candidate gap limit, the number of sessions and their mean steps and duration.
+
+    Sessions of zero duration count. All limits are tried in one pass: a gap within the limit adds to
+    a session's duration, and every other event opens a session.
+    """
+    gap = F.col("gap_s")
+    tallies = [
+        F.struct(
+            F.lit(limit_s).alias("gap_limit_s"),
+            (F.count("*") - F.count_if(gap <= limit_s)).alias("session_count"),
+            F.count("*").alias("steps"),
+            F.zeroifnull(F.sum(F.when(gap <= limit_s, gap))).alias("duration_s"),
+        )
+        for limit_s in limits_s
+    ]
+    totals = event_gaps(events).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    means = (F.try_divide(name, "session_count").alias(f"mean_{name}") for name in ("steps", "duration_s"))
+    return totals.select("gap_limit_s", "session_count", *means)
+
 
+def transitions(events: DataFrame, state: str = "item_id", gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """The one-step Markov matrix of a column: how often, and how likely, a session moves between its values.
 
-def item_transitions(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """The one-step Markov matrix: how often, and how likely, a session moves from one item to the next."""
+    Returns ``(<state>, next_<state>, transition_count, probability)``. Events are ordered by time,
+    item and state; those with a null state are passed over.
+    """
+    order = list(dict.fromkeys(["epoch_s", "item_id", state]))
     steps = scan_in_order(
-        events.select("user_id", "epoch_s", "item_id"),
+        events.select("user_id", *order).dropna(subset=state),
         find_hot_keys(events, ["user_id"]),
-        ["epoch_s", "item_id"],
-        previous={"previous_s": F.col("epoch_s"), "previous_item": F.col("item_id")},
+        order,
+        previous={"previous_s": F.col("epoch_s"), "previous_state": F.col(state)},
     )
     moves = materialize(
         steps.where(F.try_subtract("epoch_s", "previous_s") <= gap_s)
-        .select(F.col("previous_item").alias("item_id"), F.col("item_id").alias("next_item_id"))
-        .groupBy("item_id", "next_item_id")
+        .select(F.col("previous_state").alias(state), F.col(state).alias(f"next_{state}"))
+        .groupBy(state, f"next_{state}")
         .agg(F.count("*").alias("transition_count"))
     )
-    departures = moves.groupBy("item_id").agg(F.sum("transition_count").alias("departures"))
+    departures = moves.groupBy(state).agg(F.sum("transition_count").alias("departures"))
     probability = (F.col("transition_count") / F.col("departures")).alias("probability")
-    return join_skewed(moves, departures, ["item_id"]).select(*moves.columns, probability)
+    return join_skewed(moves, departures, [state]).select(*moves.columns, probability)

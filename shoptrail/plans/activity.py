@@ -78,6 +78,27 @@ USER_COUNTS_UPSERT_SQL = f"""
     GROUP BY user_id"""
 
 
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how often a user's view of an item leads to the cart or favorites and to a purchase."""
+    return activity.category_funnel(behavior_log(spark, data_dir))
+
+
+CATEGORY_FUNNEL_SQL = """
+    SELECT category_id,
+        count(DISTINCT journey) FILTER (step = 'pv') AS viewed,
+        count(DISTINCT journey) FILTER (step IN ('cart', 'fav')) AS shortlisted,
+        count(DISTINCT journey) FILTER (step = 'buy') AS bought,
+        count(DISTINCT journey) FILTER (step = 'pv' AND later_step IN ('cart', 'fav')) AS shortlisted_after_view,
+        count(DISTINCT journey) FILTER (step = 'pv' AND later_step = 'buy') AS bought_after_view,
+        count(DISTINCT journey) FILTER (step IN ('cart', 'fav') AND later_step = 'buy') AS bought_after_shortlist,
+        bought_after_view / nullif(viewed, 0) AS view_conversion
+    FROM (
+        SELECT category_id, (user_id, item_id) AS journey, earlier.behavior AS step, later.behavior AS later_step
+        FROM behavior_log AS earlier JOIN behavior_log AS later USING (category_id, user_id, item_id)
+        WHERE later.epoch_s >= earlier.epoch_s)
+    GROUP BY category_id"""
+
+
 def item_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All distinct items under dense, repeatable positions."""
     return activity.item_index(behavior_log(spark, data_dir))

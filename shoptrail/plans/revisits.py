@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs import revisit_batches
 from shoptrail.jobs.behavior_report import write_report
 from shoptrail.operators import revisits
+from shoptrail.operators.activity import distinct_items
 from shoptrail.plans.shared_sql import DELIVERED, revisits_of
-from shoptrail.sources.tables import behavior_log, table_path
+from shoptrail.sources.tables import behavior_log, item_watchlist, table_path
 from shoptrail.workspace import scratch_path
 
 
@@ -46,6 +47,20 @@ ITEM_REVISIT_SCORE_SQL = f"""
     SELECT item_id, buy_count, revisit_count, buy_share, score FROM scores"""
 
 
+def watchlist_revisit_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revisit scores of the watched items, with shares, mean and norm taken over those alone."""
+    watched = distinct_items(item_watchlist(spark, data_dir))
+    return revisits.revisit_scores(revisits.item_revisits(behavior_log(spark, data_dir), items=watched))
+
+
+WATCHLIST_REVISIT_SCORE_SQL = f"""
+    WITH watched AS (
+        SELECT * FROM (SELECT DISTINCT item_id FROM item_watchlist WHERE item_id IS NOT NULL)
+        LEFT JOIN behavior_log USING (item_id)),
+    {_scores_of("watched")}
+    SELECT item_id, buy_count, revisit_count, buy_share, score FROM scores"""
+
+
 def revisit_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisit scores in resumable batches of 100 items, each batch normalized by itself."""
     store = revisit_batches.score_batches(behavior_log(spark, data_dir), scratch_path(spark, "batches"))

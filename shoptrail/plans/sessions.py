@@ -50,10 +50,41 @@ SESSION_FEATURES_SQL = f"""
     QUALIFY duration_s > 0"""
 
 
+def finished_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that a later one proves finished, with weekday and hour on the clock of a shop at UTC+8."""
+    return sessions.session_features(behavior_log(spark, data_dir), keep_last=False, zone="+08:00").drop("is_last")
+
+
+FINISHED_SESSION_FEATURES_SQL = f"""
+    SELECT * EXCLUDE (is_last, on_the_clock)
+        REPLACE ((isodow(on_the_clock) - 1)::INT AS day_of_week, hour(on_the_clock)::INT AS hour_of_day)
+    FROM (
+        SELECT *, make_timestamp(start_s * 1000000) + INTERVAL 8 HOUR AS on_the_clock
+        FROM ({SESSION_FEATURES_SQL}))
+    WHERE NOT is_last"""
+
+
+def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the number and size of sessions would change with gap limits from 5 minutes to an hour."""
+    limits_s = [60 * minutes for minutes in (5, 10, 20, 30, 60)]
+    return timeline.sessions_by_gap(behavior_log(spark, data_dir), limits_s)
+
+
+SESSION_GAP_SENSITIVITY_SQL = " UNION ALL ".join(
+    f"""
+    (WITH {sessions_of("behavior_log", limit_s)}
+    SELECT {limit_s} AS gap_limit_s, count(*) AS session_count, avg(steps) AS mean_steps,
+        avg(duration_s) AS mean_duration_s
+    FROM sessions)"""
+    for limit_s in (300, 600, 1200, 1800, 3600)
+)
+
+
 def session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full events of every session of positive duration, in order, as text."""
-    actions = sessions.actions_as_text(F.col("actions")).alias("actions")
-    return sessions.session_profiles(behavior_log(spark, data_dir)).select("user_id", "session_no", "steps", actions)
+    profiles = sessions.session_profiles(behavior_log(spark, data_dir))
+    actions = sessions.joined_parts(sessions.actions_as_text(F.col("actions")), "|")
+    return profiles.groupBy("user_id", "session_no", "steps").agg(actions.alias("actions"))
 
 
 SESSION_ACTIONS_SQL = f"""
@@ -100,8 +131,10 @@ WEEKLY_SESSION_GRID_SQL = f"""
 def session_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON session profiles written from the behavior files, with each session's path of items."""
     store = write_profiles(spark, table_path(data_dir, "behavior_lines"), scratch_path(spark, "profiles"))
-    profiles = store.read("profiles").withColumn("item_path", join_ids(F.col("actions.item_id")))
-    return profiles.drop("session_no", "end_s", "actions", "user_bucket")
+    profiles = store.read("profiles")
+    features = profiles.drop("session_no", "end_s", "part_no", "actions", "user_bucket").columns
+    item_path = sessions.joined_parts(join_ids(F.col("actions.item_id")), " ")
+    return profiles.groupBy(*features).agg(item_path.alias("item_path"))
 
 
 SESSION_PROFILES_JOB_SQL = f"""
@@ -148,7 +181,7 @@ def session_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step Markov matrix of items: where users go next within a session."""
-    return timeline.item_transitions(behavior_log(spark, data_dir))
+    return timeline.transitions(behavior_log(spark, data_dir))
 
 
 ITEM_TRANSITIONS_SQL = """
@@ -162,10 +195,27 @@ ITEM_TRANSITIONS_SQL = """
     GROUP BY item_id, next_item_id"""
 
 
+def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-step Markov matrix of behaviors: what users do next within a session."""
+    return timeline.transitions(behavior_log(spark, data_dir), "behavior")
+
+
+BEHAVIOR_TRANSITIONS_SQL = """
+    SELECT behavior, next_behavior, count(*) AS transition_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY behavior) AS probability
+    FROM (
+        SELECT behavior, lead(behavior) OVER steps AS next_behavior, lead(epoch_s) OVER steps - epoch_s AS gap_s
+        FROM behavior_log
+        WHERE behavior IS NOT NULL
+        WINDOW steps AS (PARTITION BY user_id ORDER BY epoch_s, item_id, behavior))
+    WHERE gap_s <= 1200
+    GROUP BY behavior, next_behavior"""
+
+
 def item_markov_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of being at each item after 20 steps through the transition matrix."""
     events = behavior_log(spark, data_dir)
-    return markov.walk_probabilities(events, timeline.item_transitions(events))
+    return markov.walk_probabilities(events, timeline.transitions(events))
 
 
 ITEM_MARKOV_RANK_SQL = f"""

@@ -46,13 +46,13 @@ COMBINED = f"""{DELIVERED},
         SELECT user_id, item_id, behavior, epoch_s, true FROM delivered)"""
 
 
-def sessions_of(events: str) -> str:
+def sessions_of(events: str, gap_s: int = 1200) -> str:
     """Defines `sessionized`, the events with their session number, and `sessions` of any duration."""
     return f"""
     sessionized AS (
         SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY epoch_s)::BIGINT AS session_no
         FROM (
-            SELECT *, coalesce(epoch_s - lag(epoch_s) OVER in_time > 1200, true)::INT AS opens
+            SELECT *, coalesce(epoch_s - lag(epoch_s) OVER in_time > {gap_s}, true)::INT AS opens
             FROM {events}
             WINDOW in_time AS (PARTITION BY user_id ORDER BY epoch_s))),
     sessions AS (

@@ -30,8 +30,10 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """The lines at ``path``, through a batch or a streaming reader."""
     if path.rstrip("/").endswith(".parquet"):
         return reader.schema(LINE).parquet(path).withColumnRenamed("line_no", "place")
+    # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = reader.text(path).select(
-        F.col("_metadata.file_name").alias("file_name", metadata={}),
+        file_name.alias("file_name"),
         F.struct(F.col("_metadata.file_block_start").alias("split", metadata={})).alias("place"),
         F.col("_metadata.file_modification_time").alias("delivered_at", metadata={}),
         F.col("value").alias("line"),

@@ -83,6 +83,16 @@ class Store:
         with self.commit("compact") as commit:
             commit.replace(table, self.read(table), layout["partition_by"], layout["format"])
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced tables and of stopped runs, for a retention job. Ask while no job runs."""
+        obsolete = []
+        for table in files.list_names(self.spark, self.root):
+            if not table.startswith("_"):
+                names = files.list_names(self.spark, f"{self.root}/{table}")
+                pieces = {f"{self.root}/{table}/{name}" for name in names if name.startswith("commit=")}
+                obsolete += sorted(pieces.difference(self._pieces(table)))
+        return obsolete
+
     def _markers(self) -> dict[str, str]:
         return dict(name.split(".", 1) for name in files.list_names(self.spark, f"{self.root}/_commits"))
 
