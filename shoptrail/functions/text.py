@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import is_finite
 
-# What the file formats accept as an integer and as a number. Spark's casts accept more, such as
-# tabs around the digits, "NaN" and "1d".
-INTEGER_PATTERN = r"[+-]?[0-9]+"
-NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# Spark's casts decide whether these characters form a number. By themselves they would also accept
+# what the file formats do not, such as tabs around the digits, "NaN" and "1d".
+_INTEGER_CHARACTERS = "-+0-9"
+_NUMBER_CHARACTERS = "-+0-9.eE"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *{pattern} *\z")
+def _consists_of(text: Column, characters: str) -> Column:
+    return text.rlike(rf"\A *[{characters}]+ *\z")
 
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer in a field, with optional spaces around it; otherwise null."""
-    return F.when(_matches(text, INTEGER_PATTERN), text.try_cast("long"))
+    return F.when(_consists_of(text, _INTEGER_CHARACTERS), text.try_cast("long"))
 
 
 def parse_number(text: Column) -> Column:
     """The finite double in a field, with optional spaces around it; otherwise null."""
     value = text.try_cast("double")
-    return F.when(_matches(text, NUMBER_PATTERN) & is_finite(value), value)
+    return F.when(_consists_of(text, _NUMBER_CHARACTERS) & is_finite(value), value)
 
 
 def join_ids(ids: Column) -> Column:

@@ -14,7 +14,7 @@ EVENTS = "events"
 def create_log(events: DataFrame, output: str) -> Store:
     """Start an ``events`` table from a stored log, unless there is one. These rows have no ``file_name``."""
     store = Store(events.sparkSession, output)
-    if not store.has_commit("create"):
+    if not store.has_table(EVENTS):
         with store.commit("create") as commit:
             _append(events.withColumn("file_name", F.lit(None).cast("string")), commit)
     return store
@@ -26,7 +26,7 @@ def append_to_log(spark: SparkSession, input_path: str, output: str) -> Store:
     An event goes to the day of its own time, however late it came. No stored file is rewritten.
     """
     store = Store(spark, output)
-    merge_new_files(store, input_path, _append)
+    merge_new_files(store, input_path, EVENTS, _append)
     return store
 
 

@@ -32,12 +32,14 @@ def take_pages(commit: Commit, input_path: str, *, labeled: bool, quarantine: st
     return delivered.pages
 
 
-def merge_new_files(store: Store, input_path: str, merge: Callable[[DataFrame, Commit], None]) -> None:
-    """Hand the events of the behavior files that a store has not seen yet to ``merge``, exactly once.
+def merge_new_files(store: Store, input_path: str, table: str, merge: Callable[[DataFrame, Commit], None]) -> None:
+    """Let ``merge`` add the events of the behavior files that a store has not seen yet to a table, exactly once.
 
     The names of the files are recorded in the same commit as the merge's writes. Offering a file
     again, whether by mistake or after a stop, therefore changes nothing.
     """
+    if not store.has_table(table):
+        raise FileNotFoundError(f"create the table {table!r} in {store.root} before merging files into it")
     lines = read_lines(store.spark, input_path)
     if store.has_table(LOADED_FILES):
         lines = join_skewed(lines, store.read(LOADED_FILES).select("file_name"), ["file_name"], "left_anti")

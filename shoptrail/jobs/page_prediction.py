@@ -6,20 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs.intake import LINE_KEY, take_pages
 from shoptrail.ml.families import FAMILIES
 from shoptrail.ml.training import score
-from shoptrail.sources.store import Store
+from shoptrail.sources.store import Commit, Store
 
 PREDICTIONS = "predictions"
 
 
+def train_and_classify(spark: SparkSession, training_path: str, input_path: str, output: str) -> Store:
+    """Fit a forest on judged page files, then call every page of new files ephemeral or evergreen.
+
+    Writes what ``train_on_files`` and ``classify_files`` do.
+    """
+    store = Store(spark, output)
+    with store.commit() as commit:
+        _classify(commit, input_path, _train(commit, training_path, "forest"))
+    return store
+
+
 def train_on_files(spark: SparkSession, training_path: str, output: str, family: str = "forest") -> Store:
     """Fit a tree, forest or logistic model on all pages of judged files.
 
     Writes the ``model`` with its feature preparation, and ``training_quarantine``.
     """
     store = Store(spark, output)
-    with store.commit("train") as commit:
-        examples = take_pages(commit, training_path, labeled=True, quarantine="training_quarantine")
-        commit.save_model(FAMILIES[family].fit(examples, examples, LINE_KEY))
+    with store.commit() as commit:
+        _train(commit, training_path, family)
     return store
 
 
@@ -29,18 +39,22 @@ def classify_files(spark: SparkSession, input_path: str, model_folder: str, outp
     Writes ``predictions`` and ``quarantine``.
     """
     store = Store(spark, output)
-    model = Store(spark, model_folder).load_model()
-    with store.commit("classify") as commit:
-        commit.replace(PREDICTIONS, predict(model, take_pages(commit, input_path, labeled=False)))
+    with store.commit() as commit:
+        _classify(commit, input_path, Store(spark, model_folder).load_model())
     return store
 
 
-def train_and_classify(spark: SparkSession, training_path: str, input_path: str, output: str) -> Store:
-    """Fit a forest on judged page files, then call every page of new files ephemeral or evergreen."""
-    train_on_files(spark, training_path, output)
-    return classify_files(spark, input_path, output, output)
-
-
 def predict(model: PipelineModel, pages: DataFrame) -> DataFrame:
     """Where each page stands, its url, and the model's probability and class for it."""
     return score(model, pages).select(*LINE_KEY, "url", "probability", "prediction", "class_name")
+
+
+def _train(commit: Commit, training_path: str, family: str) -> PipelineModel:
+    examples = take_pages(commit, training_path, labeled=True, quarantine="training_quarantine")
+    model = FAMILIES[family].fit(examples, examples, LINE_KEY)
+    commit.save_model(model)
+    return model
+
+
+def _classify(commit: Commit, input_path: str, model: PipelineModel) -> None:
+    commit.replace(PREDICTIONS, predict(model, take_pages(commit, input_path, labeled=False)))

@@ -4,13 +4,12 @@ Sessions of zero duration are kept, since a later event may extend them. ``new_e
 session's merged events, and ``stored_sessions`` the sessions of the created table that lie within it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs.intake import merge_new_files
 from shoptrail.operators.sessions import SESSION_GAP_S, label_spans, merge_spans, time_cells
+from shoptrail.operators.skew import rows_matching
 from shoptrail.sources.store import Commit, Store
 from shoptrail.workspace import materialize, small_table
 
@@ -39,12 +38,13 @@ def merge_sessions(spark: SparkSession, input_path: str, output: str) -> Store:
     Stored sessions stand in for their events, so the log itself is not read again.
     """
     store = Store(spark, output)
-    merge_new_files(store, input_path, partial(_merge, gap_s=store.read("settings").first().gap_s))
+    merge_new_files(store, input_path, SESSIONS, _merge)
     return store
 
 
-def _merge(events: DataFrame, commit: Commit, gap_s: int) -> None:
-    stored = commit.store.read(SESSIONS).join(events.select("user_id").distinct(), "user_id", "left_semi")
+def _merge(events: DataFrame, commit: Commit) -> None:
+    gap_s = commit.store.read("settings").first().gap_s
+    stored = rows_matching(commit.store.read(SESSIONS), events, ["user_id"])
     cells = time_cells(events, gap_s).withColumns({"new_events": F.col("steps"), "stored_sessions": F.lit(0)})
     spans = stored.withColumn("is_new", F.lit(False)).unionByName(
         cells.select(*stored.columns).withColumn("is_new", F.lit(True))

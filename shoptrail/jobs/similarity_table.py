@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs.intake import LOADED_FILES, QUARANTINE, merge_new_files
-from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.neighbors import NEIGHBORS, top_neighbors
 from shoptrail.operators.pairs import PAIR
 from shoptrail.operators.similarity import (
@@ -16,7 +15,7 @@ from shoptrail.operators.similarity import (
     item_similarity,
     item_totals,
 )
-from shoptrail.operators.skew import join_skewed
+from shoptrail.operators.skew import join_skewed, rows_matching
 from shoptrail.sources.behavior_csv import read_behavior_files
 from shoptrail.sources.store import Commit, Store
 from shoptrail.workspace import materialize
@@ -57,7 +56,7 @@ def refresh_similarity(spark: SparkSession, input_path: str, output: str) -> Sto
     that the latest refresh inserted or updated.
     """
     store = Store(spark, output)
-    merge_new_files(store, input_path, _merge)
+    merge_new_files(store, input_path, SIMILARITY, _merge)
     return store
 
 
@@ -83,7 +82,7 @@ def _merge(events: DataFrame, commit: Commit) -> None:
     totals = item_totals(stored_edges.unionByName(added)).select("item_id", "item_count")
 
     # A pair can only change if one of its first item's users was active.
-    exposed = join_skewed(store.read(SIMILARITY), distinct_items(active), ["item_id"], "left_semi")
+    exposed = rows_matching(store.read(SIMILARITY), active, ["item_id"])
     merged = materialize(
         exposed.select(*PAIR, F.col("item_count").alias("item_count_before"), F.col("co_count").alias("before"))
         .unionByName(_co_count_gains(active, added), allowMissingColumns=True)
@@ -104,7 +103,7 @@ def _merge(events: DataFrame, commit: Commit) -> None:
 
 def _edges_of_active_users(stored: DataFrame, added: DataFrame) -> DataFrame:
     """All edges of the users with new interactions: the final count, and the count ``before``."""
-    known = join_skewed(stored, added.select("user_id").distinct(), ["user_id"], "left_semi")
+    known = rows_matching(stored, added, ["user_id"])
     return materialize(
         known.withColumn("before", F.col("interaction_count"))
         .unionByName(added.withColumn("before", F.lit(0)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behavior import COUNT_COLUMNS
 from shoptrail.jobs.intake import merge_new_files
 from shoptrail.operators.activity import user_behavior_counts
+from shoptrail.operators.skew import rows_matching
 from shoptrail.sources.store import Commit, Store
 
 USER_COUNTS = "user_counts"
@@ -27,19 +28,19 @@ def create_user_counts(events: DataFrame, output: str) -> Store:
 def merge_user_counts(spark: SparkSession, input_path: str, output: str) -> Store:
     """Add the events of new behavior files to a ``user_counts`` table, writing only the rows that change."""
     store = Store(spark, output)
-    merge_new_files(store, input_path, _merge)
+    merge_new_files(store, input_path, USER_COUNTS, _merge)
     return store
 
 
 def _merge(events: DataFrame, commit: Commit) -> None:
-    gains = user_behavior_counts(events)
-    stored = commit.store.read(USER_COUNTS)
-    is_new = stored["change"].isNull()
-    grew = F.greatest(*(gains[name] for name in COUNT_COLUMNS)) > 0
+    gains = user_behavior_counts(events).alias("gains")
+    stored = rows_matching(commit.store.read(USER_COUNTS), events, ["user_id"]).alias("stored")
+    is_new = F.isnull("change")
+    grew = F.greatest(*(f"gains.{name}" for name in COUNT_COLUMNS)) > 0
     changed = gains.join(stored, "user_id", "left").where(is_new | grew)
     rows = changed.select(
         "user_id",
-        *((gains[name] + F.zeroifnull(stored[name])).alias(name) for name in COUNT_COLUMNS),
-        F.when(is_new | (stored["change"] == "inserted"), "inserted").otherwise("updated").alias("change"),
+        *((F.col(f"gains.{name}") + F.zeroifnull(f"stored.{name}")).alias(name) for name in COUNT_COLUMNS),
+        F.when(is_new | (F.col("change") == "inserted"), "inserted").otherwise("updated").alias("change"),
     )
     commit.upsert(USER_COUNTS, rows, ["user_id"])

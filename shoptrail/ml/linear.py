@@ -1,11 +1,12 @@
 """Logistic regression without intercept: by gradient descent, to convergence, or with given weights."""
 
-import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -52,10 +53,10 @@ class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(weights=list(weights))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weights = self.getOrDefault(self.weights)
-        margin = _dot(F.col("_x"), F.lit(weights), range(len(weights)))
-        unpacked = dataset.withColumn("_x", vector_to_array(F.col("features")))
-        return unpacked.withColumn("probability", probability_vector(sigmoid(margin))).drop("_x")
+        weights = F.lit(self.getOrDefault(self.weights))
+        terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda value, weight: value * weight)
+        margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return dataset.withColumn("probability", probability_vector(sigmoid(margin)))
 
 
 @dataclass(frozen=True)
@@ -79,36 +80,27 @@ def descend(
     All descents advance in the same pass over the data, and the weights after every step are kept,
     so a whole grid of settings costs as many passes as its longest fit. Index 0 is the start.
     """
+    step_sizes = np.array([descent.step_size for descent in descents])
+    fractions = np.array([descent.batch_fraction for descent in descents])
     with cached(train.select("row_key", "label", vector_to_array(F.col("features")).alias("x"))) as rows:
-        slots = range(len(rows.first()["x"]))
-        x = F.col("x")
-        in_batch = uniform(["row_key", "step"], seed) < F.col("batch_fraction")
-        residual = (sigmoid(_dot(x, F.col("w"), slots)) - F.col("label")).alias("residual")
-        gradient = F.array(*(F.sum(F.col("residual") * x[slot]) / F.count("*") for slot in slots))
-
-        path = np.zeros((iterations + 1, len(descents), len(slots)))
+        path = [np.zeros((len(descents), len(rows.first()["x"])))]
         for step in range(1, iterations + 1):
-            path[step] = path[step - 1]
-            models = [
-                {"model": no, "w": path[step, no].tolist(), "step": step, "batch_fraction": descent.batch_fraction}
-                for no, descent in enumerate(descents)
-            ]
-            batches = rows.select("*", _each_model(models)).where(in_batch).select("model", x, residual)
-            for no, slope in batches.groupBy("model").agg(gradient).collect():
-                rate = descents[no].step_size / math.sqrt(step)
-                path[step, no] = path[step, no] * (1 - l2 * rate) - rate * np.array(slope)
-    return path
-
-
-def predict_with_each(rows: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``(model, label, prediction)`` for each row under each weight vector, in one pass."""
-    models = [{"model": no, "w": vector.tolist()} for no, vector in enumerate(weights)]
-    margin = _dot(F.col("x"), F.col("w"), range(weights.shape[1]))
-    return (
-        rows.select("label", vector_to_array(F.col("features")).alias("x"))
-        .select("*", _each_model(models))
-        .select("model", "label", (margin > 0).cast("int").alias("prediction"))
-    )
+            drawn = rows.select("label", "x", uniform(["row_key", F.lit(step)], seed).alias("draw"))
+            slopes, batch_rows = _summed_slopes(drawn, path[-1], fractions)
+            # A descent whose batch happens to be empty sits the step out.
+            rates = np.where(batch_rows > 0, step_sizes[:, None] / math.sqrt(step), 0)
+            path.append(path[-1] * (1 - l2 * rates) - rates * slopes / np.maximum(batch_rows, 1))
+    return np.array(path)
+
+
+def predictions_of_each(weights: np.ndarray) -> Column:
+    """For a row's ``features``, an array that tells whether each weight vector predicts label 1."""
+
+    @F.pandas_udf("array<boolean>")
+    def predict(features: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(features) @ weights.T > 0))
+
+    return predict(vector_to_array(F.col("features")))
 
 
 def fit_converged(train: DataFrame, l2: float = L2) -> LogisticRegressionModel:
@@ -126,15 +118,20 @@ def fit_converged(train: DataFrame, l2: float = L2) -> LogisticRegressionModel:
     return estimator.fit(examples)
 
 
-def _each_model(models: Sequence[dict]) -> Column:
-    """A generator of one row per model. As one constant, new weights need no new generated code."""
-    layout = "array<struct<model: int, w: array<double>, step: int, batch_fraction: double>>"
-    return F.inline(F.from_json(F.lit(json.dumps(models)), layout))
+def _summed_slopes(rows: DataFrame, weights: np.ndarray, fractions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per model, the loss gradient summed over the rows whose ``draw`` is below its fraction, and their number."""
+    shape = (len(weights), weights.shape[1] + 1)
 
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            taken = batch["draw"].to_numpy() < fractions[:, None]
+            chances = (1 + np.tanh(weights @ x.T / 2)) / 2
+            totals[:, :-1] += (taken * (chances - batch["label"].to_numpy())) @ x
+            totals[:, -1] += taken.sum(axis=1)
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
 
-def _dot(left: Column, right: Column, slots: range) -> Column:
-    """The dot product of two arrays, summed by halves to keep the expression shallow."""
-    if len(slots) == 1:
-        return left[slots[0]] * right[slots[0]]
-    half = len(slots) // 2
-    return _dot(left, right, slots[:half]) + _dot(left, right, slots[half:])
+    cells = rows.mapInArrow(sum_partition, "cell long, total double").groupBy("cell").sum("total").collect()
+    summed = np.array([total for _, total in sorted(cells)]).reshape(shape)
+    return summed[:, :-1], summed[:, -1:]

@@ -20,6 +20,8 @@ def fit_purchase_model(sessions: DataFrame, l2: float = 0.001) -> PipelineModel:
     passes run over a table that hardly grows with the log.
     """
     alike = materialize(sessions.groupBy(*TIMES, *COUNTS, "has_buy").agg(F.count("*").alias("sessions")))
+    if alike.isEmpty():
+        raise ValueError("there are no sessions to fit a model on")
     shapes = {f"log_{name}": f"log1p({name})" for name in COUNTS}
     shapes |= {f"any_{name}": f"double({name} > 0)" for name in COUNTS}
     derived = ", ".join(f"{value} AS {name}" for name, value in shapes.items())

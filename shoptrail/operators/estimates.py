@@ -35,7 +35,7 @@ def daily_reach(events: DataFrame, sketch_bits: int = 15) -> DataFrame:
 def session_quantiles(
     events: DataFrame, percents: Sequence[int] = PERCENTS, gap_s: int = SESSION_GAP_S
 ) -> DataFrame:
-    """Quantiles of the gaps between events and of session durations and steps, to judge the gap limit."""
+    """Quantiles of the gaps between events and of session durations and steps, to check the gap limit."""
     gaps = quantiles(event_gaps(events), ["gap_s"], percents)
     return gaps.unionByName(quantiles(session_features(events, gap_s), ["duration_s", "steps"], percents))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.skew import find_hot_keys
 from shoptrail.workspace import materialize, small_table
@@ -10,6 +11,7 @@ from shoptrail.workspace import materialize, small_table
 _STATE = ["jumped", "item_id"]
 _NEXT_STATE = ["next_jumped", "next_item_id"]
 _STEPS_PER_PLAN = 5
+_BYTES_PER_STATE = 32
 
 
 def walk_probabilities(
@@ -27,15 +29,22 @@ def walk_probabilities(
         items: Rows with an ``item_id``; repeats do not matter.
         transitions: ``(item_id, next_item_id, probability)`` among those items.
     """
+    spark = items.sparkSession
     items = materialize(distinct_items(items))
     item_count = items.count()
-    moves = materialize(_moves(items, item_count, transitions, follow))
-    busy_states = find_hot_keys(moves, _STATE)
+    moves = _moves(items, item_count, transitions, follow)
+    if item_count * _BYTES_PER_STATE <= settings.broadcast_bytes(spark):
+        # Stored by destination, the moves never travel, and a task sums whole destinations.
+        moves = materialize(moves.orderBy(*_NEXT_STATE, *_STATE))
+        busy_states = None
+    else:
+        moves = materialize(moves)
+        busy_states = find_hot_keys(moves, _STATE)
 
-    mass = small_table(items.sparkSession, [(True, 0, 1.0)], "jumped boolean, item_id long, mass double")
+    mass = small_table(spark, [(True, 0, 1.0)], "jumped boolean, item_id long, mass double")
     for step in range(1, steps + 1):
-        arrivals = busy_states.join(moves, mass).groupBy(*_NEXT_STATE)
-        mass = arrivals.agg(F.sum(F.col("mass") * F.col("chance"))).toDF(*_STATE, "mass")
+        flows = moves.join(F.broadcast(mass), _STATE) if busy_states is None else busy_states.join(moves, mass)
+        mass = flows.groupBy(*_NEXT_STATE).agg(F.sum(F.col("mass") * F.col("chance"))).toDF(*_STATE, "mass")
         if step % _STEPS_PER_PLAN == 0 or step == steps:
             mass = materialize(mass)
 

@@ -9,7 +9,7 @@ from shoptrail import settings
 from shoptrail.operators.ordering import top_per_group
 from shoptrail.operators.pairs import PAIR
 from shoptrail.operators.similarity import EDGE, co_counts, directed_similarity, item_totals
-from shoptrail.operators.skew import join_skewed, largest
+from shoptrail.operators.skew import join_skewed, largest, rows_matching
 from shoptrail.workspace import materialize
 
 NEIGHBORS = 20
@@ -51,9 +51,8 @@ def backtest(past: DataFrame, later: DataFrame, neighbors: DataFrame, ks: Sequen
     Users with both ``past`` and ``later`` edges are tested, and their past items count neither as
     suggestions nor as targets.
     """
-    tested = materialize(later.select("user_id").distinct().intersect(past.select("user_id").distinct()))
-    owned = materialize(join_skewed(past.select(*EDGE), tested, ["user_id"], "left_semi"))
-    chosen = join_skewed(later.select(*EDGE), tested, ["user_id"], "left_semi")
+    owned = materialize(rows_matching(past.select(*EDGE), later, ["user_id"]))
+    chosen = rows_matching(later.select(*EDGE), owned, ["user_id"])
     offers = join_skewed(owned, neighbors.select(*PAIR, "rank"), ["item_id"])
     outcomes = (
         offers.select("user_id", F.col("other_item_id").alias("item_id"), "rank")
@@ -71,7 +70,7 @@ def backtest(past: DataFrame, later: DataFrame, neighbors: DataFrame, ks: Sequen
         )
         for k in ks
     ]
-    users = tested.agg(F.count("*")).scalar().alias("users")
+    users = owned.agg(F.count_distinct("user_id")).scalar().alias("users")
     return (
         outcomes.agg(F.array(*tallies).alias("tallies"))
         .select(F.inline("tallies"))

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.operators.skew import HotKeys
 from shoptrail.workspace import materialize
 
@@ -24,7 +25,7 @@ def scan_in_order(
     """Walk each group in ascending order, nulls first, and add columns about the rows passed.
 
     Args:
-        groups: For many groups, their ``HotKeys``; only those are sharded. For a few large
+        groups: For many groups, their ``HotKeys``; only those are sharded. For a fixed few
             groups, the grouping columns, or none for one order over all rows; all are sharded.
         totals: New column to the amount it sums, up to and including the row. Amounts are not null.
         previous: New column to the value it takes from the nearest earlier row that has one.
@@ -36,7 +37,8 @@ def scan_in_order(
     elif groups:
         group_by = groups.keys
         hot, others = groups.separate(rows)
-        sharded = _cut_into_shards(hot, [*group_by, *order_by])
+        # A fixed number of shards, since adaptive execution takes rows that compress well for few.
+        sharded = _cut_into_shards(hot, [*group_by, *order_by], settings.shuffle_partitions(rows.sparkSession))
         everything = sharded.unionByName(others.withColumn("_shard", F.lit(0)))
     else:
         return _scan_groups(rows, groups.keys, order_by, totals, previous)
@@ -72,10 +74,11 @@ def top_overall(rows: DataFrame, order_by: Sequence[Column | str], k: int) -> Da
     return rows.orderBy(*order_by).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
 
 
-def _cut_into_shards(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+def _cut_into_shards(rows: DataFrame, sort_key: Sequence[str], shards: int | None = None) -> DataFrame:
     """Range-partition rows and store them, since Spark samples new boundaries on every evaluation."""
     # The source partition lets a boundary fall inside a long run of equal rows.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*sort_key, "_source")
+    tagged, ranges = rows.withColumn("_source", F.spark_partition_id()), [*sort_key, "_source"]
+    ranged = tagged.repartitionByRange(shards, *ranges) if shards else tagged.repartitionByRange(*ranges)
     return materialize(ranged.select(*rows.columns, F.spark_partition_id().alias("_shard")))
 
 

@@ -16,7 +16,7 @@ from shoptrail.functions.behavior import is_purchase
 from shoptrail.functions.numbers import ratio_or_zero
 from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.ordering import scan_in_order
-from shoptrail.operators.skew import find_hot_keys, fits_broadcast, repeat_rows
+from shoptrail.operators.skew import find_hot_keys, fits_broadcast, measured, repeat_rows
 from shoptrail.workspace import materialize
 
 # Follow-ups count for four weeks. The mean revisit count is nudged by MEAN_OFFSET, so that an item
@@ -107,9 +107,11 @@ def _pairs() -> Column:
 def _purchase_seconds(events: DataFrame, keys: Sequence[str], horizon_s: int) -> DataFrame:
     """Per key and second with purchases: ``buy_s``, ``buys``, ``followup_count`` and ``first_delay_s``."""
     buy_s, sign = F.col("buy_s"), F.col("sign")
-    purchases = (
+    purchases = measured(
         events.where(is_purchase()).groupBy(*keys, F.col("epoch_s").alias("buy_s")).agg(F.count("*").alias("buys"))
     )
+    if fits_broadcast(purchases):
+        events = events.join(F.broadcast(purchases), list(keys), "left_semi")
     # Two probes per purchase read off how many events lie after it and after its horizon.
     ends = F.array(
         F.struct(buy_s.alias("epoch_s"), F.lit(1).alias("sign")),

@@ -14,7 +14,7 @@ from shoptrail.functions import clock
 from shoptrail.functions.behavior import COUNT_COLUMNS, behavior_counts
 from shoptrail.functions.numbers import sums
 from shoptrail.operators.ordering import scan_in_order
-from shoptrail.operators.skew import join_skewed, measured
+from shoptrail.operators.skew import find_hot_keys, join_skewed, measured
 from shoptrail.schemas import CART, FAVORITE, PURCHASE
 from shoptrail.workspace import materialize
 
@@ -78,7 +78,8 @@ def session_profiles(
     profiles = sessions.join(whole, _SESSION)
     if labels.where("is_long").isEmpty():
         return profiles
-    numbered = scan_in_order(labeled.where("is_long"), _SESSION, ACTION_FIELDS, totals={"step_no": F.lit(1)})
+    overlong = materialize(labeled.where("is_long").select(*_SESSION, *ACTION_FIELDS))
+    numbered = scan_in_order(overlong, find_hot_keys(overlong, _SESSION), ACTION_FIELDS, {"step_no": F.lit(1)})
     part_no = clock.floor_div(F.col("step_no") - 1, max_actions).cast("int").alias("part_no")
     parts = numbered.groupBy(*_SESSION, part_no).agg(actions)
     long_sessions = measured(sessions.where(F.col("steps") > max_actions))

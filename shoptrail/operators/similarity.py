@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behavior import is_interaction
 from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.pairs import PAIR, match_by_user
-from shoptrail.operators.skew import join_skewed, measured
+from shoptrail.operators.skew import join_skewed, rows_matching
 from shoptrail.workspace import materialize
 
 EDGE = ["user_id", "item_id"]
@@ -56,7 +56,7 @@ def directed_similarity() -> Column:
 
 def item_similarity(edges: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The ``similarity`` from each item, or each of ``items``, to every item it co-occurs with."""
-    sources = edges if items is None else join_skewed(edges, distinct_items(items), ["item_id"], "left_semi")
+    sources = edges if items is None else rows_matching(edges, items, ["item_id"])
     # Totals are joined to the edges, which are far fewer than the pairs.
     counted = with_item_totals(sources).select(*EDGE, "item_count")
     return co_counts(counted, edges).withColumn("similarity", directed_similarity())
@@ -84,6 +84,5 @@ def audience_interactions(events: DataFrame, items: DataFrame) -> DataFrame:
     interactions = events.where(is_interaction()).select("user_id", "item_id", "behavior", "epoch_s")
     watched = distinct_items(items).withColumn("is_watched", F.lit(True))
     marked = join_skewed(interactions, watched, ["item_id"], "left")
-    audience = measured(marked.where("is_watched").select("user_id").distinct())
-    of_audience = join_skewed(marked, audience, ["user_id"], "left_semi")
+    of_audience = rows_matching(marked, marked.where("is_watched"), ["user_id"])
     return of_audience.select(*interactions.columns, F.isnotnull("is_watched").alias("is_watched"))

@@ -86,10 +86,15 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return find_hot_keys(rows, keys).join(rows, lookup, how)
 
 
+def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Either side may have hot keys."""
+    return join_skewed(rows, measured(others.select(*keys).distinct()), keys, "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the optimizer's size estimate is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.broadcast_bytes(rows.sparkSession)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.shoptrail.hotKeyRows"
 TILE_ITEMS = "spark.shoptrail.tileItems"
+CONCURRENT_FITS = "spark.shoptrail.concurrentFits"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -19,11 +20,22 @@ def tile_items(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ITEMS, "1024"))
 
 
+def concurrent_fits(spark: SparkSession) -> int:
+    """Number of models fitted at once. They grow in the application's heap, so by default each gets a GiB."""
+    heap_gib = spark._jvm.Runtime.getRuntime().maxMemory() >> 30
+    return int(spark.conf.get(CONCURRENT_FITS, str(min(8, max(1, heap_gib)))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Width of a shuffle, for the steps whose output is far larger than their input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be broadcast, ``spark.sql.autoBroadcastJoinThreshold``, in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

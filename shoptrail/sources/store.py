@@ -12,6 +12,7 @@ are never disturbed by a running job. A table must have one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from shoptrail import files
 from shoptrail.functions.numbers import sums
 from shoptrail.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # Upserts are merged when a table is read; after this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
 
@@ -44,8 +47,9 @@ class Store:
         commit = Commit(self, f"{len(self._markers()) + 1:08d}-{uuid.uuid4().hex[:8]}")
         yield commit
         files.write_text(self.spark, f"{self.root}/_commits/{commit.id}.{label}", "")
-        for table in commit.upserted:
-            if len(self._pieces(table)) > MAX_PENDING_UPSERTS:
+        logger.info("committed %s in %s", ", ".join(commit.written), self.root)
+        for table, kind in commit.written.items():
+            if kind == "upsert" and len(self._pieces(table)) > MAX_PENDING_UPSERTS:
                 self.compact(table)
 
     def has_commit(self, label: str) -> bool:
@@ -128,7 +132,7 @@ class Commit:
     def __init__(self, store: Store, commit_id: str):
         self.store = store
         self.id = commit_id
-        self.upserted: list[str] = []
+        self.written: dict[str, str] = {}
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -149,7 +153,6 @@ class Commit:
             removals = deleted.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(table, "upsert", changes, keys=keys)
-        self.upserted.append(table)
 
     def increment(self, table: str, gains: DataFrame, keys: Sequence[str]) -> None:
         """Add to a table of counters. ``gains`` has one row per key; a new key starts from 0."""
@@ -162,9 +165,12 @@ class Commit:
 
     def save_model(self, model: PipelineModel, name: str = "model") -> None:
         """Keep a fitted pipeline, in place of any earlier one of that name."""
-        model.save(self._piece(name, "replace"))
+        model.save(self._new_piece(name, "replace"))
 
-    def _piece(self, table: str, kind: str) -> str:
+    def _new_piece(self, table: str, kind: str) -> str:
+        if table in self.written:
+            raise ValueError(f"{table!r} was already written in this commit")
+        self.written[table] = kind
         return f"{self.store.root}/{table}/commit={self.id}.{kind}"
 
     def _write(
@@ -176,7 +182,7 @@ class Commit:
         file_format: str = "parquet",
         keys: Sequence[str] = (),
     ) -> DataFrame:
-        piece = self._piece(table, kind)
+        piece = self._new_piece(table, kind)
         if partition_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)

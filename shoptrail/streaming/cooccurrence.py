@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.behavior import is_interaction
 from shoptrail.operators.pairs import PAIR, match_by_user
 from shoptrail.operators.similarity import EDGE
+from shoptrail.operators.skew import rows_matching
 from shoptrail.sources.store import Commit, Store
 from shoptrail.streaming.runner import Inbox, commit_batches
+from shoptrail.workspace import materialize
 
 PAIRS = "pairs"
 
@@ -26,9 +28,11 @@ def start_cooccurrence(spark: SparkSession, inbox: Inbox, output: str) -> list[S
 
 
 def _update(interactions: DataFrame, commit: Commit) -> None:
-    store = commit.store
-    known = store.read(_EDGES) if store.has_table(_EDGES) else interactions.where(F.lit(False))
-    fresh = commit.append(_EDGES, interactions.distinct().join(known, EDGE, "left_anti"))
+    seen = materialize(interactions.distinct())
+    known = seen.where(F.lit(False))
+    if commit.store.has_table(_EDGES):
+        known = materialize(rows_matching(commit.store.read(_EDGES), seen, ["user_id"]))
+    fresh = commit.append(_EDGES, seen.join(known, EDGE, "left_anti"))
     partners = fresh.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
     gains = (
         match_by_user(fresh, partners.withColumnRenamed("item_id", "other_item_id"))

@@ -1,7 +1,7 @@
 """Purchase and revisit totals per item of arriving events.
 
 A stream-stream join would emit every pair of a purchase and a follow-up, which is quadratic for a
-busy user. Instead the accepted events are kept in a table, and each batch counts the pairs
+busy user. Instead the recent events are kept in a table, and each batch counts the pairs
 among its events and their stored neighbors, less those that the stored ones had among themselves.
 """
 
@@ -13,15 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.numbers import sums
 from shoptrail.operators.revisits import HORIZON_S, bought_item_revisits
-from shoptrail.operators.skew import join_skewed
+from shoptrail.operators.skew import rows_matching
 from shoptrail.sources.store import Commit, Store
 from shoptrail.streaming.arrivals import MAX_DELAY_S, screen_batch
 from shoptrail.streaming.runner import Inbox, commit_batches
 from shoptrail.workspace import materialize
 
 TOTALS = "item_totals"
+RECENT = "recent_events"
 
-_HISTORY = "events"
 _KEY = ["user_id", "item_id"]
 _COUNTERS = ("buy_count", "revisit_count")
 
@@ -35,15 +35,24 @@ def start_revisits(
 
 
 def _update(lines: DataFrame, commit: Commit, horizon_s: int, max_delay_s: int) -> None:
-    accepted = screen_batch(lines, commit, max_delay_s).events
-    arrived = commit.append(_HISTORY, accepted.select(*_KEY, "behavior", "epoch_s"))
-    first_s = arrived.agg(F.min("epoch_s")).first()[0]
-    if first_s is None or not commit.store.has_table(_HISTORY):
-        gains = bought_item_revisits(arrived, horizon_s)
+    time = F.col("epoch_s")
+    arrived = screen_batch(lines, commit, max_delay_s).events.select(*_KEY, "behavior", time)
+    first_s = arrived.agg(F.min(time)).first()[0]
+    if first_s is None or not commit.store.has_table(RECENT):
+        commit.append(RECENT, arrived)
+        commit.increment(TOTALS, bought_item_revisits(arrived, horizon_s), ["item_id"])
+        return
+
+    stored = commit.store.read(RECENT)
+    reach_s = first_s - max_delay_s - horizon_s
+    in_reach = stored.where(time >= reach_s)
+    neighbors = materialize(rows_matching(in_reach, arrived, _KEY))
+    after = bought_item_revisits(neighbors.unionByName(arrived), horizon_s)
+    before = bought_item_revisits(neighbors, horizon_s).withColumns({name: -F.col(name) for name in _COUNTERS})
+    commit.increment(TOTALS, after.unionByName(before).groupBy("item_id").agg(*sums(_COUNTERS)), ["item_id"])
+
+    # Events that no later batch can reach are shed once per horizon rather than in every batch.
+    if stored.where(time < reach_s - horizon_s).isEmpty():
+        commit.append(RECENT, arrived)
     else:
-        within_reach = commit.store.read(_HISTORY).where(F.col("epoch_s") >= first_s - horizon_s)
-        neighbors = materialize(join_skewed(within_reach, arrived.select(*_KEY).distinct(), _KEY, "left_semi"))
-        after = bought_item_revisits(neighbors.unionByName(arrived), horizon_s)
-        before = bought_item_revisits(neighbors, horizon_s).withColumns({name: -F.col(name) for name in _COUNTERS})
-        gains = after.unionByName(before).groupBy("item_id").agg(*sums(_COUNTERS))
-    commit.increment(TOTALS, gains, ["item_id"])
+        commit.replace(RECENT, in_reach.unionByName(arrived))

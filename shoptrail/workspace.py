@@ -31,12 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path under the shared folder. It lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
+    shared = shared_folder(spark).rstrip("/")
+    if shared not in _run_folders:
+        folder = f"{shared}/shoptrail-{uuid.uuid4().hex}"
         files.make_transient_folder(spark, folder)
-        _run_folders[application] = folder
-    return f"{_run_folders[application]}/{uuid.uuid4().hex[:12]}-{name}"
+        _run_folders[shared] = folder
+    return f"{_run_folders[shared]}/{uuid.uuid4().hex[:12]}-{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -41,13 +41,13 @@ def test_weekday_and_hour_follow_the_calendar(spark, zone):
 
 def test_integers_are_parsed_strictly(spark):
     good = {" +12 ": 12, "-007": -7, "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63)}
-    bad = ["", " ", "+", "1.0", "1e3", "1 2", "\t1", "1\n", "٣", '"1"', "9223372036854775808", None]
+    bad = ["", " ", "+", "+-1", "1-", "1.0", "1e3", "1 2", "\t1", "1\n", "٣", '"1"', "9223372036854775808", None]
     assert evaluate(spark, text.parse_integer, [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
 
 
 def test_numbers_are_parsed_strictly(spark):
     good = {" 1. ": 1.0, "+.5": 0.5, "-2E-1": -0.2, "3": 3.0}
-    bad = ["", ".", "NaN", "Infinity", "1e999", "1d", "1,5", "0x1p3", "?", "1e"]
+    bad = ["", ".", "NaN", "Infinity", "1e999", "1d", "1,5", "0x1p3", "?", "1e", "e1", "1.2.3", "--1", "1e1.5"]
     assert evaluate(spark, text.parse_number, [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
 
 

@@ -1,5 +1,7 @@
 """Merged tables must not depend on how files are grouped, how often they are offered, or on stops."""
 
+from pathlib import Path
+
 import pytest
 
 from shoptrail.jobs import event_log as log_job
@@ -85,3 +87,9 @@ def test_a_similarity_table_built_from_files_knows_them(spark, tmp_path, output)
     similarity_table.write_similarity(spark, folder, output)
     store = similarity_table.refresh_similarity(spark, folder, output)
     assert_rows(store.read("similarity"), [(item, item, 1, 1, 1.0) for item in (11, 12, 13)])
+
+
+def test_files_are_not_merged_into_a_table_that_was_never_created(spark, tmp_path, output):
+    with pytest.raises(FileNotFoundError, match="create the table"):
+        user_counts.merge_user_counts(spark, deliver(tmp_path / "in", "a.csv", csv_lines(FIRST_FILE)), output)
+    assert not Path(output).exists()

@@ -79,6 +79,11 @@ def test_the_converged_fit_uses_a_feature_that_is_constant_in_training(spark):
     assert model.coefficients.toArray() == pytest.approx(minimize_by_newton(x, labels), abs=1e-4)
 
 
+def test_a_tree_that_saw_one_class_predicts_it(spark):
+    rows = examples_of(spark, [([1.0], 0), ([2.0], 0)])
+    assert_rows(score(decision_tree("gini", 2, 2).fit(rows), rows), [(0.0, 0)] * 2, "probability", "prediction")
+
+
 def test_a_deep_tree_cut_short_is_the_shallow_tree(spark, prepared):
     deep = VotingForest.of(spark, random_forest("gini", 8, 10, num_trees=1).fit(prepared))
     shallow = decision_tree("gini", 3, 10).fit(prepared)
@@ -91,7 +96,8 @@ def test_a_smaller_forest_is_the_vote_of_its_first_trees(spark, prepared):
     fitted = random_forest("entropy", 5, 8, num_trees=6).fit(prepared)
     rows = score(VotingForest.of(spark, fitted).smaller(Cut(5, 4)), prepared).limit(25).collect()
     trees = fitted.trees[:4]
-    assert [row.probability for row in rows] == [np.mean([tree.predict(row.features) for tree in trees]) for row in rows]
+    for row in rows:
+        assert row.probability == np.mean([tree.predict(row.features) for tree in trees])
 
 
 @pytest.mark.parametrize(("family", "least_auc"), [("tree", 0.7), ("forest", 0.79)])
@@ -152,11 +158,12 @@ def test_streamed_pages_get_the_chances_of_the_exact_minimizer(spark, awkward_ta
 
 def test_a_saved_model_classifies_further_text_files(spark, tmp_path, output):
     examples = [page_line("cooking", "1"), page_line("matchday", "0")] * 10
-    model_folder = str(tmp_path / "model")
-    page_prediction.train_on_files(spark, deliver(tmp_path / "judged", "a.tsv", [PAGE_HEADER, *examples]), model_folder, "tree")
+    training, model_folder = deliver(tmp_path / "judged", "a.tsv", [PAGE_HEADER, *examples]), str(tmp_path / "model")
+    page_prediction.train_on_files(spark, training, model_folder, "tree")
     arrivals = ["header", page_line("matchday", None), "cut short", page_line("cooking", None)]
     store = page_prediction.classify_files(spark, deliver(tmp_path / "new", "b.tsv", arrivals), model_folder, output)
-    assert_rows(store.read("predictions"), [(2, 0, "ephemeral"), (4, 1, "evergreen")], "line_no", "prediction", "class_name")
+    expected = [(2, 0, "ephemeral"), (4, 1, "evergreen")]
+    assert_rows(store.read("predictions"), expected, "line_no", "prediction", "class_name")
     assert_rows(store.read("quarantine"), [(1, "header"), (3, "wrong_field_count")], "line_no", "reason")
 
 
@@ -165,5 +172,6 @@ def test_the_purchase_model_ranks_held_out_sessions(spark, medium_tables, output
     held_out = store.read("scores").where("split <> 'train'").toPandas()
     assert pairwise_auc(held_out.probability, held_out.label) >= 0.75
     columns = "day_of_week int, hour_of_day int, pv_count long, cart_count long, fav_count long"
-    browsing, filling_a_cart = score(store.load_model(), small_table(spark, [(0, 9, 3, 0, 0), (0, 9, 3, 3, 1)], columns)).collect()
+    sessions = small_table(spark, [(0, 9, 3, 0, 0), (0, 9, 3, 3, 1)], columns)
+    browsing, filling_a_cart = score(store.load_model(), sessions).collect()
     assert browsing.probability < filling_a_cart.probability

@@ -84,7 +84,8 @@ def test_daily_reach_is_close_to_the_exact_counts(spark, medium_tables):
     assert sorted(row.day_no for row in estimates) == sorted(set(days))
     for day_no, event_count, *reach in estimates:
         assert event_count == (days == day_no).sum()
-        exact = [events[key][rows].nunique() for rows in (days == day_no, days <= day_no) for key in ("user_id", "item_id")]
+        periods = events[days == day_no], events[days <= day_no]
+        exact = [period[key].nunique() for period in periods for key in ("user_id", "item_id")]
         assert reach == pytest.approx(exact, rel=0.03)
 
 

@@ -5,7 +5,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.operators import markov, neighbors, similarity
 from shoptrail.operators.clusters import connected_components
@@ -100,7 +99,8 @@ def test_components_join_long_chains_and_large_stars(spark):
     chain = random.Random(3).sample(range(1, 201), 200)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 600)), (-1, -2), (-2, -1), (7, 7)]
     roots = connected_components(small_table(spark, links, "a long, b long"))
-    assert_rows(roots.groupBy("root").agg(F.count_distinct("node"), F.count("*")), [(1, 199, 199), (500, 100, 100), (-2, 1, 1)])
+    components = {1: range(2, 201), 500: [*range(501, 600), 900], -2: [-1]}
+    assert_rows(roots, [(node, root) for root, nodes in components.items() for node in nodes])
 
 
 def test_a_walker_always_jumps_from_a_dead_end(spark):

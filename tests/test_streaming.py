@@ -71,7 +71,10 @@ def test_a_revisit_may_arrive_before_its_purchase(inbox, catch_up):
     arrive(inbox, DAY, [(1, 1, "pv", 500), (1, 2, "pv", 500), (2, 1, "buy", 0), (2, 1, "pv", 1)])
     arrive(inbox, 2 * DAY, [(1, 1, "buy", 100), (1, 1, "buy", 500)])
     arrive(inbox, 29 * DAY, [(1, 1, "pv", 28 * DAY + 500)])
-    assert_rows(catch_up(revisits.start_revisits).read("item_totals"), [(1, 3, 4)])
+    arrive(inbox, 61 * DAY, [(1, 1, "pv", 60 * DAY)])
+    store = catch_up(revisits.start_revisits)
+    assert_rows(store.read("item_totals"), [(1, 3, 4)])
+    assert_rows(store.read("recent_events"), [(MONDAY + 60 * DAY,)], "epoch_s")
 
 
 def test_user_counts_keep_their_state_when_a_committed_batch_is_offered_again(spark, inbox, catch_up):

@@ -26,7 +26,8 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(unconfigured_session("yarn"))
 
 
-def test_a_local_session_gets_a_folder_of_its_own():
+def test_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     session = unconfigured_session("local[2]")
     workspace.shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once()
