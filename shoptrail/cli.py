@@ -42,6 +42,7 @@ _OPTIONS = {
     "labeled": {"action": argparse.BooleanOptionalAction, "help": "whether the lines end with a label"},
     "last_batch": {"type": int, "help": "last batch to score"},
     "max_delay_s": {"type": int, "help": "how long after it happened an event is accepted, in seconds"},
+    "max_rejects": {"type": int, "help": "fail with more malformed lines than this"},
     "min_support": {"type": float, "help": "least share of baskets that hold an itemset"},
     "rows": {"type": int, "help": "rows to print"},
     "seed": {"type": int, "help": "seed of the splits and models"},
@@ -66,10 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
     add = _Commands(parser)
 
-    add.on_files("load-behavior", loading.load_behavior)
+    add.on_files("load-behavior", loading.load_behavior, "max_rejects")
     add.on_files("load-behavior-strictly", loading.load_behavior_strictly)
     add.on_files("audit-behavior", loading.audit_behavior)
-    add.on_files("load-pages", loading.load_pages, "labeled")
+    add.on_files("load-pages", loading.load_pages, "labeled", "max_rejects")
     add.on_files("audit-pages", loading.audit_pages, "labeled")
 
     add.on_files("session-profiles", session_profiles.write_profiles, "gap_s", "zone")

@@ -1,21 +1,28 @@
 """Jobs that turn raw files into typed tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.jobs.intake import QUARANTINE, take_events, take_pages
+from shoptrail.jobs.intake import LINE_KEY, QUARANTINE, take_events, take_pages
 from shoptrail.operators.skew import join_skewed
 from shoptrail.sources.behavior_csv import read_behavior_files
+from shoptrail.sources.page_tsv import HEADER, read_page_files
 from shoptrail.sources.store import Store
 
 
-def load_behavior(spark: SparkSession, input_path: str, output: str) -> Store:
+class TooManyRejects(ValueError):
+    """A load met more malformed lines than it may set aside, and committed nothing."""
+
+
+def load_behavior(spark: SparkSession, input_path: str, output: str, max_rejects: int | None = None) -> Store:
     """Load behavior files, setting malformed lines aside.
 
-    Writes ``events`` and ``quarantine``, which together hold every line under its file name.
+    Writes ``events`` and ``quarantine``, which together hold every line under its file name. With more
+    than ``max_rejects`` malformed lines the whole load fails instead.
     """
     store = Store(spark, output)
     delivered = read_behavior_files(spark, input_path)
+    _tolerate(delivered.rejects, max_rejects)
     with store.commit() as commit:
         commit.replace("events", delivered.events)
         commit.replace(QUARANTINE, delivered.rejects)
@@ -48,14 +55,20 @@ def load_behavior_strictly(spark: SparkSession, input_path: str, output: str) ->
     return store
 
 
-def load_pages(spark: SparkSession, input_path: str, output: str, labeled: bool = True) -> Store:
+def load_pages(
+    spark: SparkSession, input_path: str, output: str, labeled: bool = True, max_rejects: int | None = None
+) -> Store:
     """Load page files, dropping headers and setting malformed lines aside.
 
-    Writes ``pages`` and ``quarantine``, which together hold every line.
+    Writes ``pages`` and ``quarantine``, which together hold every line. With more than ``max_rejects``
+    malformed lines, headers not counted, the whole load fails instead.
     """
     store = Store(spark, output)
+    delivered = read_page_files(spark, input_path, labeled=labeled)
+    _tolerate(delivered.rejects.where(F.col("reason") != HEADER), max_rejects)
     with store.commit() as commit:
-        commit.replace("pages", take_pages(commit, input_path, labeled=labeled))
+        commit.replace("pages", delivered.pages)
+        commit.replace(QUARANTINE, delivered.rejects)
     return store
 
 
@@ -73,3 +86,9 @@ def audit_pages(spark: SparkSession, input_path: str, output: str, labeled: bool
     with store.commit() as commit:
         take_pages(commit, input_path, labeled=labeled)
     return store
+
+
+def _tolerate(malformed: DataFrame, max_rejects: int | None) -> None:
+    if max_rejects is not None and (count := malformed.count()) > max_rejects:
+        first = malformed.orderBy(*LINE_KEY).first()
+        raise TooManyRejects(f"{count} malformed, first {first.file_name} line {first.line_no}: {first.reason}")

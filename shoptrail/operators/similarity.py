@@ -69,7 +69,7 @@ def cosine() -> Column:
 
 def cosine_similarity(edges: DataFrame) -> DataFrame:
     """The symmetric ``cosine`` of every two co-occurring items, the lower id first."""
-    sized = with_item_totals(edges).select(*EDGE, "item_users")
+    sized = materialize(with_item_totals(edges).select(*EDGE, "item_users"))
     return (
         match_by_user(sized, sized.toDF("user_id", "other_item_id", "other_users"))
         .where(F.col("item_id") < F.col("other_item_id"))

@@ -2,6 +2,8 @@
 
 import gzip
 
+import pytest
+
 from shoptrail import settings
 from shoptrail.jobs import loading
 from shoptrail.schemas import EVENT
@@ -37,6 +39,16 @@ def test_every_behavior_line_is_loaded_or_quarantined(spark, tmp_path, output):
     )
 
 
+def test_a_load_can_be_told_to_fail_on_malformed_lines(spark, tmp_path, output):
+    folder = deliver(tmp_path / "behavior", "a.csv", ["1,2,3,pv,4", "1,2,3,pv,x", ""])
+    with pytest.raises(loading.TooManyRejects, match="2 malformed, first a.csv line 2: bad_epoch_s"):
+        loading.load_behavior(spark, folder, output, max_rejects=1)
+    assert not (tmp_path / "output").exists()
+
+    folder = deliver(tmp_path / "pages", "a.tsv", [PAGE_HEADER, page_line()])
+    assert loading.load_pages(spark, folder, output, max_rejects=0).read("pages").count() == 1
+
+
 def test_compressed_files_with_odd_names_and_line_ends_are_read(spark, tmp_path):
     (tmp_path / "day 1+2 (50%).csv.gz").write_bytes(gzip.compress(b"1,2,3,pv,4\r\n5,6,7,buy,8"))
     events = behavior_csv.read_behavior_files(spark, str(tmp_path)).events
