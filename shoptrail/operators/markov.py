@@ -1,5 +1,7 @@
 """Where a shopper ends up after many steps through the item transition matrix."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,11 @@ from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.skew import find_hot_keys
 from shoptrail.workspace import materialize, small_table
 
-_STATE = ["jumped", "item_id"]
-_NEXT_STATE = ["next_jumped", "next_item_id"]
 _STEPS_PER_PLAN = 5
-_BYTES_PER_STATE = 32
+_BYTES_PER_STATE = 24
 
 
-def walk_probabilities(
-    items: DataFrame, transitions: DataFrame, steps: int = 20, follow: float = 0.85
-) -> DataFrame:
+def walk_probabilities(items: DataFrame, transitions: DataFrame, steps: int = 20, follow: float = 0.85) -> DataFrame:
     """The exact chance of being at each item after ``steps`` steps from a random item.
 
     A step follows one of the item's transitions with chance ``follow``. Otherwise, and always from
@@ -31,47 +29,39 @@ def walk_probabilities(
     """
     spark = items.sparkSession
     items = materialize(distinct_items(items))
-    item_count = items.count()
-    moves = _moves(items, item_count, transitions, follow)
+    item_count, jumped = items.count(), _unused_id(items)
+    moves = _moves(items, item_count, jumped, transitions, follow)
     if item_count * _BYTES_PER_STATE <= settings.broadcast_bytes(spark):
         # Stored by destination, the moves never travel, and a task sums whole destinations.
-        moves = materialize(moves.orderBy(*_NEXT_STATE, *_STATE))
+        moves = materialize(moves.orderBy("next_item_id", "item_id"))
         busy_states = None
     else:
         moves = materialize(moves)
-        busy_states = find_hot_keys(moves, _STATE)
+        busy_states = find_hot_keys(moves, ["item_id"])
 
-    mass = small_table(spark, [(True, 0, 1.0)], "jumped boolean, item_id long, mass double")
+    mass = small_table(spark, [(jumped, 1.0)], "item_id long, mass double")
     for step in range(1, steps + 1):
-        flows = moves.join(F.broadcast(mass), _STATE) if busy_states is None else busy_states.join(moves, mass)
-        mass = flows.groupBy(*_NEXT_STATE).agg(F.sum(F.col("mass") * F.col("chance"))).toDF(*_STATE, "mass")
+        flows = moves.join(F.broadcast(mass), "item_id") if busy_states is None else busy_states.join(moves, mass)
+        mass = flows.groupBy("next_item_id").agg(F.sum(F.col("mass") * F.col("chance"))).toDF("item_id", "mass")
         if step % _STEPS_PER_PLAN == 0 or step == steps:
             mass = materialize(mass)
 
-    undrawn = F.zeroifnull(mass.where("jumped").agg(F.sum("mass")).scalar())
+    undrawn = F.zeroifnull(mass.where(F.col("item_id") == jumped).select("mass").scalar())
     probability = F.zeroifnull("mass") + F.try_divide(undrawn, F.lit(item_count))
-    arrived = mass.where(~F.col("jumped"))
-    return items.join(arrived, "item_id", "left").select("item_id", probability.alias("probability"))
+    return items.join(mass, "item_id", "left").select("item_id", probability.alias("probability"))
+
+
+def _unused_id(items: DataFrame) -> int:
+    return next(free for free in itertools.count(2**62) if items.where(F.col("item_id") == free).isEmpty())
 
 
-def _moves(items: DataFrame, item_count: int, transitions: DataFrame, follow: float) -> DataFrame:
-    """The chance of every move between two states."""
-    follows = transitions.select(
-        "item_id",
-        F.lit(False).alias("next_jumped"),
-        "next_item_id",
-        (F.col("probability") * follow).alias("chance"),
-    )
-    leaving = distinct_items(transitions).withColumn("chance", F.lit(1 - follow))
-    jumps = (
-        items.join(leaving, "item_id", "left")
-        .fillna({"chance": 1.0})
-        .withColumns({"next_jumped": F.lit(True), "next_item_id": F.lit(0)})
-    )
-    from_items = follows.unionByName(jumps).withColumn("jumped", F.lit(False))
-    from_jumped = (
-        from_items.groupBy(*_NEXT_STATE)
-        .agg(F.try_divide(F.sum("chance"), F.lit(item_count)).alias("chance"))
-        .withColumns({"jumped": F.lit(True), "item_id": F.lit(0)})
-    )
+def _moves(items: DataFrame, item_count: int, jumped: int, transitions: DataFrame, follow: float) -> DataFrame:
+    """``(item_id, next_item_id, chance)`` of every move, those to and from the state ``jumped`` included."""
+    chance = (F.col("probability") * follow).alias("chance")
+    follows = materialize(transitions.select("item_id", "next_item_id", chance))
+    leaving = distinct_items(follows).withColumn("chance", F.lit(1.0 - follow))
+    jumps = items.join(leaving, "item_id", "left").fillna({"chance": 1.0}).withColumn("next_item_id", F.lit(jumped))
+    from_items = follows.unionByName(jumps)
+    mean_chance = F.try_divide(F.sum("chance"), F.lit(item_count)).alias("chance")
+    from_jumped = from_items.groupBy("next_item_id").agg(mean_chance).withColumn("item_id", F.lit(jumped))
     return from_items.unionByName(from_jumped)

@@ -31,6 +31,7 @@ def scan_in_order(
         previous: New column to the value it takes from the nearest earlier row that has one.
     """
     totals, previous = totals or {}, previous or {}
+    tasks = settings.shuffle_partitions(rows.sparkSession)
     if not isinstance(groups, HotKeys):
         group_by = list(groups)
         sharded = everything = _cut_into_shards(rows, [*group_by, *order_by])
@@ -38,17 +39,19 @@ def scan_in_order(
         group_by = groups.keys
         hot, others = groups.separate(rows)
         # A fixed number of shards, since adaptive execution takes rows that compress well for few.
-        sharded = _cut_into_shards(hot, [*group_by, *order_by], settings.shuffle_partitions(rows.sparkSession))
-        everything = sharded.unionByName(others.withColumn("_shard", F.lit(0)))
+        sharded = _cut_into_shards(hot, [*group_by, *order_by], tasks)
+        everything = sharded.unionByName(others.withColumn("_shard", F.pmod(F.hash(*group_by), tasks)))
     else:
         return _scan_groups(rows, groups.keys, order_by, totals, previous)
 
     shard_key = [*group_by, "_shard"]
-    # At most one row per sharded group plus one per shuffle partition.
+    # At most one row per sharded group plus one per task.
     carried = _carried_into_shards(sharded, group_by, order_by, totals, previous)
+    # Hashing could put several shards of a hot group back into one task.
+    placed = everything.repartitionById(tasks, "_shard")
     return (
-        _scan_groups(everything, shard_key, order_by, totals, previous)
-        .join(carried, shard_key, "left")
+        _scan_groups(placed, shard_key, order_by, totals, previous)
+        .join(F.broadcast(carried), shard_key, "left")
         .select(
             *rows.columns,
             *((F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals),
