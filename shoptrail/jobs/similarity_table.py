@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import sums
 from shoptrail.jobs.intake import LOADED_FILES, QUARANTINE, merge_new_files
 from shoptrail.operators.neighbors import NEIGHBORS, top_neighbors
 from shoptrail.operators.pairs import PAIR
@@ -72,7 +73,8 @@ def write_neighbors(events: DataFrame, output: str, k: int = NEIGHBORS) -> Store
 def _write_whole(events: DataFrame, commit: Commit) -> None:
     edges = commit.replace(EDGES, count_interactions(events))
     pairs = commit.replace(SIMILARITY, item_similarity(edges))
-    commit.replace(CHANGES, pairs.where(F.lit(False)).withColumn("change", F.lit("")))
+    no_changes = pairs.where(F.lit(False)).withColumn("change", F.lit(""))
+    commit.replace(CHANGES, no_changes)
 
 
 def _merge(events: DataFrame, commit: Commit) -> None:
@@ -87,7 +89,7 @@ def _merge(events: DataFrame, commit: Commit) -> None:
         exposed.select(*PAIR, F.col("item_count").alias("item_count_before"), F.col("co_count").alias("before"))
         .unionByName(_co_count_gains(active, added), allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(*(F.sum(name).alias(name) for name in ("item_count_before", "before", "gain")))
+        .agg(*sums(["item_count_before", "before", "gain"]))
     )
     changes = (
         join_skewed(merged, totals, ["item_id"])
@@ -108,7 +110,7 @@ def _edges_of_active_users(stored: DataFrame, added: DataFrame) -> DataFrame:
         known.withColumn("before", F.col("interaction_count"))
         .unionByName(added.withColumn("before", F.lit(0)))
         .groupBy(*EDGE)
-        .agg(F.sum("interaction_count").alias("interaction_count"), F.sum("before").alias("before"))
+        .agg(*sums(["interaction_count", "before"]))
     )
 
 

@@ -11,13 +11,16 @@ from shoptrail.workspace import materialize
 
 
 def item_clusters(edges: DataFrame, min_cosine: float = 0.3, min_common: int = 2) -> DataFrame:
-    """Every item with its ``cluster_id``, the least id in its cluster, and ``cluster_size``."""
-    roots = connected_components(strong_pairs(edges, min_cosine, min_common).select(*PAIR))
-    members = materialize(
-        distinct_items(edges)
-        .join(roots.toDF("item_id", "root"), "item_id", "left")
-        .select("item_id", F.coalesce("root", "item_id").alias("cluster_id"))
-    )
+    """Every item with its ``cluster_id``, the least id in its cluster, and ``cluster_size``.
+
+    Two items are linked if they share ``min_common`` users and reach ``min_cosine``.
+    """
+    twins = _twins(edges, min_common)
+    compared = join_skewed(edges, twins.select("item_id"), ["item_id"], "left_anti")
+    roots = connected_components(strong_pairs(compared, min_cosine, min_common).select(*PAIR))
+    nodes = distinct_items(edges).join(twins, "item_id", "left").withColumn("node", F.coalesce("stand_in", "item_id"))
+    rooted = join_skewed(nodes, roots, ["node"], "left")
+    members = materialize(rooted.select("item_id", F.coalesce("root", "node").alias("cluster_id")))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_skewed(members, sizes, ["cluster_id"]).select("item_id", "cluster_id", "cluster_size")
 
@@ -37,6 +40,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return current.toDF("node", "root")
 
 
+def _twins(edges: DataFrame, min_common: int) -> DataFrame:
+    """``(item_id, stand_in)`` for the items that have the very same users as an item with a lesser id.
+
+    Such items are all linked with each other and to the same others, so one can stand in for all
+    and their pairs need not be listed. Sets of users are compared by a 128-bit fingerprint.
+    """
+    fingerprint = ["users", "left_half", "right_half"]
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), "user_id")).alias(name) for name in fingerprint[1:]]
+    audiences = edges.groupBy("item_id").agg(F.count("*").alias("users"), *halves)
+    linkable = materialize(audiences.where(F.col("users") >= min_common))
+    stand_ins = linkable.groupBy(*fingerprint).agg(F.min("item_id").alias("stand_in"))
+    matched = join_skewed(linkable, stand_ins, fingerprint).select("item_id", "stand_in")
+    return materialize(matched.where(F.col("item_id") != F.col("stand_in")))
+
+
 def _parents(links: DataFrame, node: str) -> DataFrame:
     """The least neighbor of every node that has a lesser one."""
     return links.groupBy("high").agg(F.min("low")).toDF(node, "parent")

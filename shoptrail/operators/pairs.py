@@ -38,7 +38,7 @@ def _tile_grids(left: DataFrame, right: DataFrame, tile_items: int) -> DataFrame
     sizes = sides.groupBy("user_id").agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
 
     def strips(size: str) -> Column:
-        return F.ceil(F.col(size) / tile_items).cast("int")
+        return F.ceil(F.greatest(size, F.lit(1)) / tile_items).cast("int")
 
     grids = sizes.select("user_id", strips("lefts").alias("_rows"), strips("rights").alias("_columns"))
     tiles = F.col("_rows").cast("long") * F.col("_columns")

@@ -66,7 +66,7 @@ def session_profiles(
 
     A session is one row, with ``part_no`` 0. Only one with more than ``max_actions`` actions, such as
     that of a robot which never pauses, continues in further rows, each with the features of the
-    whole session. No task ever has to hold more than one part.
+    whole session.
     """
     cells = materialize(_lasting_cells(events, gap_s))
     sessions = merge_spans(cells, _COUNTERS).select(*_SESSION, *_features(zone))

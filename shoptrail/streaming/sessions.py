@@ -43,7 +43,7 @@ def open_sessions(store: Store) -> DataFrame:
 
 
 def all_sessions(store: Store) -> DataFrame:
-    """The completed and the open sessions of a stream that is not running."""
+    """The completed and the open sessions of a stream that has caught up and stopped."""
     return store.read(SESSIONS).unionByName(open_sessions(store))
 
 

@@ -8,14 +8,7 @@ from pyspark.sql import SparkSession
 
 from shoptrail import settings
 from tests.awkward_tables import write_awkward_tables
-
-# Makes tiny inputs take the paths that large, skewed ones do: salted joins, shards and tiles.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    settings.HOT_KEY_ROWS: "16",
-    settings.TILE_ITEMS: "6",
-}
+from tests.support import AS_IF_LARGE
 
 hypothesis_settings.register_profile(
     "spark",

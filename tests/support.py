@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail import files
+from shoptrail import files, settings
 from shoptrail.schemas import EVENT, MEASURES, PAGE
 from shoptrail.workspace import small_table
 
@@ -19,6 +19,14 @@ from shoptrail.workspace import small_table
 MONDAY = 1_704_067_200
 DAY = 86_400
 
+# Makes tiny inputs take the paths that large, skewed ones do: salted joins, shards and tiles.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    settings.HOT_KEY_ROWS: "16",
+    settings.TILE_ITEMS: "6",
+}
+
 PAGE_HEADER = "\t".join(f'"{name}"' for name in ("url", "page_id", "snippet", "category", *MEASURES, "label"))
 
 

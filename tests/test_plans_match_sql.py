@@ -1,12 +1,16 @@
-"""Every ready-made query that has a SQL statement beside it must return what the statement does."""
+"""Every ready-made query that has a SQL statement beside it must return what the statement does.
+
+Each is compared on the sample tables, and on the awkward tables with the plans for large data.
+"""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shoptrail import plans
-from tests.support import assert_matches_sql, physical_plan
+from shoptrail import plans, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan
 
 
 def _stated_queries():
@@ -18,17 +22,27 @@ def _stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_tables, awkward_tables):
+    """The selected comparisons, several running at a time since each leaves most cores idle."""
+    setups = {"sample": (small_tables, {}), "awkward": (awkward_tables, AS_IF_LARGE)}
 
+    def compare(query, statement, tables):
+        session, (data_dir, overrides) = spark.newSession(), setups[tables]
+        with settings.overridden(session, overrides):
+            result = query(session, data_dir)
+            plan = physical_plan(result)
+            assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+            assert_matches_sql(result, statement, data_dir)
 
-@each_query
-def test_on_sample_tables(spark, small_tables, query, statement):
-    assert_matches_sql(query(spark, small_tables), statement, small_tables)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["query"], case["statement"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_tables, as_if_large, query, statement):
-    result = query(spark, awkward_tables)
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
-    assert_matches_sql(result, statement, awkward_tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
+def test_a_query_returns_what_its_sql_does(comparisons, query, statement, tables):
+    comparisons[query, statement, tables].result()

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from shoptrail.operators import markov, neighbors, similarity
-from shoptrail.operators.clusters import connected_components
+from shoptrail.operators.clusters import connected_components, item_clusters
 from shoptrail.operators.strong_pairs import strong_pairs
 from shoptrail.workspace import small_table
 from tests.support import assert_rows, event_log
@@ -103,6 +103,13 @@ def test_components_join_long_chains_and_large_stars(spark):
     assert_rows(roots, [(node, root) for root, nodes in components.items() for node in nodes])
 
 
+def test_items_with_the_same_users_are_clustered_without_listing_their_pairs(spark):
+    twins = spark.range(200_000).selectExpr("id % 2 AS user_id", "10 + id DIV 2 AS item_id", "1L AS interaction_count")
+    others = edge_table(spark, dict.fromkeys([(0, 1), (1, 1), (2, 1), (3, 2), (3, 3)], 1))
+    clusters = item_clusters(twins.unionByName(others)).groupBy("cluster_id", "cluster_size").count()
+    assert_rows(clusters, [(1, 100_001, 100_001), (2, 1, 1), (3, 1, 1)])
+
+
 def test_a_walker_always_jumps_from_a_dead_end(spark):
     items = small_table(spark, [(0,), (1,)], "item_id long")
     moves = small_table(spark, [(0, 1, 1.0)], "item_id long, next_item_id long, probability double")
