@@ -34,6 +34,7 @@ from shoptrail.streaming.user_counts import start_user_counts
 # Optional arguments of the jobs, by parameter name. One that is not given keeps the job's default.
 _OPTIONS = {
     "batch_items": {"type": int, "help": "items per batch"},
+    "batches_per_commit": {"type": int, "help": "batches that a stop can lose"},
     "family": {"choices": list(FAMILIES), "help": "kind of classifier"},
     "first_batch": {"type": int, "help": "first batch to score, from 0"},
     "gap_s": {"type": int, "help": "longest pause within a session, in seconds"},
@@ -78,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     add.on_files("frequent-itemsets", itemsets.mine_itemsets, "window_s", "min_support")
     add.on_files("item-similarity", similarity_table.write_similarity)
     add.on_table("item-neighbors", similarity_table.write_neighbors, "k")
-    add.on_table("revisit-batches", revisit_batches.score_batches, "first_batch", "last_batch", "batch_items")
+    batching = ("first_batch", "last_batch", "batch_items", "batches_per_commit")
+    add.on_table("revisit-batches", revisit_batches.score_batches, *batching, "horizon_s")
     add.on_table("purchase-model", purchase_model.score_sessions, "gap_s", "seed")
     add.on_table("integer-batch", integer_batch.run_integer_batch, "seed")
 

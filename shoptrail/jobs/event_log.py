@@ -41,4 +41,5 @@ def summarize_days(log: DataFrame) -> DataFrame:
 
 def _append(events: DataFrame, commit: Commit) -> None:
     dated = events.select(*EVENT.names, "file_name", clock.day_no(F.col("epoch_s")).alias("day_no"))
-    commit.append(EVENTS, dated, partition_by=["day_no"])
+    # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
+    commit.append(EVENTS, dated.hint("rebalance", "day_no"), partition_by=["day_no"])

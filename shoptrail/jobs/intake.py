@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shoptrail.operators.skew import join_skewed
 from shoptrail.schemas import EVENT
 from shoptrail.sources.behavior_csv import check_lines, read_behavior_files
-from shoptrail.sources.lines import read_lines
+from shoptrail.sources.lines import read_lines, read_unknown_files
 from shoptrail.sources.page_tsv import read_page_files
 from shoptrail.sources.store import Commit, Store
 
@@ -40,9 +39,10 @@ def merge_new_files(store: Store, input_path: str, table: str, merge: Callable[[
     """
     if not store.has_table(table):
         raise FileNotFoundError(f"create the table {table!r} in {store.root} before merging files into it")
-    lines = read_lines(store.spark, input_path)
     if store.has_table(LOADED_FILES):
-        lines = join_skewed(lines, store.read(LOADED_FILES).select("file_name"), ["file_name"], "left_anti")
+        lines = read_unknown_files(store.spark, input_path, store.read(LOADED_FILES))
+    else:
+        lines = read_lines(store.spark, input_path)
     delivered = check_lines(lines)
     if delivered.lines.isEmpty():
         return

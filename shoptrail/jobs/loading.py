@@ -38,15 +38,17 @@ def load_behavior_strictly(spark: SparkSession, input_path: str, output: str) ->
     store = Store(spark, output)
     delivered = read_behavior_files(spark, input_path)
     with store.commit() as commit:
+        commit.replace(QUARANTINE, delivered.rejects)
         faults = (
-            commit.replace(QUARANTINE, delivered.rejects)
+            commit.read_back(QUARANTINE)
             .groupBy("file_name")
             .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line_no"))
         )
-        events = commit.replace("events", join_skewed(delivered.events, faults, ["file_name"], "left_anti"))
+        commit.replace("events", join_skewed(delivered.events, faults, ["file_name"], "left_anti"))
+        loaded = commit.read_back("events").groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
         manifest = (
             delivered.files.join(faults, "file_name", "left")
-            .join(events.groupBy("file_name").agg(F.count("*").alias("loaded_rows")), "file_name", "left")
+            .join(loaded, "file_name", "left")
             .fillna(0, ["bad_lines", "loaded_rows"])
             .withColumn("status", F.when(F.col("bad_lines") == 0, "loaded").otherwise("refused"))
             .select("file_name", "line_count", "bad_lines", "first_bad_line_no", "status", "loaded_rows")

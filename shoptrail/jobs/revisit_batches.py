@@ -7,11 +7,16 @@ from shoptrail.functions import clock
 from shoptrail.operators.activity import item_index
 from shoptrail.operators.revisits import HORIZON_S, item_revisits, revisit_scores
 from shoptrail.sources.store import Store
+from shoptrail.workspace import small_table
 
 BATCH_ITEMS = 100
 BATCHES = "batches"
 SCORES = "scores"
 
+_SCORE_COLUMNS = "item_id long, batch_no long, buy_count long, revisit_count long, score double"
+_FEWEST_BATCHES_PER_COMMIT = 10_000
+_MOST_COMMITS = 8
+
 
 def score_batches(
     events: DataFrame,
@@ -19,30 +24,35 @@ def score_batches(
     first_batch: int = 0,
     last_batch: int | None = None,
     batch_items: int = BATCH_ITEMS,
+    batches_per_commit: int | None = None,
     horizon_s: int = HORIZON_S,
 ) -> Store:
     """Score the item batches in a range, both ends included, that have no scores yet.
 
     The first run cuts the items into ``batches`` in id order and stores the cut. Every run adds to
-    ``scores``, each batch normalized by itself. All missing batches of the range are scored in one
-    pass over the events of their items, and are committed together.
+    ``scores``, each batch normalized by itself. A stop loses only the commit in progress. Each commit
+    costs a pass over the log, so by default a long run makes only a few.
     """
     store = Store(events.sparkSession, output)
     if not store.has_table(BATCHES):
         batch_no = clock.floor_div(F.col("position"), batch_items).alias("batch_no")
         with store.commit("cut") as commit:
             commit.replace(BATCHES, item_index(events).select("item_id", batch_no))
+            commit.replace(SCORES, small_table(events.sparkSession, [], _SCORE_COLUMNS))
 
     missing = store.read(BATCHES).where(F.col("batch_no") >= first_batch)
     if last_batch is not None:
         missing = missing.where(F.col("batch_no") <= last_batch)
-    if resumed := store.has_table(SCORES):
-        missing = missing.join(store.read(SCORES), "item_id", "left_anti")
-    lowest, highest = missing.agg(F.min("item_id"), F.max("item_id")).first()
-    if resumed and lowest is None:
+    missing = missing.join(store.read(SCORES), "item_id", "left_anti")
+    lowest, highest = missing.agg(F.min("batch_no"), F.max("batch_no")).first()
+    if lowest is None:
         return store
 
-    counts = item_revisits(events.where(F.col("item_id").between(lowest, highest)), horizon_s, missing)
-    with store.commit("score") as commit:
-        commit.append(SCORES, revisit_scores(counts, batch="batch_no").drop("buy_share"))
+    stride = batches_per_commit or max(_FEWEST_BATCHES_PER_COMMIT, (highest - lowest) // _MOST_COMMITS + 1)
+    for start in range(lowest, highest + 1, stride):
+        items = missing.where(F.col("batch_no").between(start, start + stride - 1))
+        in_range = F.col("item_id").between(*items.agg(F.min("item_id"), F.max("item_id")).first())
+        counts = item_revisits(events.where(in_range), horizon_s, items)
+        with store.commit("score") as commit:
+            commit.append(SCORES, revisit_scores(counts, batch="batch_no").drop("buy_share"))
     return store

@@ -31,10 +31,14 @@ def write_profiles(
     store = Store(spark, output)
     with store.commit() as commit:
         events = take_events(commit, input_path)
-        counts = commit.replace("counts", table_counts(events)).first()
+        commit.replace("counts", table_counts(events))
+        counts = commit.read_back("counts").first()
         logger.info("%d events of %d users on %d items", counts.row_count, counts.user_count, counts.item_count)
-        bucket = _bucket(F.col("user_id"), counts.row_count)
-        profiles = session_profiles(events, gap_s, zone).withColumn("user_bucket", bucket)
+        buckets = _bucket_count(counts.row_count)
+        profiles = session_profiles(events, gap_s, zone).withColumn("user_bucket", _bucket(F.col("user_id"), buckets))
+        if buckets > _FEWEST_BUCKETS:
+            # Otherwise every task would leave a small file in every bucket.
+            profiles = profiles.hint("rebalance", "user_bucket")
         commit.replace("profiles", profiles, partition_by=["user_bucket"], file_format="json")
     return store
 
@@ -43,10 +47,13 @@ def fetch_profile(spark: SparkSession, output: str, user_id: int) -> DataFrame:
     """The sessions that ``write_profiles`` stored for one user."""
     store = Store(spark, output)
     user = F.lit(user_id).cast("long")
-    in_bucket = F.col("user_bucket") == _bucket(user, store.read("counts").first().row_count)
+    in_bucket = F.col("user_bucket") == _bucket(user, _bucket_count(store.read("counts").first().row_count))
     return store.read("profiles").where(in_bucket & (F.col("user_id") == user)).drop("user_bucket")
 
 
-def _bucket(user_id: Column, event_count: int) -> Column:
-    buckets = min(max(math.ceil(event_count / _EVENTS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+def _bucket_count(event_count: int) -> int:
+    return min(max(math.ceil(event_count / _EVENTS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+
+
+def _bucket(user_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(user_id), buckets)

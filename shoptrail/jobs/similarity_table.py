@@ -71,8 +71,9 @@ def write_neighbors(events: DataFrame, output: str, k: int = NEIGHBORS) -> Store
 
 
 def _write_whole(events: DataFrame, commit: Commit) -> None:
-    edges = commit.replace(EDGES, count_interactions(events))
-    pairs = commit.replace(SIMILARITY, item_similarity(edges))
+    commit.replace(EDGES, count_interactions(events))
+    pairs = item_similarity(commit.read_back(EDGES))
+    commit.replace(SIMILARITY, pairs)
     no_changes = pairs.where(F.lit(False)).withColumn("change", F.lit(""))
     commit.replace(CHANGES, no_changes)
 
@@ -99,7 +100,8 @@ def _merge(events: DataFrame, commit: Commit) -> None:
         .withColumn("change", F.when(F.col("before").isNull(), "inserted").otherwise("updated"))
         .select(*PAIR, "item_count", "co_count", "similarity", "change")
     )
-    commit.upsert(SIMILARITY, commit.replace(CHANGES, changes).drop("change"), PAIR)
+    commit.replace(CHANGES, changes)
+    commit.upsert(SIMILARITY, commit.read_back(CHANGES).drop("change"), PAIR)
     commit.upsert(EDGES, active.where(F.col("interaction_count") > F.col("before")).drop("before"), EDGE)
 
 

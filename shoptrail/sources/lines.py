@@ -11,34 +11,42 @@ Both are scanned as ``(file_name, place, delivered_at, line)``. A file is known
 line numbers are only known once every split has been counted, which ``number_lines`` does.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.ordering import top_per_group
+from shoptrail.operators.skew import join_skewed
 from shoptrail.schemas import LINE
 from shoptrail.workspace import materialize
 
+_URI_NAME = "_metadata.file_name"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files that are at ``path`` now."""
     return scan_lines(spark.read, path)
 
 
+def read_unknown_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+    """The lines of the files at ``path`` whose ``file_name`` is not in ``known``.
+
+    Known text files are not even opened, so a folder may keep its whole history.
+    """
+    if _is_archive(path):
+        return join_skewed(read_lines(spark, path), known.select("file_name"), ["file_name"], "left_anti")
+    # Only names are fetched, and Spark holds the folder's listing in memory in any case.
+    listing = spark.read.format("binaryFile").load(path).select(_file_name(), F.col(_URI_NAME).alias("uri_name"))
+    unknown = [row.uri_name for row in listing.join(known, "file_name", "left_anti").collect()]
+    return _text_lines(spark.read.text(path).where(F.col(_URI_NAME).isin(unknown)))
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines at ``path``, through a batch or a streaming reader."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_archive(path):
         return reader.schema(LINE).parquet(path).withColumnRenamed("line_no", "place")
-    # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = reader.text(path).select(
-        file_name.alias("file_name"),
-        F.struct(F.col("_metadata.file_block_start").alias("split", metadata={})).alias("place"),
-        F.col("_metadata.file_modification_time").alias("delivered_at", metadata={}),
-        F.col("value").alias("line"),
-    )
-    return lines if lines.isStreaming else complete_places(lines)
+    return _text_lines(reader.text(path))
 
 
 def complete_places(lines: DataFrame) -> DataFrame:
@@ -73,5 +81,25 @@ def first_lines(lines: DataFrame, count: int) -> DataFrame:
     return first.select("file_name", F.col("rank").alias("position"), "line")
 
 
+def _is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _file_name() -> Column:
+    # In a URI, unlike in a form, a plus sign is itself and not a space.
+    return F.url_decode(F.replace(_URI_NAME, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _text_lines(text: DataFrame) -> DataFrame:
+    # Clearing the metadata turns Spark's hidden file columns into ordinary ones that can be stored.
+    lines = text.select(
+        _file_name(),
+        F.struct(F.col("_metadata.file_block_start").alias("split", metadata={})).alias("place"),
+        F.col("_metadata.file_modification_time").alias("delivered_at", metadata={}),
+        F.col("value").alias("line"),
+    )
+    return lines if lines.isStreaming else complete_places(lines)
+
+
 def _is_numbered(lines: DataFrame) -> bool:
     return not isinstance(lines.schema["place"].dataType, StructType)

@@ -65,16 +65,16 @@ class Store:
         pieces = self._required_pieces(table)
         upserts = [piece for piece in pieces if piece.endswith(".upsert")]
         if not upserts:
-            return self._scan(pieces).drop("commit")
-        keys = self._layout(upserts[-1])["keys"]
-        changes = self._scan(upserts)
+            return _scan(self.spark, pieces).drop("commit")
+        keys = _layout(self.spark, upserts[-1])["keys"]
+        changes = _scan(self.spark, upserts)
         columns = [name for name in changes.columns if name not in ("commit", "_deleted")]
         if len(upserts) > 1:
             values = [name for name in (*columns, "_deleted") if name not in keys]
             changes = changes.groupBy(*keys).agg(*(F.max_by(name, "commit").alias(name) for name in values))
         rows = changes.where(~F.col("_deleted")).select(*columns)
         if base := pieces[: -len(upserts)]:
-            rows = rows.unionByName(self._scan(base).join(changes, keys, "left_anti").select(*columns))
+            rows = rows.unionByName(_scan(self.spark, base).join(changes, keys, "left_anti").select(*columns))
         return rows
 
     def load_model(self, name: str = "model") -> PipelineModel:
@@ -83,9 +83,10 @@ class Store:
 
     def compact(self, table: str) -> None:
         """Rewrite a table in one piece, so that reading it no longer visits its history."""
-        layout = self._layout(self._required_pieces(table)[-1])
+        layout = _layout(self.spark, self._required_pieces(table)[-1])
         with self.commit("compact") as commit:
-            commit.replace(table, self.read(table), layout["partition_by"], layout["format"])
+            rows = self.read(table).hint("rebalance", *layout["partition_by"])
+            commit.replace(table, rows, layout["partition_by"], layout["format"])
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced tables and of stopped runs, for a retention job. Ask while no job runs."""
@@ -116,15 +117,6 @@ class Store:
             return pieces
         raise FileNotFoundError(f"nothing was committed as {table!r} in {self.root}")
 
-    def _layout(self, piece: str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{piece}/{_LAYOUT_FILE}"))
-
-    def _scan(self, pieces: Sequence[str]) -> DataFrame:
-        layout = self._layout(pieces[-1])
-        schema = StructType.fromJson(layout["schema"]).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", pieces[-1].rpartition("/")[0])
-        return reader.load(list(pieces), format=layout["format"]).select(*schema.names)
-
 
 class Commit:
     """The writes of one commit. Each table can be written once."""
@@ -136,17 +128,15 @@ class Commit:
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> DataFrame:
-        """Make the rows the whole table, and return them as written."""
-        return self._write(table, "replace", rows, partition_by, file_format)
+    ) -> None:
+        """Make the rows the whole table."""
+        self._write(table, "replace", rows, partition_by, file_format)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table without keys, and return them as written."""
-        return self._write(table, "append", rows, partition_by)
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table without keys."""
+        self._write(table, "append", rows, partition_by)
 
-    def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
-    ) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None) -> None:
         """Insert or update rows by key, and remove the keys in ``deleted``. Only the changes are written."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
@@ -167,11 +157,18 @@ class Commit:
         """Keep a fitted pipeline, in place of any earlier one of that name."""
         model.save(self._new_piece(name, "replace"))
 
+    def read_back(self, table: str) -> DataFrame:
+        """The rows that this commit replaced or appended, as a scan of what it wrote."""
+        return _scan(self.store.spark, [self._piece(table)]).drop("commit")
+
+    def _piece(self, table: str) -> str:
+        return f"{self.store.root}/{table}/commit={self.id}.{self.written[table]}"
+
     def _new_piece(self, table: str, kind: str) -> str:
         if table in self.written:
             raise ValueError(f"{table!r} was already written in this commit")
         self.written[table] = kind
-        return f"{self.store.root}/{table}/commit={self.id}.{kind}"
+        return self._piece(table)
 
     def _write(
         self,
@@ -181,11 +178,8 @@ class Commit:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         keys: Sequence[str] = (),
-    ) -> DataFrame:
+    ) -> None:
         piece = self._new_piece(table, kind)
-        if partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.save(piece, format=file_format, partitionBy=list(partition_by) or None)
         layout = {
             "schema": rows.schema.jsonValue(),
@@ -194,4 +188,15 @@ class Commit:
             "keys": list(keys),
         }
         files.write_text(self.store.spark, f"{piece}/{_LAYOUT_FILE}", json.dumps(layout))
-        return self.store._scan([piece]).drop("commit")
+
+
+def _layout(spark: SparkSession, piece: str) -> dict:
+    return json.loads(files.read_text(spark, f"{piece}/{_LAYOUT_FILE}"))
+
+
+def _scan(spark: SparkSession, pieces: Sequence[str]) -> DataFrame:
+    """The rows of some folders of one table, each with the ``commit`` that wrote it."""
+    layout = _layout(spark, pieces[-1])
+    schema = StructType.fromJson(layout["schema"]).add("commit", "string")
+    reader = spark.read.schema(schema).option("basePath", pieces[-1].rpartition("/")[0])
+    return reader.load(list(pieces), format=layout["format"]).select(*schema.names)

@@ -32,7 +32,8 @@ def _update(interactions: DataFrame, commit: Commit) -> None:
     known = seen.where(F.lit(False))
     if commit.store.has_table(_EDGES):
         known = materialize(rows_matching(commit.store.read(_EDGES), seen, ["user_id"]))
-    fresh = commit.append(_EDGES, seen.join(known, EDGE, "left_anti"))
+    commit.append(_EDGES, seen.join(known, EDGE, "left_anti"))
+    fresh = commit.read_back(_EDGES)
     partners = fresh.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
     gains = (
         match_by_user(fresh, partners.withColumnRenamed("item_id", "other_item_id"))

@@ -50,7 +50,7 @@ def commit_batches(
     inbox: Inbox,
     store: Store,
     name: str,
-    write: Callable[[DataFrame, Commit], object],
+    write: Callable[[DataFrame, Commit], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch to ``write`` exactly once.

@@ -8,7 +8,8 @@ from shoptrail import settings
 from shoptrail.jobs import loading
 from shoptrail.schemas import EVENT
 from shoptrail.sources import behavior_csv
-from shoptrail.sources.lines import number_lines, read_lines
+from shoptrail.sources.lines import number_lines, read_lines, read_unknown_files
+from shoptrail.workspace import small_table
 from tests.support import PAGE_HEADER, assert_rows, deliver, page_line, physical_plan
 
 
@@ -55,6 +56,13 @@ def test_compressed_files_with_odd_names_and_line_ends_are_read(spark, tmp_path)
     assert_rows(events, [("day 1+2 (50%).csv.gz", 4), ("day 1+2 (50%).csv.gz", 8)], "file_name", "epoch_s")
 
 
+def test_a_known_file_is_not_opened(spark, tmp_path):
+    (tmp_path / "old one.csv.gz").write_bytes(b"reading this would fail, as it is not gzip")
+    known = small_table(spark, [("old one.csv.gz",)], "file_name string")
+    lines = read_unknown_files(spark, deliver(tmp_path, "new one.csv", ["a"]), known)
+    assert_rows(lines, [("new one.csv", "a")], "file_name", "line")
+
+
 def test_events_do_not_pay_for_line_numbers(spark, tmp_path):
     events = behavior_csv.read_behavior_files(spark, deliver(tmp_path, "a.csv", ["1,2,3,pv,4"])).events
     assert "Join" not in physical_plan(events)

@@ -61,6 +61,9 @@ def test_a_resumed_run_adds_only_the_missing_batches(spark, output):
 
     with stopped_at_commit():
         score_batches(events, output)
+    with stopped_at_commit(after=True):
+        score_batches(events, output, batches_per_commit=1)
+    assert_rows(store.read("scores"), [(0,), (0,), (1,), (1,)], "batch_no")
     score_batches(events, output)
     scores = score_batches(events, output).read("scores")
 
