@@ -1,11 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
-
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -13,7 +12,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Fetched as one text, since a call into the JVM per entry is slow for a long-lived stream's folders.
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -36,10 +38,36 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def new_application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name in ``parent``. It is removed when the application ends."""
+    folder = _new_folder(spark, parent)
     system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def new_block_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name in ``parent``. It is removed when the block ends."""
+    folder = _new_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return folder
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -1,5 +1,6 @@
 """Starting streams whose every micro-batch is one commit of a store."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from shoptrail.schemas import EVENT
 from shoptrail.sources.lines import scan_lines
 from shoptrail.sources.store import Commit, Store
+from shoptrail.workspace import scratch_block
+
+logger = logging.getLogger(__name__)
 
 _POLL_S = 1
 
@@ -65,7 +69,7 @@ def commit_batches(
             # The batch still has to run, or its state would not be saved.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with scratch_block(store.spark), store.commit(label) as commit:
             write(batch, commit)
 
     trigger = {"processingTime": inbox.every} if inbox.every else {"availableNow": True}
@@ -80,10 +84,22 @@ def commit_batches(
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running, reported = list(queries), set()
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]
+            for query_id, batch_id in _batches_with_dropped_rows(queries) - reported:
+                logger.warning("batch %d lost events: their files came out of delivery order", batch_id)
+                reported.add((query_id, batch_id))
     finally:
         for query in running:
             query.stop()
+
+
+def _batches_with_dropped_rows(queries: Sequence[StreamingQuery]) -> set[tuple[str, int]]:
+    return {
+        (query.id, progress.batchId)
+        for query in queries
+        for progress in query.recentProgress
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    }

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from shoptrail import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path under the shared folder. It lasts until the application ends."""
-    shared = shared_folder(spark).rstrip("/")
-    if shared not in _run_folders:
-        folder = f"{shared}/shoptrail-{uuid.uuid4().hex}"
-        files.make_transient_folder(spark, folder)
-        _run_folders[shared] = folder
-    return f"{_run_folders[shared]}/{uuid.uuid4().hex[:12]}-{name}"
+    """An unused path under the shared folder. It lasts until the application, or a ``scratch_block``, ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex[:12]}-{name}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables made within a block when it ends, as an endless application must."""
+    with files.new_block_folder(spark, _application_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,3 +74,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = files.new_application_folder(spark, shared)
+    return _application_folders[key]

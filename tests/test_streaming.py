@@ -67,6 +67,15 @@ def test_a_basket_grows_with_late_events(inbox, catch_up):
     assert_rows(store.read("baskets"), [(1, MONDAY // DAY, "9 10", 2, 3), (1, MONDAY // DAY + 1, "5", 1, 1)])
 
 
+def test_events_lost_to_a_file_out_of_delivery_order_are_reported(inbox, catch_up, caplog):
+    arrive(inbox, 6 * DAY, [(1, 1, "buy", 6 * DAY)])
+    catch_up(baskets.start_baskets)
+    assert "lost events" not in caplog.text
+    arrive(inbox, DAY, [(1, 2, "buy", 0)])
+    catch_up(baskets.start_baskets)
+    assert caplog.text.count("lost events") == 1
+
+
 def test_a_revisit_may_arrive_before_its_purchase(inbox, catch_up):
     arrive(inbox, DAY, [(1, 1, "pv", 500), (1, 2, "pv", 500), (2, 1, "buy", 0), (2, 1, "pv", 1)])
     arrive(inbox, 2 * DAY, [(1, 1, "buy", 100), (1, 1, "buy", 500)])

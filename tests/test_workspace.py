@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -13,6 +14,15 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_block_releases_only_its_own_scratch_tables(spark):
+    before = workspace.materialize(spark.range(5))
+    with workspace.scratch_block(spark):
+        inside = Path(workspace.materialize(before).inputFiles()[0].removeprefix("file:"))
+        assert inside.exists()
+    assert not inside.exists()
+    assert workspace.materialize(before).count() == 5
+
+
 def unconfigured_session(master):
     session = mock.Mock()
     session.conf.get.return_value = None
