@@ -113,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add.command("show", _show_table, ["output", "table"], ["rows"])
     add.command("show-profile", _show_profile, ["output"], ["rows"]).add_argument("user_id", type=int)
+    add.command("show-open-sessions", _show_open_sessions, ["output"], ["rows"])
     return parser
 
 
@@ -178,6 +179,11 @@ def _show_profile(spark: SparkSession, output: str, user_id: int, rows: int = 20
     _show(session_profiles.fetch_profile(spark, output, user_id).orderBy("session_no", "part_no"), rows)
 
 
+def _show_open_sessions(spark: SparkSession, output: str, rows: int = 20) -> None:
+    """Print some of the sessions that a stream has not delivered yet."""
+    _show(sessions.open_sessions(Store(spark, output)), rows)
+
+
 def _show(table: DataFrame, rows: int) -> None:
     table.printSchema()
     table.show(rows, truncate=80)

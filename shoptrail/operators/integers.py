@@ -36,7 +36,7 @@ def rank_union(described: DataFrame, smallest: int = SMALLEST, largest: int = LA
     union = described.where("in_union").select("id", "x")
     low = top_overall(union, ["x", "id"], smallest).select("id", F.col("rank").alias("low_rank"))
     high = top_overall(union, [F.desc("x"), "id"], largest).select("id", F.col("rank").alias("high_rank"))
-    return described.join(low, "id", "left").join(high, "id", "left")
+    return described.join(F.broadcast(low), "id", "left").join(F.broadcast(high), "id", "left")
 
 
 def count_values(described: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryManager
 
 from shoptrail import settings
 from shoptrail.functions.behavior import COUNT_COLUMNS
@@ -37,6 +37,7 @@ def start_sessions(
 
 def open_sessions(store: Store) -> DataFrame:
     """The sessions that may still grow, read from the stream's latest state without disturbing it."""
+    _start_state_coordinator(store.spark)
     state = store.spark.read.format("statestore").load(checkpoint_path(store, SESSIONS))
     # All counters in the state are named "count". Unlike "value.*", inline tells them apart by position.
     return _features(state.select(F.inline(F.array("value"))).toDF(*_STATE_COLUMNS))
@@ -47,6 +48,11 @@ def all_sessions(store: Store) -> DataFrame:
     return store.read(SESSIONS).unionByName(open_sessions(store))
 
 
+def _start_state_coordinator(spark: SparkSession) -> StreamingQueryManager:
+    """Reading state needs the coordinator, which Spark only starts along with the streaming manager."""
+    return spark.streams
+
+
 def _append(sessions: DataFrame, commit: Commit) -> None:
     commit.append(SESSIONS, sessions)
 

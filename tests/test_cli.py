@@ -1,11 +1,14 @@
 import inspect
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from shoptrail import cli
 from shoptrail.ml.search import ForestGrid
 from shoptrail.sources.store import Store
-from tests.support import DAY, assert_rows, csv_lines, deliver, event_log
+from tests.support import DAY, MONDAY, assert_rows, csv_lines, deliver, event_log
 
 EVENTS = [(1, 10, "pv", 0), (1, 11, "buy", 30), (1, 12, "pv", 200), (1, 12, "cart", 210)]
 
@@ -43,6 +46,13 @@ def test_a_stream_takes_what_has_arrived_and_stops(spark, tmp_path, output):
     assert Store(spark, output).read("events").count() == 4
 
 
+def test_another_application_can_see_a_streams_open_sessions(spark, tmp_path, output):
+    cli.main(["stream-sessions", deliver(tmp_path / "in", "a.csv", csv_lines(EVENTS), at=DAY), output])
+    command = [sys.executable, "-m", "shoptrail", "show-open-sessions", output]
+    shown = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert f"{MONDAY}|{MONDAY + 210}" in shown.stdout, shown.stderr
+
+
 def test_a_grid_is_the_standard_one_except_for_the_given_settings(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(cli.model_search, "search_models", lambda _, **arguments: calls.append(arguments))
