@@ -1,10 +1,13 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from shoptrail import files
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_shipped_to: set[str] = set()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -53,10 +57,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets later steps read only the columns they need, and tells the
     optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and release every scratch table that it made on the way."""
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_block(spark):
+        return _store(compute(), path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, whether or not it is installed there."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    # A package that is no folder came as an archive, which spark-submit has handed out already.
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{_application_folder(spark)}/{package.name}-{uuid.uuid4().hex[:12]}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _shipped_to.add(context.applicationId)
 
 
 @contextmanager
@@ -76,6 +100,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
