@@ -177,5 +177,6 @@ LABELERS = (
     Labeler("stop_list", 0.95, _on_match("value", _STOP_LIST, -1)),
     Labeler("cue_before", 0.9, _on_match("before", _CUES_BEFORE, 1)),
     Labeler("cue_after", 0.85, _on_match("after", _CUES_AFTER, 1)),
-    Labeler("counter_cue", 0.95, _on_match("before", _COUNTER_CUES, -1)),
+    Labeler("counter_cue_before", 0.95, _on_match("before", _COUNTER_CUES, -1)),
+    Labeler("counter_cue_after", 0.95, _on_match("after", {"name": rf"^ (?:{_NOT_PERSONS}|{_STREETS})\b"}, -1)),
 )
