@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from shoptrail.operators.ordering import scan_in_order
 from shoptrail.schemas import MEASURES, UNKNOWN
 
-# Every example gets a slot for each category, so more than this is surely the wrong column.
-MAX_CATEGORIES = 10_000
-
 _CATEGORY = f"coalesce(category, '{UNKNOWN}')"
 _INDICATOR = f"concat('category=', {_CATEGORY})"
 
@@ -75,9 +72,7 @@ def list_features(preparation: PipelineModel, pages: DataFrame, keep: Sequence[s
 
 
 def _indicators(pages: DataFrame) -> list[str]:
-    found = pages.selectExpr(_INDICATOR).distinct().limit(MAX_CATEGORIES + 1).collect()
+    found = pages.selectExpr(_INDICATOR).distinct().collect()
     if not found:
         raise ValueError("there are no pages to fit features on")
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories are too many for one indicator each")
     return sorted(row[0] for row in found)

@@ -28,10 +28,10 @@ def test_a_single_page_scales_to_zeros(spark):
     assert vectors(features.fit_preparation(pages, standardize=True), pages) == [[0] * 13]
 
 
-def test_an_unbounded_dictionary_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        features.fit_preparation(page_table(spark, [(name, {}, 0) for name in "abc"]))
+def test_any_number_of_categories_is_encoded(spark):
+    pages = page_table(spark, [(f"{no:05d}", {}, 0) for no in range(10_001)])
+    (last,) = vectors(features.fit_preparation(pages), pages.where("page_id = 10000"))
+    assert last == [0] * 10_000 + [1] + [0] * len(MEASURES)
 
 
 @pytest.mark.parametrize(

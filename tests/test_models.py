@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from shoptrail.jobs.purchase_model import score_sessions
 from shoptrail.ml.features import fit_preparation, judged
 from shoptrail.ml.linear import Descent, descend, fit_converged
 from shoptrail.ml.training import score, training_rows
-from shoptrail.ml.trees import Cut, VotingForest, decision_tree, random_forest
+from shoptrail.ml.trees import decision_tree
 from shoptrail.plans import page_models as model_plans
 from shoptrail.plans.streams import stream_page_scoring
 from shoptrail.sources import tables
@@ -49,13 +50,6 @@ def exact_chances_of_new_pages(spark, data_dir):
     return dict(zip([(row.file_name, row.line_no) for row in arrivals], chances(matrix(arrivals), weights)))
 
 
-@pytest.fixture
-def prepared(spark, small_tables):
-    pages = judged(tables.labeled_pages(spark, small_tables))
-    with training_rows(fit_preparation(pages), pages, ["page_id"]) as rows:
-        yield rows
-
-
 def test_full_batch_steps_match_a_calculation_by_hand(spark):
     path = descend(examples_of(spark, [([-1.0], 0), ([1.0], 1), ([2.0], 1)]), [Descent(step_size=1)], 3)
     assert path[:, 0, 0] == pytest.approx([0, 0.666667, 0.920213, 1.077295], abs=1e-6)
@@ -84,20 +78,24 @@ def test_a_tree_that_saw_one_class_predicts_it(spark):
     assert_rows(score(decision_tree("gini", 2, 2).fit(rows), rows), [(0.0, 0)] * 2, "probability", "prediction")
 
 
-def test_a_deep_tree_cut_short_is_the_shallow_tree(spark, prepared):
-    deep = VotingForest.of(spark, random_forest("gini", 8, 10, num_trees=1).fit(prepared))
-    shallow = decision_tree("gini", 3, 10).fit(prepared)
-    expected = bag(score(shallow, prepared), "row_key", "prediction")
-    assert bag(score(deep.smaller(Cut(3, 1)), prepared), "row_key", "prediction") == expected
-    assert bag(score(deep, prepared), "row_key", "prediction") != expected
+def test_a_tree_on_many_rows_is_the_plain_one_and_may_isolate_a_single_row(spark):
+    x = F.array(F.col("id") % 7, (F.col("id") == 5).cast("long")).cast("array<double>")
+    label = ((F.col("id") % 7 < 3) | (F.col("id") == 5)).cast("int")
+    rows = spark.range(20_000).select(label.alias("label"), array_to_vector(x).alias("features"))
+    fitted = decision_tree("gini", 20, 50).fit(rows)
+    plain = DecisionTreeClassifier(impurity="gini", maxDepth=20, maxBins=50, seed=42).fit(rows)
+    assert fitted.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+    assert score(fitted, rows).where("prediction = label").count() == 20_000
 
 
-def test_a_smaller_forest_is_the_vote_of_its_first_trees(spark, prepared):
-    fitted = random_forest("entropy", 5, 8, num_trees=6).fit(prepared)
-    rows = score(VotingForest.of(spark, fitted).smaller(Cut(5, 4)), prepared).limit(25).collect()
-    trees = fitted.trees[:4]
-    for row in rows:
-        assert row.probability == np.mean([tree.predict(row.features) for tree in trees])
+def test_a_bound_on_the_training_rows_draws_the_same_ones_every_time(spark, small_tables):
+    pages = judged(tables.labeled_pages(spark, small_tables))
+    preparation = fit_preparation(pages)
+    with (
+        training_rows(preparation, pages, ["page_id"], max_rows=30) as drawn,
+        training_rows(preparation, pages.repartition(3), ["page_id"], max_rows=30) as again,
+    ):
+        assert len(bag(drawn, "row_key")) == 30 and bag(drawn, "row_key") == bag(again, "row_key")
 
 
 @pytest.mark.parametrize(("family", "least_auc"), [("tree", 0.7), ("forest", 0.79)])
