@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """The number of names from the root to the folder that a path means, or that holds its file or pattern."""
+    system, location = _locate(spark, path)
+    folder = system.makeQualified(location)
+    while re.search(r"[*?\[{]", folder.toUri().getPath()) or system.isFile(folder):
+        folder = folder.getParent()
+    return folder.depth()
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total length of the files in and below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. It is an error if the file exists."""
     write_bytes(spark, path, text.encode())

@@ -6,9 +6,10 @@ Files come in one of two forms:
 * a line archive: a Parquet table ``(file_name, line_no, delivered_at, line)`` at a path that ends
   in ``.parquet``.
 
-Both are scanned as ``(file_name, place, delivered_at, line)``. A file is known by its name, and
-``place`` sorts the lines within it. Large text files are read in splits by many tasks, so their
-line numbers are only known once every split has been counted, which ``number_lines`` does.
+Both are scanned as ``(file_name, place, delivered_at, line)``. A text file is known by its path from
+the input folder, so files of one name in different subfolders stay apart. ``place`` sorts the lines
+within a file. Large text files are read in splits by many tasks, so their line numbers are only known
+once every split has been counted, which ``number_lines`` does.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from shoptrail import files
 from shoptrail.operators.ordering import top_per_group
 from shoptrail.operators.skew import join_skewed
 from shoptrail.schemas import LINE
 from shoptrail.workspace import materialize
 
-_URI_NAME = "_metadata.file_name"
+_URI = "_metadata.file_path"
+_MOST_NAMED_FILES = 10_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,21 +35,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_unknown_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
     """The lines of the files at ``path`` whose ``file_name`` is not in ``known``.
 
-    Known text files are not even opened, so a folder may keep its whole history.
+    If the new text files are few enough to be named in a filter, the known ones are not even opened, so a
+    folder may keep its whole history.
     """
-    if _is_archive(path):
-        return join_skewed(read_lines(spark, path), known.select("file_name"), ["file_name"], "left_anti")
-    # Only names are fetched, and Spark holds the folder's listing in memory in any case.
-    listing = spark.read.format("binaryFile").load(path).select(_file_name(), F.col(_URI_NAME).alias("uri_name"))
-    unknown = [row.uri_name for row in listing.join(known, "file_name", "left_anti").collect()]
-    return _text_lines(spark.read.text(path).where(F.col(_URI_NAME).isin(unknown)))
+    if not _is_archive(path):
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        named = listing.select(_file_name(spark, path), F.col(_URI).alias("uri"))
+        unknown = [row.uri for row in named.join(known, "file_name", "left_anti").take(_MOST_NAMED_FILES + 1)]
+        if len(unknown) <= _MOST_NAMED_FILES:
+            return _text_lines(spark.read, path, F.col(_URI).isin(unknown))
+    return join_skewed(read_lines(spark, path), known.select("file_name"), ["file_name"], "left_anti")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines at ``path``, through a batch or a streaming reader."""
     if _is_archive(path):
         return reader.schema(LINE).parquet(path).withColumnRenamed("line_no", "place")
-    return _text_lines(reader.text(path))
+    return _text_lines(reader, path, F.lit(True))
 
 
 def complete_places(lines: DataFrame) -> DataFrame:
@@ -85,15 +90,18 @@ def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _file_name() -> Column:
+def _file_name(spark: SparkSession, path: str) -> Column:
+    up_to_folder = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{files.folder_depth(spark, path)}}}/"
+    relative = F.regexp_replace(_URI, up_to_folder, "")
     # In a URI, unlike in a form, a plus sign is itself and not a space.
-    return F.url_decode(F.replace(_URI_NAME, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _text_lines(text: DataFrame) -> DataFrame:
+def _text_lines(reader: DataFrameReader | DataStreamReader, path: str, is_wanted: Column) -> DataFrame:
+    text = reader.text(path, recursiveFileLookup=True).where(is_wanted)
     # Clearing the metadata turns Spark's hidden file columns into ordinary ones that can be stored.
     lines = text.select(
-        _file_name(),
+        _file_name(text.sparkSession, path),
         F.struct(F.col("_metadata.file_block_start").alias("split", metadata={})).alias("place"),
         F.col("_metadata.file_modification_time").alias("delivered_at", metadata={}),
         F.col("value").alias("line"),

@@ -59,7 +59,7 @@ def page_line(category="cooking", label="1", snippet="text", url="https://shop.e
 def deliver(folder, name, lines, at=None):
     """Write a text file into a folder, as if it had arrived ``at`` seconds after MONDAY."""
     path = Path(folder) / name
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     if at is not None:
         os.utime(path, (MONDAY + at, MONDAY + at))

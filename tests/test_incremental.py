@@ -45,6 +45,13 @@ def test_late_events_land_in_their_own_day(merged):
     assert "commit=00000001" in untouched
 
 
+def test_a_new_file_is_loaded_although_its_name_is_known_from_another_folder(spark, tmp_path, output):
+    log_job.create_log(event_log(spark, []), output)
+    for name, events in {"day=1/c1.csv": FIRST_FILE, "day=2/c1.csv": SECOND_FILE[:2]}.items():
+        store = log_job.append_to_log(spark, deliver(tmp_path / "in", name, csv_lines(events)), output)
+    assert_rows(store.read("events").groupBy("file_name").count(), [("day=1/c1.csv", 3), ("day=2/c1.csv", 2)])
+
+
 def test_no_event_is_counted_twice(merged):
     assert_rows(
         merged(user_counts.create_user_counts, user_counts.merge_user_counts).read("user_counts"),

@@ -8,6 +8,7 @@ from shoptrail import settings
 from shoptrail.jobs import loading
 from shoptrail.schemas import EVENT
 from shoptrail.sources import behavior_csv
+from shoptrail.sources import lines as lines_module
 from shoptrail.sources.lines import number_lines, read_lines, read_unknown_files
 from shoptrail.workspace import small_table
 from tests.support import PAGE_HEADER, assert_rows, deliver, page_line, physical_plan
@@ -63,6 +64,27 @@ def test_a_known_file_is_not_opened(spark, tmp_path):
     assert_rows(lines, [("new one.csv", "a")], "file_name", "line")
 
 
+def test_more_new_files_than_a_filter_names_are_all_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines_module, "_MOST_NAMED_FILES", 1)
+    for name in "abcd":
+        deliver(tmp_path, name, [name])
+    known = small_table(spark, [("b",)], "file_name string")
+    assert_rows(read_unknown_files(spark, str(tmp_path), known), zip("acd"), "line")
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, output):
+    deliver(tmp_path / "in box", "day=1/c1.csv", ["1,2,3,pv,4"] * 3)
+    folder = deliver(tmp_path / "in box", "day=2/late/c1.csv", ["5,2,3,pv,4", "x"])
+    manifest = loading.load_behavior_strictly(spark, folder, output).read("manifest")
+    assert_rows(manifest, [("day=1/c1.csv", 3, 0, None, "loaded", 3), ("day=2/late/c1.csv", 2, 1, 2, "refused", 0)])
+    assert_rows(read_lines(spark, f"file://{folder}/*=1/").select("file_name").distinct(), [("day=1/c1.csv",)])
+    assert_rows(read_lines(spark, f"{folder}/day=1/c1.csv").select("file_name").distinct(), [("c1.csv",)])
+
+    deliver(tmp_path / "pages", "a/p.tsv", [PAGE_HEADER, page_line()])
+    store = loading.load_pages(spark, deliver(tmp_path / "pages", "b/p.tsv", ["another header", page_line()]), output)
+    assert_rows(store.read("quarantine"), [("a/p.tsv", 1, "header"), ("b/p.tsv", 1, "header")], "file_name", "line_no", "reason")
+
+
 def test_events_do_not_pay_for_line_numbers(spark, tmp_path):
     events = behavior_csv.read_behavior_files(spark, deliver(tmp_path, "a.csv", ["1,2,3,pv,4"])).events
     assert "Join" not in physical_plan(events)
