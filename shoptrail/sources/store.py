@@ -4,7 +4,7 @@ Spark makes one write atomic, but a job has several (say events, quarantine and
 files) and may be stopped between them. So each write goes to a new folder, and an empty marker
 file makes the folders of one commit visible together::
 
-    <output>/<table>/commit=<id>.<replace|append|upsert>/part-*
+    <output>/<table>/commit=<id>.<replace|append|upsert|increment>/part-*
     <output>/_commits/<id>.<label>
 
 Nothing is overwritten or deleted: a stopped run leaves folders that no reader looks at, and readers
@@ -24,12 +24,12 @@ from pyspark.sql.types import StructType
 
 from shoptrail import files
 from shoptrail.functions.numbers import sums
-from shoptrail.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# Upserts are merged when a table is read; after this many, the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
+# Upserts and increments are merged when a table is read. After every so many, the table is rewritten in
+# one piece if they have outgrown its first, so rewriting costs no more than a multiple of the changes.
+CHANGES_PER_REVIEW = 16
 
 _LAYOUT_FILE = "_layout.json"
 
@@ -40,16 +40,21 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._markers_at_open_commit: dict[str, str] | None = None
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
         """Collect writes, and make them visible if the block ends without an error."""
-        commit = Commit(self, f"{len(self._markers()) + 1:08d}-{uuid.uuid4().hex[:8]}")
-        yield commit
+        self._markers_at_open_commit = markers = self._markers()
+        commit = Commit(self, f"{len(markers) + 1:08d}-{uuid.uuid4().hex[:8]}")
+        try:
+            yield commit
+        finally:
+            self._markers_at_open_commit = None
         files.write_text(self.spark, f"{self.root}/_commits/{commit.id}.{label}", "")
         logger.info("committed %s in %s", ", ".join(commit.written), self.root)
         for table, kind in commit.written.items():
-            if kind == "upsert" and len(self._pieces(table)) > MAX_PENDING_UPSERTS:
+            if kind in ("upsert", "increment") and self._is_outgrown(table):
                 self.compact(table)
 
     def has_commit(self, label: str) -> bool:
@@ -63,6 +68,9 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         pieces = self._required_pieces(table)
+        if pieces[-1].endswith(".increment"):
+            gains, keys = _scan(self.spark, pieces).drop("commit"), _layout(self.spark, pieces[-1])["keys"]
+            return gains.groupBy(*keys).agg(*sums(name for name in gains.columns if name not in keys))
         upserts = [piece for piece in pieces if piece.endswith(".upsert")]
         if not upserts:
             return _scan(self.spark, pieces).drop("commit")
@@ -98,7 +106,15 @@ class Store:
                 obsolete += sorted(pieces.difference(self._pieces(table)))
         return obsolete
 
+    def _is_outgrown(self, table: str) -> bool:
+        first, *changes = self._pieces(table)
+        if not changes or len(changes) % CHANGES_PER_REVIEW:
+            return False
+        return sum(files.size_in_bytes(self.spark, piece) for piece in changes) >= files.size_in_bytes(self.spark, first)
+
     def _markers(self) -> dict[str, str]:
+        if self._markers_at_open_commit is not None:
+            return self._markers_at_open_commit
         return dict(name.split(".", 1) for name in files.list_names(self.spark, f"{self.root}/_commits"))
 
     def _pieces(self, table: str) -> list[str]:
@@ -145,13 +161,8 @@ class Commit:
         self._write(table, "upsert", changes, keys=keys)
 
     def increment(self, table: str, gains: DataFrame, keys: Sequence[str]) -> None:
-        """Add to a table of counters. ``gains`` has one row per key; a new key starts from 0."""
-        if self.store.has_table(table):
-            gains = materialize(gains)
-            earlier = self.store.read(table).join(gains, list(keys), "left_semi")
-            counters = [name for name in gains.columns if name not in keys]
-            gains = earlier.unionByName(gains).groupBy(*keys).agg(*sums(counters))
-        self.upsert(table, gains, keys)
+        """Add to a table of counters, in which a new key starts from 0. The table itself is not read."""
+        self._write(table, "increment", gains, keys=keys)
 
     def save_model(self, model: PipelineModel, name: str = "model") -> None:
         """Keep a fitted pipeline, in place of any earlier one of that name."""

@@ -1,25 +1,29 @@
 """Which arriving behavior lines a stream accepts.
 
-A line is judged against its own delivery time, not against a watermark. The verdict therefore does
-not depend on batch boundaries, and an event from a clock years ahead cannot push the watermark past
-everybody else's.
+A line is judged against its own delivery time, so while files come in order of delivery the verdict does
+not depend on batch boundaries, and a clock that is years ahead cannot make everybody else late.
+
+A stream that lets go of its past also keeps a watermark, the earliest time it can still take in. Spark's
+own drops what falls behind it without a trace. This one is committed with each batch, and the lines of a
+straggling file that fall behind it go to the quarantine.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions import clock
 from shoptrail.jobs.intake import QUARANTINE
 from shoptrail.schemas import EVENT
-from shoptrail.sources.behavior_csv import BehaviorFiles, keep_parsed, parse_lines
+from shoptrail.sources.behavior_csv import keep_parsed, parse_lines
 from shoptrail.sources.lines import complete_places
-from shoptrail.sources.store import Commit, Store
-from shoptrail.streaming.runner import Inbox, commit_batches
+from shoptrail.sources.store import Commit
+from shoptrail.workspace import small_table
 
 MAX_DELAY_S = 3 * clock.DAY_S
 
 _MICROS = 1_000_000
+_FIRST_SECOND = -(2**63)
+_WATERMARK = "watermark"
 
 
 def is_late(max_delay_s: int = MAX_DELAY_S) -> Column:
@@ -33,34 +37,23 @@ def is_future_dated() -> Column:
     return F.col("epoch_s") > F.unix_seconds("delivered_at")
 
 
-def screen(lines: DataFrame, max_delay_s: int) -> DataFrame:
-    """Parse lines, with ``too_late`` and ``future_dated`` as further reasons to set one aside."""
-    untimely = F.when(is_late(max_delay_s), "too_late").when(is_future_dated(), "future_dated")
-    return parse_lines(lines).withColumn("reason", F.coalesce("reason", untimely))
-
-
-def timely_events(lines: DataFrame, max_delay_s: int) -> DataFrame:
-    """The stream of accepted events, with a watermark on ``event_time``.
-
-    The watermark trails by a second more than the allowed delay. As long as files come in order of
-    delivery, it stays behind every event that can still be accepted.
-    """
-    accepted = screen(lines, max_delay_s).where(F.col("reason").isNull())
-    timed = accepted.select(*EVENT.names, F.timestamp_seconds("epoch_s").alias("event_time"))
-    return timed.withWatermark("event_time", f"{max_delay_s + 1} seconds")
-
-
-def screen_batch(lines: DataFrame, commit: Commit, max_delay_s: int) -> BehaviorFiles:
-    """Screen one micro-batch and add the lines that are set aside to the quarantine."""
-    delivered = keep_parsed(screen(complete_places(lines), max_delay_s))
+def screen_batch(lines: DataFrame, commit: Commit, max_delay_s: int, watermark_s: int = _FIRST_SECOND) -> DataFrame:
+    """The accepted events of a micro-batch. Every other line goes to the quarantine, with its reason."""
+    untimely = (
+        F.when(is_late(max_delay_s), "too_late")
+        .when(is_future_dated(), "future_dated")
+        .when(F.col("epoch_s") < watermark_s, "behind_watermark")
+    )
+    delivered = keep_parsed(parse_lines(complete_places(lines)).withColumn("reason", F.coalesce("reason", untimely)))
     commit.append(QUARANTINE, delivered.rejects)
-    return delivered
-
-
-def start_quarantine(inbox: Inbox, store: Store, max_delay_s: int) -> StreamingQuery:
-    """Start the companion of a stateful stream that keeps the lines which ``timely_events`` leaves out."""
+    return delivered.events.select(*EVENT.names)
 
-    def write(lines: DataFrame, commit: Commit) -> None:
-        screen_batch(lines, commit, max_delay_s)
 
-    return commit_batches(inbox.lines(store.spark), inbox, store, QUARANTINE, write)
+def screen_with_watermark(lines: DataFrame, commit: Commit, max_delay_s: int) -> tuple[DataFrame, int]:
+    """``screen_batch`` against the stored watermark. Also returns the new one, which trails the latest event."""
+    store = commit.store
+    watermark_s = store.read(_WATERMARK).first().epoch_s if store.has_table(_WATERMARK) else _FIRST_SECOND
+    events = screen_batch(lines, commit, max_delay_s, watermark_s)
+    (watermark_s,) = events.agg(F.greatest(F.max("epoch_s") - max_delay_s, F.lit(watermark_s))).first()
+    commit.replace(_WATERMARK, small_table(store.spark, [(watermark_s,)], "epoch_s long"))
+    return events, watermark_s

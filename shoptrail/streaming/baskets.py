@@ -1,17 +1,24 @@
 """Daily baskets of arriving events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions import clock
 from shoptrail.functions.behavior import is_interaction
+from shoptrail.functions.numbers import sums
 from shoptrail.operators.baskets import basket_listing
+from shoptrail.operators.skew import rows_matching
 from shoptrail.sources.store import Commit, Store
-from shoptrail.streaming.arrivals import MAX_DELAY_S, start_quarantine, timely_events
+from shoptrail.streaming.arrivals import MAX_DELAY_S, screen_batch
 from shoptrail.streaming.runner import Inbox, commit_batches
 
 BASKETS = "baskets"
+ENTRIES = "basket_entries"
+
+_BASKET = ["user_id", "day_no"]
 
 
 def start_baskets(
@@ -19,23 +26,20 @@ def start_baskets(
 ) -> list[StreamingQuery]:
     """Keep ``baskets``, one per user and UTC day, current, and refused lines in ``quarantine``.
 
-    A basket is in the table from its first event on. Its state is dropped once the day is too old for
-    any more events to be accepted.
+    The items are filed by day in ``basket_entries``, of which a batch reads only the days that it touches.
+    No day is ever closed, so a file may come in any order.
     """
-    store = Store(spark, output)
-    day_no = clock.day_no(F.unix_seconds("window.start")).alias("day_no")
-    baskets = (
-        timely_events(inbox.lines(spark), max_delay_s)
-        .where(is_interaction())
-        .groupBy("user_id", F.window("event_time", f"{clock.DAY_S} seconds"))
-        .agg(*basket_listing("item_id"), F.count("*").alias("event_count"))
-        .select("user_id", day_no, "basket", "basket_size", "event_count")
-    )
-    return [
-        commit_batches(baskets, inbox, store, BASKETS, _upsert, "update"),
-        start_quarantine(inbox, store, max_delay_s),
-    ]
-
-
-def _upsert(changed: DataFrame, commit: Commit) -> None:
-    commit.upsert(BASKETS, changed, ["user_id", "day_no"])
+    update = partial(_update, max_delay_s=max_delay_s)
+    return [commit_batches(inbox.lines(spark), inbox, Store(spark, output), BASKETS, update)]
+
+
+def _update(lines: DataFrame, commit: Commit, max_delay_s: int) -> None:
+    interactions = screen_batch(lines, commit, max_delay_s).where(is_interaction())
+    day_no = clock.day_no(F.col("epoch_s")).alias("day_no")
+    counted = interactions.groupBy("user_id", day_no, "item_id").agg(F.count("*").alias("event_count"))
+    commit.append(ENTRIES, counted, partition_by=["day_no"])
+    entries = commit.read_back(ENTRIES)
+    if commit.store.has_table(ENTRIES):
+        in_touched_days = F.col("day_no").between(*entries.agg(F.min("day_no"), F.max("day_no")).first())
+        entries = entries.unionByName(rows_matching(commit.store.read(ENTRIES).where(in_touched_days), entries, _BASKET))
+    commit.upsert(BASKETS, entries.groupBy(*_BASKET).agg(*basket_listing("item_id"), *sums(["event_count"])), _BASKET)

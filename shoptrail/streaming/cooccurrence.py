@@ -15,25 +15,31 @@ from shoptrail.workspace import materialize
 PAIRS = "pairs"
 
 _EDGES = "edges"
+_USER_BUCKETS = 32
 
 
 def start_cooccurrence(spark: SparkSession, inbox: Inbox, output: str) -> list[StreamingQuery]:
     """Keep ``pairs``, the number of ``common_users`` of every two items, current.
 
     Only a user's first interaction with an item changes anything. The user-item ``edges`` seen so far
-    are kept in a table rather than in stream state, so that one user's are not tied to one task.
+    are kept in a table rather than in stream state, so that one user's are not tied to one task. A batch
+    reads only the buckets of its own users there, and adds its gains to ``pairs`` without reading them.
     """
     interactions = inbox.events(spark).where(is_interaction()).select(*EDGE)
     return [commit_batches(interactions, inbox, Store(spark, output), "cooccurrence", _update)]
 
 
 def _update(interactions: DataFrame, commit: Commit) -> None:
+    bucket = F.pmod(F.xxhash64("user_id"), _USER_BUCKETS)
     seen = materialize(interactions.distinct())
     known = seen.where(F.lit(False))
     if commit.store.has_table(_EDGES):
-        known = materialize(rows_matching(commit.store.read(_EDGES), seen, ["user_id"]))
-    commit.append(_EDGES, seen.join(known, EDGE, "left_anti"))
-    fresh = commit.read_back(_EDGES)
+        touched = [row[0] for row in seen.select(bucket).distinct().collect()]
+        nearby = commit.store.read(_EDGES).where(F.col("user_bucket").isin(touched)).select(*EDGE)
+        known = materialize(rows_matching(nearby, seen, ["user_id"]))
+    added = seen.join(known, EDGE, "left_anti").withColumn("user_bucket", bucket)
+    commit.append(_EDGES, added.hint("rebalance", "user_bucket"), partition_by=["user_bucket"])
+    fresh = commit.read_back(_EDGES).select(*EDGE)
     partners = fresh.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
     gains = (
         match_by_user(fresh, partners.withColumnRenamed("item_id", "other_item_id"))

@@ -15,7 +15,7 @@ from shoptrail.functions.numbers import sums
 from shoptrail.operators.revisits import HORIZON_S, bought_item_revisits
 from shoptrail.operators.skew import rows_matching
 from shoptrail.sources.store import Commit, Store
-from shoptrail.streaming.arrivals import MAX_DELAY_S, screen_batch
+from shoptrail.streaming.arrivals import MAX_DELAY_S, screen_with_watermark
 from shoptrail.streaming.runner import Inbox, commit_batches
 from shoptrail.workspace import materialize
 
@@ -36,7 +36,8 @@ def start_revisits(
 
 def _update(lines: DataFrame, commit: Commit, horizon_s: int, max_delay_s: int) -> None:
     time = F.col("epoch_s")
-    arrived = screen_batch(lines, commit, max_delay_s).events.select(*_KEY, "behavior", time)
+    events, _ = screen_with_watermark(lines, commit, max_delay_s)
+    arrived = events.select(*_KEY, "behavior", time)
     first_s = arrived.agg(F.min(time)).first()[0]
     if first_s is None or not commit.store.has_table(RECENT):
         commit.append(RECENT, arrived)

@@ -1,6 +1,5 @@
 """Starting streams whose every micro-batch is one commit of a store."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,9 +11,9 @@ from shoptrail.sources.lines import scan_lines
 from shoptrail.sources.store import Commit, Store
 from shoptrail.workspace import scratch_block
 
-logger = logging.getLogger(__name__)
-
 _POLL_S = 1
+# Spark otherwise passes over any file dated a week before the newest that it has seen.
+_FILES_NEVER_EXPIRE = {"maxFileAge": "1000000d"}
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class Inbox:
         return self._reader(spark).schema(EVENT).parquet(self.path)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream
+        reader = spark.readStream.options(**_FILES_NEVER_EXPIRE)
         return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
 
@@ -84,22 +83,10 @@ def commit_batches(
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running, reported = list(queries), set()
+    running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]
-            for query_id, batch_id in _batches_with_dropped_rows(queries) - reported:
-                logger.warning("batch %d lost events: their files came out of delivery order", batch_id)
-                reported.add((query_id, batch_id))
     finally:
         for query in running:
             query.stop()
-
-
-def _batches_with_dropped_rows(queries: Sequence[StreamingQuery]) -> set[tuple[str, int]]:
-    return {
-        (query.id, progress.batchId)
-        for query in queries
-        for progress in query.recentProgress
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    }

@@ -1,46 +1,40 @@
 """Sessions of arriving events, each delivered once no accepted event can change it any more."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryManager
+from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail import settings
+from shoptrail.functions import clock
 from shoptrail.functions.behavior import COUNT_COLUMNS
-from shoptrail.operators.sessions import SESSION_GAP_S, span_aggregates
+from shoptrail.operators.sessions import SESSION_GAP_S, label_spans, merge_spans, time_cells
 from shoptrail.sources.store import Commit, Store
-from shoptrail.streaming.arrivals import MAX_DELAY_S, start_quarantine, timely_events
-from shoptrail.streaming.runner import Inbox, checkpoint_path, commit_batches
+from shoptrail.streaming.arrivals import MAX_DELAY_S, screen_with_watermark
+from shoptrail.streaming.runner import Inbox, commit_batches
+from shoptrail.workspace import materialize
 
 SESSIONS = "sessions"
 
-# Each task joins its events into sessions before the shuffle, so a robot's events do not all travel
-# to the one task that holds its state.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-_STATE_COLUMNS = ("user_id", "session_window", "start_s", "end_s", "steps", *COUNT_COLUMNS)
+_OPEN = "open_spans"
+_COUNTERS = ("steps", *COUNT_COLUMNS)
 
 
 def start_sessions(
     spark: SparkSession, inbox: Inbox, output: str, gap_s: int = SESSION_GAP_S, max_delay_s: int = MAX_DELAY_S
 ) -> list[StreamingQuery]:
-    """Append completed sessions of positive duration to ``sessions``, and refused lines to ``quarantine``."""
-    store = Store(spark, output)
-    spans = (
-        timely_events(inbox.lines(spark), max_delay_s)
-        .groupBy("user_id", F.session_window("event_time", f"{gap_s} seconds"))
-        .agg(*span_aggregates())
-    )
-    with settings.overridden(spark, _MERGE_BEFORE_SHUFFLE):
-        sessions = commit_batches(_features(spans), inbox, store, SESSIONS, _append)
-    return [sessions, start_quarantine(inbox, store, max_delay_s)]
+    """Append completed sessions of positive duration to ``sessions``, and refused lines to ``quarantine``.
+
+    A batch is summed into cells before it meets the sessions that are still open, so a robot's events do
+    not all travel to one task.
+    """
+    update = partial(_update, gap_s=gap_s, max_delay_s=max_delay_s)
+    return [commit_batches(inbox.lines(spark), inbox, Store(spark, output), SESSIONS, update)]
 
 
 def open_sessions(store: Store) -> DataFrame:
-    """The sessions that may still grow, read from the stream's latest state without disturbing it."""
-    _start_state_coordinator(store.spark)
-    state = store.spark.read.format("statestore").load(checkpoint_path(store, SESSIONS))
-    # All counters in the state are named "count". Unlike "value.*", inline tells them apart by position.
-    return _features(state.select(F.inline(F.array("value"))).toDF(*_STATE_COLUMNS))
+    """The sessions that may still grow, as of the stream's latest batch."""
+    return _features(store.read(_OPEN))
 
 
 def all_sessions(store: Store) -> DataFrame:
@@ -48,16 +42,18 @@ def all_sessions(store: Store) -> DataFrame:
     return store.read(SESSIONS).unionByName(open_sessions(store))
 
 
-def _start_state_coordinator(spark: SparkSession) -> StreamingQueryManager:
-    """Reading state needs the coordinator, which Spark only starts along with the streaming manager."""
-    return spark.streams
-
-
-def _append(sessions: DataFrame, commit: Commit) -> None:
-    commit.append(SESSIONS, sessions)
+def _update(lines: DataFrame, commit: Commit, gap_s: int, max_delay_s: int) -> None:
+    events, watermark_s = screen_with_watermark(lines, commit, max_delay_s)
+    spans = time_cells(events, gap_s).drop("cell")
+    if commit.store.has_table(_OPEN):
+        spans = spans.unionByName(commit.store.read(_OPEN))
+    sessions = materialize(merge_spans(label_spans(spans, gap_s), _COUNTERS).drop("session_no"))
+    is_complete = clock.seconds_later(F.col("end_s"), gap_s) < watermark_s
+    commit.append(SESSIONS, _features(sessions.where(is_complete)))
+    commit.replace(_OPEN, sessions.where(~is_complete))
 
 
 def _features(spans: DataFrame) -> DataFrame:
     duration = (F.col("end_s") - F.col("start_s")).alias("duration_s")
-    features = spans.select("user_id", "start_s", "end_s", duration, "steps", *COUNT_COLUMNS)
+    features = spans.select("user_id", "start_s", "end_s", duration, *_COUNTERS)
     return features.where(F.col("duration_s") > 0)

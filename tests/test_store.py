@@ -1,3 +1,5 @@
+from unittest import mock
+
 import pytest
 
 from shoptrail.sources import store as store_module
@@ -52,7 +54,7 @@ def test_the_latest_upsert_of_a_key_wins(store, pairs):
 
 
 def test_counters_add_up_across_a_compaction(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "CHANGES_PER_REVIEW", 2)
     for key in range(4):
         with store.commit() as commit:
             commit.increment("table", pairs((key, 1), (9, 5)), ["key"])
@@ -60,6 +62,17 @@ def test_counters_add_up_across_a_compaction(store, pairs, monkeypatch):
     assert_rows(store.read("table"), [(0, 1), (1, 1), (2, 1), (3, 1), (9, 20)])
 
 
+def test_small_gains_neither_read_nor_rewrite_a_large_table(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "CHANGES_PER_REVIEW", 2)
+    with store.commit() as commit:
+        commit.increment("table", spark.range(50_000).selectExpr("id AS key", "id AS value"), ["key"])
+    with mock.patch.object(store_module, "_scan", side_effect=AssertionError("the table was read")):
+        for _ in range(4):
+            with store.commit() as commit:
+                commit.increment("table", pairs((9, 5)), ["key"])
+    assert_rows(store.read("table").where("key IN (8, 9)"), [(8, 8), (9, 29)])
+
+
 @pytest.mark.parametrize("rows", [[], [(-1, 5), (2, None)]])
 def test_a_partitioned_table_keeps_its_schema(store, pairs, rows):
     with store.commit() as commit:

@@ -67,13 +67,29 @@ def test_a_basket_grows_with_late_events(inbox, catch_up):
     assert_rows(store.read("baskets"), [(1, MONDAY // DAY, "9 10", 2, 3), (1, MONDAY // DAY + 1, "5", 1, 1)])
 
 
-def test_events_lost_to_a_file_out_of_delivery_order_are_reported(inbox, catch_up, caplog):
-    arrive(inbox, 6 * DAY, [(1, 1, "buy", 6 * DAY)])
-    catch_up(baskets.start_baskets)
-    assert "lost events" not in caplog.text
-    arrive(inbox, DAY, [(1, 2, "buy", 0)])
-    catch_up(baskets.start_baskets)
-    assert caplog.text.count("lost events") == 1
+def test_a_file_a_month_older_than_the_newest_is_ingested(inbox, catch_up):
+    for at in (30 * DAY, 0):
+        arrive(inbox, at, [(1, 1, "pv", at)])
+        store = catch_up(ingest.start_ingest)
+    assert_rows(store.read("events"), [(MONDAY,), (MONDAY + 30 * DAY,)], "epoch_s")
+
+
+@pytest.mark.parametrize(
+    ("start", "accepted", "quarantined"),
+    [
+        (baskets.start_baskets, lambda store: store.read("baskets").select("event_count"), 0),
+        (sessions.start_sessions, lambda store: sessions.all_sessions(store).select("steps"), 2),
+        (revisits.start_revisits, lambda store: store.read("item_totals").select("buy_count"), 2),
+    ],
+    ids=["baskets", "sessions", "revisits"],
+)
+def test_every_line_of_files_out_of_order_is_accepted_or_quarantined(inbox, catch_up, start, accepted, quarantined):
+    for days in ([90], [88, 1]):
+        for day in days:
+            arrive(inbox, day * DAY, [(1, 1, "buy", day * DAY - 1), (1, 1, "buy", day * DAY)])
+        store = catch_up(start)
+    assert_rows(store.read("quarantine"), [("behind_watermark",)] * quarantined, "reason")
+    assert sum(count for (count,) in accepted(store).collect()) + quarantined == 6
 
 
 def test_a_revisit_may_arrive_before_its_purchase(inbox, catch_up):
