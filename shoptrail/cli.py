@@ -42,8 +42,10 @@ _OPTIONS = {
     "k": {"type": int, "help": "neighbors per item"},
     "labeled": {"action": argparse.BooleanOptionalAction, "help": "whether the lines end with a label"},
     "last_batch": {"type": int, "help": "last batch to score"},
+    "max_actions": {"type": int, "help": "store a longer session as several records of this many actions"},
     "max_delay_s": {"type": int, "help": "how long after it happened an event is accepted, in seconds"},
     "max_rejects": {"type": int, "help": "fail with more malformed lines than this"},
+    "max_train_rows": {"type": int, "help": "fit on a sample of at most this many train examples"},
     "min_support": {"type": float, "help": "least share of baskets that hold an itemset"},
     "rows": {"type": int, "help": "rows to print"},
     "seed": {"type": int, "help": "seed of the splits and models"},
@@ -74,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     add.on_files("load-pages", loading.load_pages, "labeled", "max_rejects")
     add.on_files("audit-pages", loading.audit_pages, "labeled")
 
-    add.on_files("session-profiles", session_profiles.write_profiles, "gap_s", "zone")
+    add.on_files("session-profiles", session_profiles.write_profiles, "gap_s", "zone", "max_actions")
     add.on_files("behavior-report", behavior_report.write_report, "horizon_s")
     add.on_files("frequent-itemsets", itemsets.mine_itemsets, "window_s", "min_support")
     add.on_files("item-similarity", similarity_table.write_similarity)
@@ -154,7 +156,7 @@ class _Commands:
             model_search.search_models(spark, grid=grid, **arguments)
 
         about = f"Search judged page files for the best model. {grid_type.__doc__}"
-        parser = self.command(name, run, ["input_path", "output"], ["seed"], about)
+        parser = self.command(name, run, ["input_path", "output"], ["seed", "max_train_rows"], about)
         for field in fields(grid_type):
             parser.add_argument(_flag(field.name), nargs="+", type=_grid_value, help=f"default: {field.default}")
 
@@ -176,7 +178,8 @@ def _show_table(spark: SparkSession, output: str, table: str, rows: int = 20) ->
 
 def _show_profile(spark: SparkSession, output: str, user_id: int, rows: int = 20) -> None:
     """Print the first sessions of one user's stored profile."""
-    _show(session_profiles.fetch_profile(spark, output, user_id).orderBy("session_no", "part_no"), rows)
+    profile = session_profiles.fetch_profile(spark, output, user_id)
+    _show(profile.orderBy([name for name in ("session_no", "part_no") if name in profile.columns]), rows)
 
 
 def _show_open_sessions(spark: SparkSession, output: str, rows: int = 20) -> None:

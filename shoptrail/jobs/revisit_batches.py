@@ -10,12 +10,11 @@ from shoptrail.sources.store import Store
 from shoptrail.workspace import small_table
 
 BATCH_ITEMS = 100
+COMMITS_PER_RUN = 4
 BATCHES = "batches"
 SCORES = "scores"
 
 _SCORE_COLUMNS = "item_id long, batch_no long, buy_count long, revisit_count long, score double"
-_FEWEST_BATCHES_PER_COMMIT = 10_000
-_MOST_COMMITS = 8
 
 
 def score_batches(
@@ -31,7 +30,8 @@ def score_batches(
 
     The first run cuts the items into ``batches`` in id order and stores the cut. Every run adds to
     ``scores``, each batch normalized by itself. A stop loses only the commit in progress. Each commit
-    costs a pass over the log, so by default a long run makes only a few.
+    costs a pass over the log, so by default a run of any length divides its batches among
+    ``COMMITS_PER_RUN`` of them.
     """
     store = Store(events.sparkSession, output)
     if not store.has_table(BATCHES):
@@ -48,7 +48,7 @@ def score_batches(
     if lowest is None:
         return store
 
-    stride = batches_per_commit or max(_FEWEST_BATCHES_PER_COMMIT, (highest - lowest) // _MOST_COMMITS + 1)
+    stride = batches_per_commit or (highest - lowest) // COMMITS_PER_RUN + 1
     for start in range(lowest, highest + 1, stride):
         items = missing.where(F.col("batch_no").between(start, start + stride - 1))
         in_range = F.col("item_id").between(*items.agg(F.min("item_id"), F.max("item_id")).first())

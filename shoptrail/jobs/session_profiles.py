@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock
 from shoptrail.jobs.intake import take_events
 from shoptrail.operators.activity import table_counts
-from shoptrail.operators.sessions import SESSION_GAP_S, session_profiles
+from shoptrail.operators.sessions import SESSION_GAP_S, session_profile_parts, session_profiles
 from shoptrail.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -20,13 +20,19 @@ _MOST_BUCKETS = 16_384
 
 
 def write_profiles(
-    spark: SparkSession, input_path: str, output: str, gap_s: int = SESSION_GAP_S, zone: str = clock.UTC
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    gap_s: int = SESSION_GAP_S,
+    zone: str = clock.UTC,
+    max_actions: int | None = None,
 ) -> Store:
     """Cut behavior files into sessions and write each, with its features and actions, as a JSON line.
 
     Writes ``profiles``, ``counts`` of rows, users and items, and ``quarantine``. Profiles are filed in
     hash buckets of users, as many as the input's size calls for, so that ``fetch_profile`` reads one
-    bucket without there being a file per user.
+    bucket without there being a file per user. A session is one record, unless ``max_actions`` asks for
+    numbered parts.
     """
     store = Store(spark, output)
     with store.commit() as commit:
@@ -35,7 +41,11 @@ def write_profiles(
         counts = commit.read_back("counts").first()
         logger.info("%d events of %d users on %d items", counts.row_count, counts.user_count, counts.item_count)
         buckets = _bucket_count(counts.row_count)
-        profiles = session_profiles(events, gap_s, zone).withColumn("user_bucket", _bucket(F.col("user_id"), buckets))
+        if max_actions is None:
+            profiles = session_profiles(events, gap_s, zone)
+        else:
+            profiles = session_profile_parts(events, max_actions, gap_s, zone)
+        profiles = profiles.withColumn("user_bucket", _bucket(F.col("user_id"), buckets))
         if buckets > _FEWEST_BUCKETS:
             # Otherwise every task would leave a small file in every bucket.
             profiles = profiles.hint("rebalance", "user_bucket")

@@ -7,7 +7,7 @@ from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.pairs import PAIR
 from shoptrail.operators.skew import join_skewed
 from shoptrail.operators.strong_pairs import strong_pairs
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, materialize_result
 
 
 def item_clusters(edges: DataFrame, min_cosine: float = 0.3, min_common: int = 2) -> DataFrame:
@@ -17,7 +17,9 @@ def item_clusters(edges: DataFrame, min_cosine: float = 0.3, min_common: int = 2
     """
     twins = _twins(edges, min_common)
     compared = join_skewed(edges, twins.select("item_id"), ["item_id"], "left_anti")
-    roots = connected_components(strong_pairs(compared, min_cosine, min_common).select(*PAIR))
+    roots = materialize_result(
+        edges.sparkSession, lambda: connected_components(strong_pairs(compared, min_cosine, min_common).select(*PAIR))
+    )
     nodes = distinct_items(edges).join(twins, "item_id", "left").withColumn("node", F.coalesce("stand_in", "item_id"))
     rooted = join_skewed(nodes, roots, ["node"], "left")
     members = materialize(rooted.select("item_id", F.coalesce("root", "node").alias("cluster_id")))
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     directed = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     current = materialize(directed.where(F.col("high") != F.col("low")))
     while not _is_settled(current):
-        current = materialize(_small_star(materialize(_large_star(current))))
+        current = _rewired(current)
     return current.toDF("node", "root")
 
 
@@ -60,6 +62,10 @@ def _parents(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy("high").agg(F.min("low")).toDF(node, "parent")
 
 
+def _rewired(links: DataFrame) -> DataFrame:
+    return materialize_result(links.sparkSession, lambda: _small_star(materialize(_large_star(links))))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbors on to its parent."""
     linked = join_skewed(links, _parents(links, "low"), ["low"], "left")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.functions.draws import DEFAULT_SEED, uniform
 from shoptrail.functions.text import join_ids
 from shoptrail.operators.skew import join_skewed, measured
 from shoptrail.workspace import materialize
@@ -43,24 +42,6 @@ def frequent_itemsets(entries: DataFrame, min_support: float = MIN_SUPPORT, min_
     )
 
 
-def estimate_itemsets(
-    entries: DataFrame,
-    min_support: float,
-    min_baskets: int = 1,
-    sample_baskets: int = 500_000,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Estimate ``(items, support)`` from a random sample of about ``sample_baskets`` whole baskets.
-
-    A support ``p`` has standard error ``sqrt(p * (1 - p) / sample_baskets)`` whatever the size of the
-    log, and only the sample is shuffled. With fewer baskets than that, the result is exact.
-    """
-    basket_count = entries.agg(F.approx_count_distinct(F.xxhash64(*_BASKET))).first()[0]
-    if basket_count > sample_baskets:
-        entries = entries.where(uniform(_BASKET, seed) < sample_baskets / basket_count)
-    return frequent_itemsets(entries, min_support, min_baskets).select("items", "support")
-
-
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """Rules "a basket with the ``antecedent`` items also holds the ``consequent``".
 

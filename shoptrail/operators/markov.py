@@ -1,6 +1,7 @@
 """Where a shopper ends up after many steps through the item transition matrix."""
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail import settings
 from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.skew import find_hot_keys
-from shoptrail.workspace import materialize, small_table
+from shoptrail.workspace import cached, materialize, small_table
 
 _STEPS_PER_PLAN = 5
 _BYTES_PER_STATE = 24
@@ -31,26 +32,34 @@ def walk_probabilities(items: DataFrame, transitions: DataFrame, steps: int = 20
     items = materialize(distinct_items(items))
     item_count, jumped = items.count(), _unused_id(items)
     moves = _moves(items, item_count, jumped, transitions, follow)
+    start = small_table(spark, [(jumped, 1.0)], "item_id long, mass double")
     if item_count * _BYTES_PER_STATE <= settings.broadcast_bytes(spark):
         # Stored by destination, the moves never travel, and a task sums whole destinations.
         moves = materialize(moves.orderBy("next_item_id", "item_id"))
-        busy_states = None
+        mass = _walk(start, steps, lambda mass: moves.join(F.broadcast(mass), "item_id"))
     else:
         moves = materialize(moves)
-        busy_states = find_hot_keys(moves, ["item_id"])
-
-    mass = small_table(spark, [(jumped, 1.0)], "item_id long, mass double")
-    for step in range(1, steps + 1):
-        flows = moves.join(F.broadcast(mass), "item_id") if busy_states is None else busy_states.join(moves, mass)
-        mass = flows.groupBy("next_item_id").agg(F.sum(F.col("mass") * F.col("chance"))).toDF("item_id", "mass")
-        if step % _STEPS_PER_PLAN == 0 or step == steps:
-            mass = materialize(mass)
+        busy = find_hot_keys(moves, ["item_id"])
+        # Partitioned and sorted once, the moves stay where they are, and only the masses travel.
+        dealt = busy.deal(moves).repartition(settings.shuffle_partitions(spark), *busy.dealt_keys)
+        with cached(dealt.sortWithinPartitions(*busy.dealt_keys)) as placed:
+            placed.count()
+            mass = _walk(start, steps, lambda mass: placed.join(busy.copy(mass), busy.dealt_keys))
 
     undrawn = F.zeroifnull(mass.where(F.col("item_id") == jumped).select("mass").scalar())
     probability = F.zeroifnull("mass") + F.try_divide(undrawn, F.lit(item_count))
     return items.join(mass, "item_id", "left").select("item_id", probability.alias("probability"))
 
 
+def _walk(mass: DataFrame, steps: int, with_moves: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    for step in range(1, steps + 1):
+        arrived = with_moves(mass).groupBy("next_item_id").agg(F.sum(F.col("mass") * F.col("chance")))
+        mass = arrived.toDF("item_id", "mass")
+        if step % _STEPS_PER_PLAN == 0 or step == steps:
+            mass = materialize(mass)
+    return mass
+
+
 def _unused_id(items: DataFrame) -> int:
     return next(free for free in itertools.count(2**62) if items.where(F.col("item_id") == free).isEmpty())
 

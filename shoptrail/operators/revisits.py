@@ -16,7 +16,7 @@ from shoptrail.functions.behavior import is_purchase
 from shoptrail.functions.numbers import ratio_or_zero
 from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.ordering import scan_in_order
-from shoptrail.operators.skew import find_hot_keys, fits_broadcast, measured, repeat_rows
+from shoptrail.operators.skew import HotKeys, find_hot_keys, fits_broadcast, measured, repeat_rows, rows_matching
 from shoptrail.workspace import materialize
 
 # Follow-ups count for four weeks. The mean revisit count is nudged by MEAN_OFFSET, so that an item
@@ -33,20 +33,20 @@ def purchase_followups(events: DataFrame, horizon_s: int = HORIZON_S) -> DataFra
     return purchases.select(*_SAME_ITEM, "buy_s", "followup_count", "first_delay_s")
 
 
-def bought_item_revisits(events: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
-    """``(item_id, buy_count, revisit_count)`` of bought items; an event after two purchases counts twice."""
-    purchases = _purchase_seconds(events, _SAME_ITEM, horizon_s)
+def bought_item_revisits(events: DataFrame, horizon_s: int = HORIZON_S, items: DataFrame | None = None) -> DataFrame:
+    """``(item_id, buy_count, revisit_count)`` of bought items, or of those among ``items``.
+
+    An event after two purchases counts twice.
+    """
+    purchases = _purchase_seconds(events, _SAME_ITEM, horizon_s, items)
     return purchases.groupBy("item_id").agg(F.sum("buys").alias("buy_count"), _pairs().alias("revisit_count"))
 
 
 def item_revisits(events: DataFrame, horizon_s: int = HORIZON_S, items: DataFrame | None = None) -> DataFrame:
     """``bought_item_revisits`` for each row of ``items``, by default all items, with zeros if never bought."""
-    if items is None:
-        items = distinct_items(events)
-    elif fits_broadcast(items):
-        events = events.join(F.broadcast(items), "item_id", "left_semi")
-    counts = bought_item_revisits(events, horizon_s)
-    return items.join(counts, "item_id", "left").fillna(0, ["buy_count", "revisit_count"])
+    counts = bought_item_revisits(events, horizon_s, items)
+    listed = distinct_items(events) if items is None else items
+    return listed.join(counts, "item_id", "left").fillna(0, ["buy_count", "revisit_count"])
 
 
 def revisit_scores(counts: DataFrame, batch: str | None = None) -> DataFrame:
@@ -104,14 +104,17 @@ def _pairs() -> Column:
     return F.sum(F.col("buys") * F.col("followup_count"))
 
 
-def _purchase_seconds(events: DataFrame, keys: Sequence[str], horizon_s: int) -> DataFrame:
+def _purchase_seconds(
+    events: DataFrame, keys: Sequence[str], horizon_s: int, items: DataFrame | None = None
+) -> DataFrame:
     """Per key and second with purchases: ``buy_s``, ``buys``, ``followup_count`` and ``first_delay_s``."""
     buy_s, sign = F.col("buy_s"), F.col("sign")
-    purchases = measured(
-        events.where(is_purchase()).groupBy(*keys, F.col("epoch_s").alias("buy_s")).agg(F.count("*").alias("buys"))
-    )
-    if fits_broadcast(purchases):
-        events = events.join(F.broadcast(purchases), list(keys), "left_semi")
+    bought = events.where(is_purchase())
+    if items is not None:
+        bought = rows_matching(bought, items, ["item_id"])
+    purchases = measured(bought.groupBy(*keys, F.col("epoch_s").alias("buy_s")).agg(F.count("*").alias("buys")))
+    hot = find_hot_keys(events, keys)
+    seconds = _seconds_of_bought_keys(events, purchases, hot)
     # Two probes per purchase read off how many events lie after it and after its horizon.
     ends = F.array(
         F.struct(buy_s.alias("epoch_s"), F.lit(1).alias("sign")),
@@ -121,14 +124,14 @@ def _purchase_seconds(events: DataFrame, keys: Sequence[str], horizon_s: int) ->
         *keys, "epoch_s", F.struct("buy_s", "buys", "sign").alias("probe")
     )
     # The complement reverses time. Within a second, probes come first and so miss its events.
-    marks = probes.unionByName(events.select(*keys, "epoch_s"), allowMissingColumns=True).select(
-        *keys, F.bitwise_not("epoch_s").alias("backwards"), F.isnull("probe").alias("is_event"), "probe"
+    marks = probes.unionByName(seconds, allowMissingColumns=True).select(
+        *keys, F.bitwise_not("epoch_s").alias("backwards"), F.isnull("probe").alias("is_event"), "probe", "events"
     )
     scanned = scan_in_order(
         marks,
-        find_hot_keys(events, keys),
+        hot,
         ["backwards", "is_event"],
-        totals={"later_events": F.col("is_event").cast("long")},
+        totals={"later_events": F.zeroifnull("events")},
         previous={"next_s": F.when(F.col("is_event"), F.bitwise_not("backwards"))},
     )
     return (
@@ -139,3 +142,15 @@ def _purchase_seconds(events: DataFrame, keys: Sequence[str], horizon_s: int) ->
         .withColumn("first_delay_s", F.when(F.col("followup_count") > 0, F.col("next_s") - buy_s))
         .drop("next_s")
     )
+
+
+def _seconds_of_bought_keys(events: DataFrame, purchases: DataFrame, hot: HotKeys) -> DataFrame:
+    """The number of ``events`` per key and second, for the keys with a purchase. No other event is ever sorted."""
+    times, bought = events.select(*hot.keys, "epoch_s"), purchases.select(*hot.keys)
+    if fits_broadcast(bought):
+        relevant = times.join(F.broadcast(bought), hot.keys, "left_semi")
+    else:
+        relevant = hot.deal(times).join(hot.copy(bought.distinct()).hint("shuffle_hash"), hot.dealt_keys, "left_semi")
+    seconds = relevant.groupBy(*hot.keys, "epoch_s").agg(F.count("*").alias("events"))
+    # Sharding hot keys takes several passes, which should not go back to the log.
+    return materialize(seconds) if hot else seconds

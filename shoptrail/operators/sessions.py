@@ -19,7 +19,6 @@ from shoptrail.schemas import CART, FAVORITE, PURCHASE
 from shoptrail.workspace import materialize
 
 SESSION_GAP_S = 1_200
-MAX_ACTIONS = 100_000
 
 # The fields of an action, in the order that also sorts the actions of one user.
 ACTION_FIELDS = ("epoch_s", "item_id", "behavior", "category_id")
@@ -32,10 +31,11 @@ _DAYS_PER_WEEK = 7
 
 
 def sessionize(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """Every event with its ``session_no``, from 1 per user, and ``session_start_s``."""
-    labels = label_spans(time_cells(events, gap_s), gap_s).select(*_SESSION, "cell", "session_start_s")
+    """Every event with its ``session_no``, from 1 per user, ``session_start_s`` and ``session_end_s``."""
+    end_s = F.max("end_s").over(Window.partitionBy(*_SESSION)).alias("session_end_s")
+    labels = label_spans(time_cells(events, gap_s), gap_s).select(*_SESSION, "cell", "session_start_s", end_s)
     labeled = join_skewed(events.withColumn("cell", _cell(gap_s)), labels, ["user_id", "cell"])
-    return labeled.select(*events.columns, "session_no", "session_start_s")
+    return labeled.select(*events.columns, "session_no", "session_start_s", "session_end_s")
 
 
 def session_features(
@@ -59,37 +59,26 @@ def session_features(
     return features if keep_last else features.where(~F.col("is_last"))
 
 
-def session_profiles(
-    events: DataFrame, gap_s: int = SESSION_GAP_S, zone: str = clock.UTC, max_actions: int = MAX_ACTIONS
+def session_profiles(events: DataFrame, gap_s: int = SESSION_GAP_S, zone: str = clock.UTC) -> DataFrame:
+    """One row per session of positive duration, however long, with its features and ordered ``actions``."""
+    sessions = sessionize(events, gap_s).groupBy(*_SESSION).agg(*span_aggregates(), _actions())
+    return sessions.select(*_SESSION, *_features(zone), "actions").where(F.col("duration_s") > 0)
+
+
+def session_profile_parts(
+    events: DataFrame, max_actions: int, gap_s: int = SESSION_GAP_S, zone: str = clock.UTC
 ) -> DataFrame:
-    """The features of every session of positive duration, with its ordered ``actions``.
+    """``session_profiles`` in rows of at most ``max_actions`` actions, numbered from 0 as ``part_no``.
 
-    A session is one row, with ``part_no`` 0. Only one with more than ``max_actions`` actions, such as
-    that of a robot which never pauses, continues in further rows, each with the features of the
-    whole session.
+    This is for logs in which one session, such as that of a robot which never pauses, is too large for a
+    row. Every part has the features of its whole session.
     """
-    cells = materialize(_lasting_cells(events, gap_s))
-    sessions = merge_spans(cells, _COUNTERS).select(*_SESSION, *_features(zone))
-    labels = cells.select(*_SESSION, "cell", (F.col("session_steps") > max_actions).alias("is_long"))
-    labeled = join_skewed(events.withColumn("cell", _cell(gap_s)), labels, ["user_id", "cell"])
-    actions = F.sort_array(F.collect_list(F.struct(*ACTION_FIELDS))).alias("actions")
-
-    whole = labeled.where(~F.col("is_long")).groupBy(*_SESSION).agg(F.lit(0).alias("part_no"), actions)
-    profiles = sessions.join(whole, _SESSION)
-    if labels.where("is_long").isEmpty():
-        return profiles
-    overlong = materialize(labeled.where("is_long").select(*_SESSION, *ACTION_FIELDS))
-    numbered = scan_in_order(overlong, find_hot_keys(overlong, _SESSION), ACTION_FIELDS, {"step_no": F.lit(1)})
+    labeled = materialize(sessionize(events, gap_s).select(*_SESSION, *ACTION_FIELDS))
+    numbered = scan_in_order(labeled, find_hot_keys(labeled, _SESSION), ACTION_FIELDS, {"step_no": F.lit(1)})
     part_no = clock.floor_div(F.col("step_no") - 1, max_actions).cast("int").alias("part_no")
-    parts = numbered.groupBy(*_SESSION, part_no).agg(actions)
-    long_sessions = measured(sessions.where(F.col("steps") > max_actions))
-    return profiles.unionByName(join_skewed(parts, long_sessions, _SESSION))
-
-
-def joined_parts(text: Column, separator: str) -> Column:
-    """An aggregate that strings a text per part of a session together in order."""
-    parts = F.sort_array(F.collect_list(F.struct("part_no", text.alias("text"))))
-    return F.array_join(parts["text"], separator)
+    sessions = measured(session_features(events, gap_s, zone=zone).drop("is_last"))
+    parts = numbered.groupBy(*_SESSION, part_no).agg(_actions())
+    return parts.join(sessions, _SESSION).select(*sessions.columns, "part_no", "actions")
 
 
 def actions_as_text(actions: Column) -> Column:
@@ -172,15 +161,8 @@ def _cell(gap_s: int) -> Column:
     return clock.floor_div(F.col("epoch_s"), gap_s + 1)
 
 
-def _lasting_cells(events: DataFrame, gap_s: int) -> DataFrame:
-    """The labeled cells of the sessions of positive duration, with their ``session_steps``."""
-    in_session = Window.partitionBy(*_SESSION)
-    return (
-        label_spans(time_cells(events, gap_s), gap_s)
-        .withColumn("session_steps", F.sum("steps").over(in_session))
-        .withColumn("session_end_s", F.max("end_s").over(in_session))
-        .where(F.col("session_end_s") > F.col("session_start_s"))
-    )
+def _actions() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*ACTION_FIELDS))).alias("actions")
 
 
 def _features(zone: str) -> list[Column | str]:

@@ -5,7 +5,7 @@ such a key when both sides of a join come straight from a shuffle, which is not
 an aggregate of the other, the usual case here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,16 +37,29 @@ class HotKeys:
         table = F.broadcast(self.table)
         return rows.join(table, self.keys, "left_semi"), rows.join(table, self.keys, "left_anti")
 
+    @property
+    def dealt_keys(self) -> list[str]:
+        """The columns on which the results of ``deal`` and ``copy`` join."""
+        return [*self.keys, "_part"] if self else self.keys
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows, those of a hot key dealt out to its parts."""
+        # The partition id tells equal rows apart and, unlike a random salt, repeats in a retried task.
+        return self._with_part(rows, lambda parts: F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """The rows, those of a hot key copied to each of its parts."""
+        return self._with_part(lookup, each_below)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with the rows of a hot key dealt out to its parts, and its lookup rows copied to each."""
+        """Join dealt rows to a copied lookup."""
+        return self.deal(rows).join(self.copy(lookup), self.dealt_keys, how).drop("_part")
+
+    def _with_part(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if not self:
-            return rows.join(lookup, self.keys, how)
-        table, parts = F.broadcast(self.table), F.coalesce("_parts", F.lit(1))
-        # The partition id tells equal rows apart and, unlike a random salt, repeats in a retried task.
-        part = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts)
-        dealt = rows.join(table, self.keys, "left").select(*rows.columns, part.alias("_part"))
-        copied = lookup.join(table, self.keys, "left").select(*lookup.columns, each_below(parts).alias("_part"))
-        return dealt.join(copied, [*self.keys, "_part"], how).drop("_part")
+            return rows
+        part = choose(F.coalesce("_parts", F.lit(1))).alias("_part")
+        return rows.join(F.broadcast(self.table), self.keys, "left").select(*rows.columns, part)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -119,6 +119,11 @@ ASSOCIATION_RULES_SQL = f"""
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick estimate of the itemsets in about one percent or more of the daily baskets."""
-    entries = basket_entries(behavior_log(spark, data_dir))
-    return itemsets.name_itemsets(itemsets.estimate_itemsets(entries, 0.01, BUNDLE_BASKETS))
+    """The itemsets in one percent or more of all daily baskets. So few items qualify that the exact answer is quick."""
+    found = itemsets.frequent_itemsets(basket_entries(behavior_log(spark, data_dir)), 0.01, BUNDLE_BASKETS)
+    return itemsets.name_itemsets(found.select("items", "support"))
+
+
+APPROX_FREQUENT_ITEMSETS_SQL = f"""
+    WITH RECURSIVE {_daily_entries("item_id")}, {_frequent(100, 5)}
+    SELECT itemset, set_size, support FROM frequent"""

@@ -27,7 +27,7 @@ USER_TIMELINE_SQL = """
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its session, cut at gaps of more than 20 minutes."""
-    return sessions.sessionize(behavior_log(spark, data_dir))
+    return sessions.sessionize(behavior_log(spark, data_dir)).drop("session_end_s")
 
 
 SESSIONIZE_EVENTS_SQL = f"""
@@ -83,8 +83,7 @@ SESSION_GAP_SENSITIVITY_SQL = " UNION ALL ".join(
 def session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full events of every session of positive duration, in order, as text."""
     profiles = sessions.session_profiles(behavior_log(spark, data_dir))
-    actions = sessions.joined_parts(sessions.actions_as_text(F.col("actions")), "|")
-    return profiles.groupBy("user_id", "session_no", "steps").agg(actions.alias("actions"))
+    return profiles.select("user_id", "session_no", "steps", sessions.actions_as_text(F.col("actions")).alias("actions"))
 
 
 SESSION_ACTIONS_SQL = f"""
@@ -131,10 +130,8 @@ WEEKLY_SESSION_GRID_SQL = f"""
 def session_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON session profiles written from the behavior files, with each session's path of items."""
     store = write_profiles(spark, table_path(data_dir, "behavior_lines"), scratch_path(spark, "profiles"))
-    profiles = store.read("profiles")
-    features = profiles.drop("session_no", "end_s", "part_no", "actions", "user_bucket").columns
-    item_path = sessions.joined_parts(join_ids(F.col("actions.item_id")), " ")
-    return profiles.groupBy(*features).agg(item_path.alias("item_path"))
+    profiles = store.read("profiles").withColumn("item_path", join_ids(F.col("actions.item_id")))
+    return profiles.drop("session_no", "end_s", "actions", "user_bucket")
 
 
 SESSION_PROFILES_JOB_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.itemsets import mine_itemsets
 from shoptrail.operators import itemsets
 from shoptrail.operators.baskets import basket_entries, list_baskets
+from shoptrail.plans.baskets import approx_frequent_itemsets
 from shoptrail.workspace import small_table
 from tests.support import DAY, assert_rows, csv_lines, deliver, event_log
 
@@ -61,16 +62,12 @@ def test_rules_need_the_minimum_confidence(spark):
     assert tuple(rule) == ([2], 1, 2, 1.0, pytest.approx(1.6))
 
 
-def test_supports_are_estimated_from_whole_sampled_baskets(spark):
-    divisors = F.filter(F.lit([2, 5, 400]), lambda divisor: F.col("id") % divisor == 0)
-    entries = spark.range(100_000).select(
-        F.col("id").alias("user_id"), F.lit(0).alias("bucket"), F.explode(F.array_append(divisors, 1)).alias("item")
-    )
-    estimates = itemsets.estimate_itemsets(entries, 0.01, sample_baskets=20_000).collect()
-    supports = {tuple(row["items"]): row.support for row in estimates if 1 not in row["items"]}
-    true_supports = {(2,): 0.5, (5,): 0.2, (2, 5): 0.1}
-    assert supports == pytest.approx(true_supports, abs=0.015)
-    assert supports != true_supports
+def test_the_quick_supports_come_from_all_baskets_however_many(spark, tmp_path):
+    divisors = F.filter(F.lit([1, 2, 5, 400]), lambda divisor: F.col("id") % divisor == 0).cast("array<long>")
+    events = spark.range(600_000).select(F.col("id").alias("user_id"), F.explode(divisors).alias("item_id"))
+    events.selectExpr("*", "'buy' AS behavior", "0L AS epoch_s").write.parquet(f"{tmp_path}/behavior_log.parquet")
+    supports = {"1": 1.0, "2": 0.5, "1 2": 0.5, "5": 0.2, "1 5": 0.2, "2 5": 0.1, "1 2 5": 0.1}
+    assert_rows(approx_frequent_itemsets(spark, str(tmp_path)), supports.items(), "itemset", "support")
 
 
 def test_the_job_takes_its_window_and_support(spark, tmp_path, output):

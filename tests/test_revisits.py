@@ -1,10 +1,12 @@
 import pytest
 
+from shoptrail import settings
 from shoptrail.jobs.behavior_report import write_report
 from shoptrail.jobs.revisit_batches import score_batches
 from shoptrail.operators import revisits
 from shoptrail.operators.revisits import HORIZON_S
-from tests.support import MONDAY, assert_rows, csv_lines, deliver, event_log, stopped_at_commit
+from shoptrail.sources.store import Store
+from tests.support import MONDAY, assert_rows, csv_lines, deliver, event_log, physical_plan, stopped_at_commit
 
 # Both ends of the horizon, overlapping horizons, another user's event and an item never bought.
 EVENTS = [
@@ -70,3 +72,21 @@ def test_a_resumed_run_adds_only_the_missing_batches(spark, output):
     assert finished < set(scores.inputFiles())
     assert_rows(scores, [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2)], "item_id", "batch_no")
     assert scores_by_item(scores) == pytest.approx({1: 0.894284, 2: 0.4475, 3: 0, 4: 0, 5: 1}, abs=1e-6)
+
+
+def test_a_stopped_default_run_keeps_its_finished_batches(spark, output):
+    events = event_log(spark, [(1, item, "buy", 0) for item in range(750)])
+    with stopped_at_commit(after=True):
+        score_batches(events, output)
+    with stopped_at_commit(after=True):
+        score_batches(events, output)
+    assert_rows(Store(spark, output).read("scores"), [(0,), (1,)] * 100, "batch_no")
+
+
+def test_only_the_seconds_of_bought_keys_are_sorted(spark):
+    with settings.overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = revisits.bought_item_revisits(event_log(spark, EVENTS))
+        plan = physical_plan(counts)
+        assert_rows(counts, [(1, 2, 5), (2, 1, 0)])
+    assert plan.count("Sort ") == 1
+    assert plan.index("Window") < plan.index("Sort ") < plan.index("partial_count(1)") < plan.index("LeftSemi")

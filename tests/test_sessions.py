@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs.session_profiles import fetch_profile, write_profiles
 from shoptrail.operators import sessions
+from shoptrail.plans import sessions as session_plans
 from shoptrail.schemas import EVENT
 from shoptrail.workspace import small_table
 from tests.support import MONDAY, assert_rows, bag, csv_lines, deliver, event_log, physical_plan, stopped_at_commit
@@ -59,16 +60,27 @@ def test_events_are_summed_before_they_are_shuffled_by_user(spark):
     assert plan.rindex("Exchange") < plan.rindex("partial_min(epoch_s")
 
 
-def test_an_endless_session_is_cut_into_bounded_parts(spark, any_size):
+def test_an_endless_session_can_be_asked_for_in_bounded_parts(spark, any_size):
     robot = [(7, 99 - step % 5, "pv", 500 * (step // 2)) for step in range(40)] + [(7, 1, None, 0)] * 25
     events = event_log(spark, EVENTS + robot)
-    parts = sessions.session_profiles(events, max_actions=10)
+    parts = sessions.session_profile_parts(events, max_actions=10)
     sizes = parts.where("user_id = 7").select("part_no", "steps", F.size("actions"))
     assert_rows(sizes, [(no, 65, 10) for no in range(6)] + [(6, 65, 5)])
 
-    text = sessions.actions_as_text(F.col("actions"))
-    joined = parts.groupBy("user_id", "session_no").agg(sessions.joined_parts(text, "|"))
-    assert bag(joined) == bag(sessions.session_profiles(events).select("user_id", "session_no", text))
+    rejoined = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "actions"))).actions)
+    joined = parts.groupBy("user_id", "session_no").agg(sessions.actions_as_text(rejoined))
+    whole = sessions.session_profiles(events).select("user_id", "session_no", sessions.actions_as_text(F.col("actions")))
+    assert bag(joined) == bag(whole)
+
+
+def test_a_session_of_any_length_is_one_record(spark, tmp_path, output):
+    write_profiles(spark, deliver(tmp_path / "in", "a.csv", csv_lines((7, 1, "pv", step) for step in range(100_001))), output)
+    assert_rows(fetch_profile(spark, output, 7).select("steps", F.size("actions")), [(100_001, 100_001)])
+
+
+def test_features_and_actions_come_from_one_aggregation(spark, small_tables):
+    assert "Exchange" not in physical_plan(session_plans.session_profiles_job(spark, small_tables))
+    assert physical_plan(session_plans.session_actions(spark, small_tables)).count("Join") == 1
 
 
 def test_profiles_are_json_lines_that_survive_stops_and_reruns(spark, tmp_path, output):
