@@ -1,6 +1,7 @@
 """Run a job or a stream, or show a table that one of them wrote."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -11,18 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.jobs import (
     behavior_report,
     event_log,
+    factor_recommendations,
     integer_batch,
+    item_inquiry,
     itemsets,
     loading,
     model_search,
     page_models,
     page_prediction,
+    purchase_forecast,
     purchase_model,
     revisit_batches,
     session_profiles,
     session_table,
     similarity_table,
     user_counts,
+    user_history,
+    user_segments,
 )
 from shoptrail.ml.families import FAMILIES
 from shoptrail.ml.search import ForestGrid, Grid, LogisticGrid, TreeGrid
@@ -30,6 +36,7 @@ from shoptrail.sources.store import Store
 from shoptrail.streaming import baskets, cooccurrence, ingest, page_scoring, revisits, sessions
 from shoptrail.streaming.runner import Inbox, await_all
 from shoptrail.streaming.user_counts import start_user_counts
+from shoptrail.workspace import small_table
 
 # Optional arguments of the jobs, by parameter name. One that is not given keeps the job's default.
 _OPTIONS = {
@@ -39,7 +46,7 @@ _OPTIONS = {
     "first_batch": {"type": int, "help": "first batch to score, from 0"},
     "gap_s": {"type": int, "help": "longest pause within a session, in seconds"},
     "horizon_s": {"type": int, "help": "how long after a purchase an event is a follow-up, in seconds"},
-    "k": {"type": int, "help": "neighbors per item"},
+    "k": {"type": int, "help": "neighbors per item, or recommendations per user"},
     "labeled": {"action": argparse.BooleanOptionalAction, "help": "whether the lines end with a label"},
     "last_batch": {"type": int, "help": "last batch to score"},
     "max_actions": {"type": int, "help": "store a longer session as several records of this many actions"},
@@ -49,6 +56,7 @@ _OPTIONS = {
     "min_support": {"type": float, "help": "least share of baskets that hold an itemset"},
     "rows": {"type": int, "help": "rows to print"},
     "seed": {"type": int, "help": "seed of the splits and models"},
+    "segments": {"type": int, "help": "number of segments"},
     "window_s": {"type": int, "help": "length of a basket's window, in seconds"},
     "zone": {"help": "time zone of weekdays and hours"},
 }
@@ -84,6 +92,16 @@ def build_parser() -> argparse.ArgumentParser:
     batching = ("first_batch", "last_batch", "batch_items", "batches_per_commit")
     add.on_table("revisit-batches", revisit_batches.score_batches, *batching, "horizon_s")
     add.on_table("purchase-model", purchase_model.score_sessions, "gap_s", "seed")
+    add.on_table("user-segments", user_segments.segment_users, "segments", "seed")
+    add.on_table("user-histories", user_history.write_histories, "gap_s", and_files=True)
+    add.on_table("factor-recommendations", factor_recommendations.recommend_by_factors, "k", "seed", and_files=True)
+    forecast = add.on_table("purchase-forecast", purchase_forecast.forecast_purchases)
+    for cutoff in ("train_cutoff_s", "forecast_cutoff_s"):
+        forecast.add_argument(cutoff, type=int, help="in Unix seconds")
+    inquiry = add.command("item-inquiry", _inquire, ["input_path", "output"], ["horizon_s"], item_inquiry.inquire.__doc__)
+    chosen = inquiry.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--items", nargs="+", type=int, help="one item id, or several")
+    chosen.add_argument("--item-table", help="a Parquet table with an item_id column")
     add.on_table("integer-batch", integer_batch.run_integer_batch, "seed")
 
     add.on_table("create-log", event_log.create_log)
@@ -115,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add.command("show", _show_table, ["output", "table"], ["rows"])
     add.command("show-profile", _show_profile, ["output"], ["rows"]).add_argument("user_id", type=int)
+    add.command("show-history", _show_history, ["output"]).add_argument("user_id", type=int)
     add.command("show-open-sessions", _show_open_sessions, ["output"], ["rows"])
     return parser
 
@@ -142,11 +161,14 @@ class _Commands:
     def on_files(self, name: str, job: Callable[..., Store], *options: str) -> None:
         self.command(name, job, ["input_path", "output"], options)
 
-    def on_table(self, name: str, job: Callable[..., Store], *options: str) -> None:
+    def on_table(
+        self, name: str, job: Callable[..., Store], *options: str, and_files: bool = False
+    ) -> argparse.ArgumentParser:
         def run(spark: SparkSession, parquet_table: str, **arguments) -> None:
             job(spark.read.parquet(parquet_table), **arguments)
 
-        self.command(name, run, ["parquet_table", "output"], options, job.__doc__)
+        inputs = ["parquet_table", "input_path"] if and_files else ["parquet_table"]
+        return self.command(name, run, [*inputs, "output"], options, job.__doc__)
 
     def search(self, name: str, grid_type: type[Grid]) -> None:
         axes = {field.name for field in fields(grid_type)}
@@ -171,6 +193,11 @@ class _Commands:
         parser.add_argument("--max-files", default=None, type=int, help="most files per micro-batch")
 
 
+def _inquire(spark: SparkSession, items: Sequence[int] = (), item_table: str | None = None, **arguments) -> None:
+    chosen = spark.read.parquet(item_table) if item_table else small_table(spark, zip(items), "item_id long")
+    _show(item_inquiry.inquire(chosen, **arguments).read(item_inquiry.ANSWERS).orderBy("item_id"), rows=20)
+
+
 def _show_table(spark: SparkSession, output: str, table: str, rows: int = 20) -> None:
     """Print the schema and some rows of a table in an output folder."""
     _show(Store(spark, output).read(table), rows)
@@ -182,6 +209,12 @@ def _show_profile(spark: SparkSession, output: str, user_id: int, rows: int = 20
     _show(profile.orderBy([name for name in ("session_no", "part_no") if name in profile.columns]), rows)
 
 
+def _show_history(spark: SparkSession, output: str, user_id: int) -> None:
+    """Print one user's whole stored timeline in order, one JSON line per event."""
+    for event in user_history.fetch_history(spark, output, user_id).toLocalIterator():
+        print(json.dumps(event.asDict(), ensure_ascii=False))
+
+
 def _show_open_sessions(spark: SparkSession, output: str, rows: int = 20) -> None:
     """Print some of the sessions that a stream has not delivered yet."""
     _show(sessions.open_sessions(Store(spark, output)), rows)

@@ -1,23 +1,17 @@
 """From raw behavior files to JSON profiles of every user's sessions."""
 
 import logging
-import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions import clock
 from shoptrail.jobs.intake import take_events
-from shoptrail.operators.activity import table_counts
+from shoptrail.jobs.user_buckets import COUNTS, file_by_user, rows_of_user
 from shoptrail.operators.sessions import SESSION_GAP_S, session_profile_parts, session_profiles
 from shoptrail.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-_EVENTS_PER_BUCKET = 5_000_000
-_FEWEST_BUCKETS = 4
-_MOST_BUCKETS = 16_384
-
 
 def write_profiles(
     spark: SparkSession,
@@ -37,33 +31,16 @@ def write_profiles(
     store = Store(spark, output)
     with store.commit() as commit:
         events = take_events(commit, input_path)
-        commit.replace("counts", table_counts(events))
-        counts = commit.read_back("counts").first()
-        logger.info("%d events of %d users on %d items", counts.row_count, counts.user_count, counts.item_count)
-        buckets = _bucket_count(counts.row_count)
         if max_actions is None:
             profiles = session_profiles(events, gap_s, zone)
         else:
             profiles = session_profile_parts(events, max_actions, gap_s, zone)
-        profiles = profiles.withColumn("user_bucket", _bucket(F.col("user_id"), buckets))
-        if buckets > _FEWEST_BUCKETS:
-            # Otherwise every task would leave a small file in every bucket.
-            profiles = profiles.hint("rebalance", "user_bucket")
-        commit.replace("profiles", profiles, partition_by=["user_bucket"], file_format="json")
+        file_by_user(commit, "profiles", profiles, events, "json")
+        counts = commit.read_back(COUNTS).first()
+        logger.info("%d events of %d users on %d items", counts.row_count, counts.user_count, counts.item_count)
     return store
 
 
 def fetch_profile(spark: SparkSession, output: str, user_id: int) -> DataFrame:
     """The sessions that ``write_profiles`` stored for one user."""
-    store = Store(spark, output)
-    user = F.lit(user_id).cast("long")
-    in_bucket = F.col("user_bucket") == _bucket(user, _bucket_count(store.read("counts").first().row_count))
-    return store.read("profiles").where(in_bucket & (F.col("user_id") == user)).drop("user_bucket")
-
-
-def _bucket_count(event_count: int) -> int:
-    return min(max(math.ceil(event_count / _EVENTS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
-
-
-def _bucket(user_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(user_id), buckets)
+    return rows_of_user(Store(spark, output), "profiles", user_id)

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from shoptrail.functions import clock
 from shoptrail.functions.behavior import behavior_counts, is_purchase
 from shoptrail.operators.ordering import scan_in_order
 from shoptrail.schemas import CART, FAVORITE, VIEW
@@ -69,6 +70,24 @@ def category_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """For the users first seen on each day, how many were active and how many bought on every day since.
+
+    Events are reduced to one row per user and day before anything is ordered, so a robot weighs no more than others.
+    """
+    day, cohort_day = F.col("day"), F.col("cohort_day")
+    user_days = events.groupBy("user_id", clock.day_no(F.col("epoch_s")).alias("day")).agg(F.bool_or(is_purchase()).alias("bought"))
+    counts = (
+        user_days.withColumn("cohort_day", F.min(day).over(Window.partitionBy("user_id")))
+        .groupBy(cohort_day, (day - cohort_day).alias("day_offset"))
+        .agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buying_users"))
+    )
+    # Everyone is active on their first day, so no day of a cohort has more users.
+    cohort_users = F.max("active_users").over(Window.partitionBy(cohort_day)).alias("cohort_users")
+    cohorts = counts.select(cohort_day, "day_offset", cohort_users, "active_users", "buying_users")
+    return cohorts.withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+
+
 def distinct_items(rows: DataFrame) -> DataFrame:
     """Each ``item_id`` of a log or a list once, without nulls."""
     return rows.select("item_id").dropna().distinct()

@@ -4,12 +4,12 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.functions.text import join_ids
-from shoptrail.operators.skew import join_skewed, measured
+from shoptrail.operators.skew import join_skewed, measured, rows_matching
 from shoptrail.workspace import materialize
 
 MIN_SUPPORT = 0.2
@@ -65,6 +65,24 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataF
     )
 
 
+def complete_baskets(entries: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each basket, the items that it lacks although it holds the antecedent of a rule for them.
+
+    Returns ``(user_id, bucket, item_id, rule_count, confidence, rank)``, ranked by the best rule. A basket
+    is gathered with the rules' items only, and meets just the rules whose first item it holds.
+    """
+    rules = materialize(rules.select(F.get("antecedent", 0).alias("item"), "antecedent", "consequent", "confidence"))
+    named = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
+    baskets = materialize(rows_matching(entries, named, ["item"]).groupBy(*_BASKET).agg(F.collect_set("item").alias("items")))
+    met = join_skewed(baskets.withColumn("item", F.explode("items")), rules, ["item"])
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    suggestions = met.where(applies).groupBy(*_BASKET, F.col("consequent").alias("item_id")).agg(
+        F.count("*").alias("rule_count"), F.max("confidence").alias("confidence")
+    )
+    in_basket = Window.partitionBy(*_BASKET).orderBy(F.desc("confidence"), "item_id")
+    return suggestions.withColumn("rank", F.row_number().over(in_basket))
+
+
 def name_itemsets(itemsets: DataFrame, name: str = "itemset") -> DataFrame:
     """Replace the ``items`` array by its ids as text, under ``name``, and ``set_size``."""
     return itemsets.select(join_ids(F.col("items")).alias(name), F.size("items").alias("set_size"), "*").drop("items")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import user_counts
 from shoptrail.operators import activity, estimates, splits
-from shoptrail.plans.shared_sql import BEHAVIOR_COUNTS, COMBINED
+from shoptrail.plans.shared_sql import BEHAVIOR_COUNTS, COMBINED, DAY_NO
 from shoptrail.schemas import CART, EVENT, PURCHASE
 from shoptrail.sources.tables import behavior_log, table_path
 from shoptrail.workspace import scratch_path
@@ -116,3 +116,17 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log dealt at random into three shares of 20, 60 and 20 percent."""
     return splits.weighted_split(behavior_log(spark, data_dir), (0.2, 0.6, 0.2))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users come back, and buy, on every later day."""
+    return activity.cohort_retention(behavior_log(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""
+    WITH cohorts AS (SELECT user_id, min({DAY_NO}) AS cohort_day FROM behavior_log GROUP BY user_id)
+    SELECT cohort_day, {DAY_NO} - cohort_day AS day_offset, cohort_users, count(DISTINCT user_id) AS active_users,
+        count(DISTINCT user_id) FILTER (behavior = 'buy') AS buying_users, active_users / cohort_users AS retention
+    FROM behavior_log JOIN cohorts USING (user_id)
+    JOIN (SELECT cohort_day, count(*) AS cohort_users FROM cohorts GROUP BY cohort_day) USING (cohort_day)
+    GROUP BY cohort_day, day_offset, cohort_users"""

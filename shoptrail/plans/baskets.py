@@ -7,6 +7,7 @@ from shoptrail.functions.text import join_ids
 from shoptrail.jobs.itemsets import mine_itemsets
 from shoptrail.operators import itemsets
 from shoptrail.operators.baskets import basket_entries, list_baskets
+from shoptrail.operators.sequences import frequent_sequences
 from shoptrail.plans.shared_sql import DELIVERED
 from shoptrail.sources.tables import behavior_log, table_path
 from shoptrail.workspace import scratch_path
@@ -127,3 +128,25 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_FREQUENT_ITEMSETS_SQL = f"""
     WITH RECURSIVE {_daily_entries("item_id")}, {_frequent(100, 5)}
     SELECT itemset, set_size, support FROM frequent"""
+
+
+def basket_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that the association rules suggest for each daily basket."""
+    rules = itemsets.association_rules(_bundles(spark, data_dir, "item_id"))
+    return itemsets.complete_baskets(basket_entries(behavior_log(spark, data_dir)), rules)
+
+
+BASKET_COMPLETIONS_SQL = f"""
+    WITH {_daily_entries("item_id")},
+    rules AS (SELECT string_split(antecedent, ' ')::BIGINT[] AS held, consequent, confidence FROM ({ASSOCIATION_RULES_SQL}))
+    SELECT user_id, bucket, consequent AS item_id, count(*) AS rule_count, max(rules.confidence) AS confidence,
+        row_number() OVER (PARTITION BY user_id, bucket ORDER BY max(rules.confidence) DESC, consequent)::INT AS rank
+    FROM (SELECT user_id, bucket, list(item) AS items FROM entries GROUP BY user_id, bucket)
+    JOIN rules ON list_has_all(items, held) AND NOT list_contains(items, consequent)
+    GROUP BY user_id, bucket, consequent"""
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of items that one buyer in a thousand, and at least five, bought in that order."""
+    found = itemsets.name_itemsets(frequent_sequences(behavior_log(spark, data_dir)), "item_sequence")
+    return found.withColumnRenamed("set_size", "sequence_length")

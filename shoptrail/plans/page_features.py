@@ -164,3 +164,20 @@ ROC_CURVE_SQL = f"""
         fp / nullif(count(*) FILTER (label = 0) OVER (), 0) AS fpr
     FROM judged
     WINDOW ascending AS (ORDER BY measures[5])"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rule of thumb's probability compares with the share of evergreen pages, in ten bands."""
+    bands = evaluation.calibration(EVERGREEN_RULE.score(_judged(spark, data_dir)))
+    return bands.withColumnsRenamed({"examples": "page_count", "positives": "evergreen_count"})
+
+
+SCORE_CALIBRATION_SQL = f"""
+    WITH {_MARGINS},
+    banded AS (
+        SELECT label, 1 / (1 + exp(-margin)) AS probability, least(floor(10 * probability), 9)::INT AS band
+        FROM margins WHERE label IN (0, 1))
+    SELECT band, count(label) AS page_count, count(*) FILTER (label = 1) AS evergreen_count,
+        avg(probability) AS mean_probability, avg(label) AS observed_share
+    FROM (SELECT range::INT AS band FROM range(10)) LEFT JOIN banded USING (band)
+    GROUP BY band"""

@@ -1,8 +1,8 @@
-"""What buyers do in the four weeks after a purchase."""
+"""What buyers do in the four weeks after a purchase, and what they will buy next."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import revisit_batches
+from shoptrail.jobs import purchase_forecast, revisit_batches
 from shoptrail.jobs.behavior_report import write_report
 from shoptrail.operators import revisits
 from shoptrail.operators.activity import distinct_items
@@ -10,6 +10,9 @@ from shoptrail.plans.shared_sql import DELIVERED, revisits_of
 from shoptrail.sources.tables import behavior_log, item_watchlist, table_path
 from shoptrail.workspace import scratch_path
 
+# The first seconds of the Mondays 2024-01-29 and 2024-02-05 UTC.
+_FORECAST_CUTOFFS = (1_706_486_400, 1_707_091_200)
+
 
 def _scores_of(events: str, batch_no: str = "0") -> str:
     return f"""{revisits_of(events)},
@@ -102,3 +105,10 @@ CATEGORY_REVISITS_SQL = """
     FROM (SELECT DISTINCT category_id FROM behavior_log WHERE category_id IS NOT NULL)
     LEFT JOIN purchases USING (category_id)
     GROUP BY category_id"""
+
+
+def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recent user-item pair's chance of a purchase in the log's last week, learned from the week before."""
+    output = scratch_path(spark, "forecast")
+    store = purchase_forecast.forecast_purchases(behavior_log(spark, data_dir), output, *_FORECAST_CUTOFFS)
+    return store.read(purchase_forecast.FORECAST)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import join_ids
-from shoptrail.jobs import purchase_model, session_table
+from shoptrail.jobs import purchase_model, session_table, user_history, user_segments
 from shoptrail.jobs.session_profiles import write_profiles
 from shoptrail.operators import estimates, markov, sessions, timeline
 from shoptrail.plans.shared_sql import COMBINED, DELIVERED, sessions_of
@@ -229,3 +229,31 @@ ITEM_MARKOV_RANK_SQL = f"""
                 GROUP BY next_item_id) USING (item_id))
         WHERE step < 20)
     SELECT item_id, mass AS probability FROM walk WHERE step = 20"""
+
+
+def user_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's session totals, with their segment of eight and their distance from its mean."""
+    store = user_segments.segment_users(behavior_log(spark, data_dir), scratch_path(spark, "segments"))
+    return store.read(user_segments.USERS)
+
+
+def user_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored timelines of all users, from the log and the behavior files together."""
+    lines, output = table_path(data_dir, "behavior_lines"), scratch_path(spark, "histories")
+    store = user_history.write_histories(behavior_log(spark, data_dir), lines, output)
+    return store.read(user_history.TIMELINES).drop("user_bucket")
+
+
+USER_HISTORY_JOB_SQL = f"""
+    WITH {DELIVERED},
+    history AS (
+        SELECT * FROM behavior_log
+        UNION ALL BY NAME
+        SELECT user_id, item_id, category_id, behavior, epoch_s, file_name, line_no FROM delivered),
+    {sessions_of("history")}
+    SELECT user_id, row_number() OVER in_order AS step_no, item_id, category_id, behavior, epoch_s, file_name, line_no,
+        session_no, duration_s = 0 AS is_lone
+    FROM sessionized JOIN sessions USING (user_id, session_no)
+    WINDOW in_order AS (
+        PARTITION BY user_id
+        ORDER BY epoch_s, item_id, behavior NULLS FIRST, category_id NULLS FIRST, file_name NULLS FIRST, line_no)"""

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import similarity_table
+from shoptrail.jobs import factor_recommendations, item_inquiry, similarity_table
 from shoptrail.operators import clusters, neighbors, similarity
 from shoptrail.operators.strong_pairs import strong_pairs
-from shoptrail.plans.shared_sql import COMBINED, COSINES, DELIVERED, edges_of, similarities_of
+from shoptrail.plans.shared_sql import COMBINED, COSINES, DELIVERED, edges_of, revisits_of, similarities_of
 from shoptrail.sources.behavior_csv import read_behavior_files
 from shoptrail.sources.tables import behavior_log, item_watchlist, table_path
 from shoptrail.workspace import scratch_path
@@ -173,3 +173,36 @@ NEIGHBOR_BACKTEST_SQL = f"""
             (SELECT count(*) FROM wanted) AS targets,
             (SELECT count(*) FROM suggested JOIN wanted USING (user_id, item_id) WHERE rank <= k) AS hits
         FROM (VALUES (1), (5), (20)) AS sizes (k))"""
+
+
+def factor_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new items for each user by learned taste vectors, and whether the behavior files confirm them."""
+    lines, output = table_path(data_dir, "behavior_lines"), scratch_path(spark, "factors")
+    store = factor_recommendations.recommend_by_factors(behavior_log(spark, data_dir), lines, output)
+    return store.read(factor_recommendations.RECOMMENDATIONS)
+
+
+def item_inquiry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched item's events, revisit score and nearest neighbor in the behavior files."""
+    lines, output = table_path(data_dir, "behavior_lines"), scratch_path(spark, "inquiry")
+    return item_inquiry.inquire(item_watchlist(spark, data_dir), lines, output).read(item_inquiry.ANSWERS)
+
+
+ITEM_INQUIRY_JOB_SQL = f"""
+    WITH {DELIVERED}, {similarities_of("delivered")},
+    asked AS (
+        SELECT * FROM (SELECT DISTINCT item_id FROM item_watchlist WHERE item_id IS NOT NULL)
+        LEFT JOIN delivered USING (item_id)),
+    {revisits_of("asked")},
+    weighted AS (
+        SELECT *, buy_count * abs(revisit_count - avg(revisit_count) FILTER (buy_count > 0) OVER () - 0.001) AS raw
+        FROM revisits)
+    SELECT item_id, event_count, buy_count, revisit_count,
+        coalesce(raw / nullif(sqrt(sum(raw * raw) OVER ()), 0), 0) AS score,
+        coalesce(neighbors, 0) AS neighbor_count, best_neighbor_id, best_similarity
+    FROM weighted
+    JOIN (SELECT item_id, count(user_id) AS event_count FROM asked GROUP BY item_id) USING (item_id)
+    LEFT JOIN (
+        SELECT item_id, count(*) AS neighbors, max(similarity) AS best_similarity,
+            first(other_item_id ORDER BY similarity DESC, other_item_id) AS best_neighbor_id
+        FROM similarities WHERE other_item_id <> item_id GROUP BY item_id) USING (item_id)"""

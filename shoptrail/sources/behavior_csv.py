@@ -31,6 +31,11 @@ class BehaviorFiles:
         """The well-formed lines: ``file_name``, ``delivered_at`` and the five event columns."""
         return self.lines.where(F.col("reason").isNull()).select("file_name", "delivered_at", *EVENT.names)
 
+    @property
+    def numbered_events(self) -> DataFrame:
+        """The five event columns of the well-formed lines, with their ``file_name`` and ``line_no``."""
+        return self.lines.where(F.col("reason").isNull()).select(*EVENT.names, "file_name", "line_no")
+
     @property
     def rejects(self) -> DataFrame:
         """The malformed lines, with where they stand and why they were refused."""

@@ -1,4 +1,5 @@
 import inspect
+import json
 import subprocess
 import sys
 from pathlib import Path
@@ -58,3 +59,18 @@ def test_a_grid_is_the_standard_one_except_for_the_given_settings(spark, monkeyp
     monkeypatch.setattr(cli.model_search, "search_models", lambda _, **arguments: calls.append(arguments))
     cli.main(["search-forests", "in", "out", "--impurity", "gini", "--num-trees", "5", "9"])
     assert calls == [{"input_path": "in", "output": "out", "grid": ForestGrid(["gini"], num_trees=[5, 9])}]
+
+
+def test_asking_about_one_item(spark, tmp_path, output):
+    cli.main(["item-inquiry", deliver(tmp_path / "in", "a.csv", csv_lines(EVENTS)), output, "--items", "11"])
+    assert_rows(Store(spark, output).read("answers"), [(11, 1, 1, 0, 1.0, 1, 12, 1.0)])
+    assert_rows(Store(spark, output).read("neighbors"), [(11, 12, 1.0)], "item_id", "other_item_id", "similarity")
+
+
+def test_a_users_history_shows_lone_events_too(spark, tmp_path, output, capsys):
+    event_log(spark, [(1, 9, None, -1_201), (2, 9, "pv", 0)]).write.parquet(str(tmp_path / "log"))
+    cli.main(["user-histories", str(tmp_path / "log"), deliver(tmp_path / "in", "a.csv", csv_lines(EVENTS[1::-1])), output])
+    cli.main(["show-history", output, "1"])
+    shown = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    steps = [(event["item_id"], event["line_no"], event["session_no"], event["is_lone"]) for event in shown]
+    assert steps == [(9, None, 1, True), (10, 2, 2, False), (11, 1, 2, False)]

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.itemsets import mine_itemsets
 from shoptrail.operators import itemsets
 from shoptrail.operators.baskets import basket_entries, list_baskets
+from shoptrail.operators.sequences import frequent_sequences
 from shoptrail.plans.baskets import approx_frequent_itemsets
 from shoptrail.workspace import small_table
 from tests.support import DAY, assert_rows, csv_lines, deliver, event_log
@@ -74,3 +76,24 @@ def test_the_job_takes_its_window_and_support(spark, tmp_path, output):
     events = [(1, 1, "buy", 0), (1, 2, "buy", 100), (2, 2, "fav", 150), (3, 3, "buy", 201), (3, 3, "pv", 299)]
     store = mine_itemsets(spark, deliver(tmp_path / "in", "a.csv", csv_lines(events)), output, 100, 0.5)
     assert [tuple(row) for row in store.read("itemsets").collect()] == [([2], 3, 3, 1.0)]
+
+
+def test_a_basket_is_offered_only_what_it_lacks(spark):
+    rules = [([1], 3, 0.5), ([1, 2], 3, 0.9), ([2], 4, 0.9), ([2], 1, 0.7), ([2, 5], 6, 1.0)]
+    table = small_table(spark, rules, "antecedent array<long>, consequent long, confidence double")
+    offers = itemsets.complete_baskets(entries_of(spark, [[1, 2, 2, 9], [1, 3], [9]]), table)
+    assert_rows(offers, [(0, 0, 3, 2, 0.9, 1), (0, 0, 4, 1, 0.9, 2)])
+
+
+def test_purchase_sequences_equal_those_found_by_listing_all_subsequences(spark):
+    rng = random.Random(0)
+    histories = [sorted((rng.randint(0, 4), rng.choice([1, 1, 2, 3])) for _ in range(rng.randint(1, 7))) for _ in range(30)]
+    supporters = Counter()
+    for history in histories:
+        runs = (run for length in range(1, 6) for run in combinations(history, length))
+        supporters.update({tuple(item for _, item in run) for run in runs if len(dict(run)) == len(run)})
+    purchases = [(user, item, "buy", time) for user, history in enumerate(histories) for time, item in history]
+    found = frequent_sequences(event_log(spark, [*purchases, (99, 1, "pv", 0)]), min_support=0.1, min_buyers=2).collect()
+    expected = {items: (count, count / 30) for items, count in supporters.items() if count >= 3}
+    assert max(map(len, expected)) > 2 and {tuple(row[0]): row[1:] for row in found} == expected
+    assert frequent_sequences(event_log(spark, [])).isEmpty()
