@@ -20,10 +20,10 @@ def tile_items(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ITEMS, "1024"))
 
 
-def concurrent_fits(spark: SparkSession) -> int:
-    """Number of models fitted at once. They grow in the application's heap, so by default each gets a GiB."""
-    heap_gib = spark._jvm.Runtime.getRuntime().maxMemory() >> 30
-    return int(spark.conf.get(CONCURRENT_FITS, str(min(8, max(1, heap_gib)))))
+def concurrent_fits(spark: SparkSession, bytes_per_fit: int = 1) -> int:
+    """Number of models fitted at once. They grow in the application's heap, and by default may fill half of it."""
+    affordable = spark._jvm.Runtime.getRuntime().maxMemory() // (2 * bytes_per_fit)
+    return int(spark.conf.get(CONCURRENT_FITS, str(min(8, max(1, affordable)))))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
