@@ -48,7 +48,7 @@ def _ordered_pairs(purchases: DataFrame) -> DataFrame:
 
 def _followed_by(rows: DataFrame, items: Column) -> DataFrame:
     """``(user_id, items, end_s)`` of the rows that have one of their ``times`` after their ``end_s``."""
-    next_s = F.filter("times", lambda time: time > F.col("end_s"))[0]
+    next_s = F.get(F.filter("times", lambda time: time > F.col("end_s")), 0)
     continued = rows.where(F.element_at("times", -1) > F.col("end_s"))
     return continued.select("user_id", items.alias("items"), next_s.alias("end_s"))
 

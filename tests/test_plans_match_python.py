@@ -31,6 +31,10 @@ def nulls_first(values):
     return [(value is not None, round(value, 9) if isinstance(value, float) else value) for value in values]
 
 
+def nearly(value):
+    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -268,4 +272,4 @@ def results(request, spark, awkward_tables):
 def test_a_query_returns_what_its_definition_says(results, awkward_tables, query):
     actual = sorted(map(tuple, results[query].result()), key=nulls_first)
     expected = sorted(DEFINITIONS[query](Tables(awkward_tables)), key=nulls_first)
-    assert expected and actual == [pytest.approx(row, rel=1e-12) for row in expected]
+    assert expected and actual == [tuple(map(nearly, row)) for row in expected]
