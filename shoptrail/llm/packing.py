@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from shoptrail import files
 from shoptrail.llm import tokens
+from shoptrail.llm.batches import small_batches
 from shoptrail.llm.columns import text_or_empty
 from shoptrail.workspace import materialize, ship_library
 
@@ -140,9 +141,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
         merged = packing.merge(list(_pieces_of(leftovers.sort_by("sequence_id"))))
         return pa.Table.from_batches(_as_batches(merged, _sequence_ids(2 * key[0].as_py() + 1)))
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    windows, is_open = materialize(texts.mapInArrow(pack, _WINDOW)), F.col("merge_group").isNotNull()
-    merged = windows.where(is_open).groupBy("merge_group").applyInArrow(merge, _WINDOW)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    with small_batches(spark):
+        windows, is_open = materialize(texts.mapInArrow(pack, _WINDOW)), F.col("merge_group").isNotNull()
+    merged = materialize(windows.where(is_open).groupBy("merge_group").applyInArrow(merge, _WINDOW))
     return windows.where(~is_open).unionByName(merged).drop("merge_group")
 
 
@@ -155,9 +157,11 @@ def padded(input_ids: Column, capacity: int, pad_id: int = 0) -> Column:
 def _documents(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Piece]:
     encode, end = tokens.encoder(definition), np.array([end_id], np.int32)
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.concatenate([encode(text.as_py()), end])
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].cast(pa.string()))):
+            ids = np.concatenate([text_ids.values.to_numpy(), end])
             yield Piece(doc_id, 0, len(ids), ids)
+    # The worker outlives its task, and would keep the memory while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def _pieces_of(windows: pa.Table) -> Iterator[Piece]:

@@ -1,64 +1,75 @@
 """Token ids of texts, as computed inside tasks."""
 
-import re
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([!-&(-/:-@]*)")
-_PROBE = f"Don't  split,\tthese words: 3.14 (Straße)!?\n<|endoftext|> naïve… {_LATIN_LETTERS} end. "
+Encoder = Callable[[pa.StringArray], pa.ListArray]
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 48
+_IDS = pa.list_(pa.int32())
+_LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
+# Without the apostrophe, which tokenizers join to the letters after it.
+_PUNCTUATION = '!"#$%&()*+,-./:;=?@'
+_PROBE = f"Don't  split,\tthese words: 3.14 (Straße)\n<|endoftext|> naïve… {_LATIN_LETTERS} end{_PUNCTUATION} "
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[bytes], np.ndarray]:
-    """A function from UTF-8 text to its 32-bit ids, without added special tokens, for a ``tokenizers`` JSON definition.
+def encoder(definition: str) -> Encoder:
+    """A function from texts to their ids, without added special tokens, for a ``tokenizers`` JSON definition.
 
-    If the tokenizer treats each word by itself, as a probe text shows, words are looked up in a bounded
-    cache, which is about ten times faster. Any other tokenizer is called on the whole text.
+    If the tokenizer ignores case and treats each word by itself, as a probe text shows, every distinct word
+    of a call is tokenized once, which is many times faster. Any other tokenizer is given whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_whole(text: bytes) -> np.ndarray:
-        return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, np.int32)
+    def encode_whole(texts: pa.StringArray) -> pa.ListArray:
+        return pa.array([tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts], _IDS)
 
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return encode_whole
-    words = _WordIds(tokenizer, encode_whole)
-    return words.encode if np.array_equal(words.encode(_PROBE.encode()), encode_whole(_PROBE.encode())) else encode_whole
-
-
-class _WordIds(dict):
-    """The packed ids of words. A word of Latin letters needs no splitting and goes straight to the model."""
-
-    def __init__(self, tokenizer: Tokenizer, encode_whole: Callable[[bytes], np.ndarray]):
-        super().__init__()
-        self._model, self._encode_whole = tokenizer.model, encode_whole
-        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in _LATIN_LETTERS}
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a text's words, one after the other."""
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.int32)
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self._encode_whole(word).tobytes()
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = array("i", [token.id for token in self._model.tokenize(plain[1].translate(self._spelling))]).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    by_word, probe = _by_word(tokenizer, encode_whole), pa.array([_PROBE])
+    return by_word if by_word(probe).equals(encode_whole(probe)) else encode_whole
+
+
+def _by_word(tokenizer: Tokenizer, encode_whole: Encoder) -> Encoder:
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in _LATIN_LETTERS}
+    tokenize = tokenizer.model.tokenize
+
+    def encode_letters(runs: pa.StringArray) -> pa.ListArray:
+        """A run of Latin letters needs no splitting, and goes straight to the model."""
+        ids, offsets = [], [0]
+        for run in runs.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(run if run.isascii() else run.translate(spelling))]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
+
+    def encode_words(words: pa.StringArray) -> pa.ListArray:
+        after_letters = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(after_letters, _PUNCTUATION), "")
+        letters = pc.utf8_lower(pc.ascii_rtrim(pc.if_else(is_plain, words, ""), _PUNCTUATION))
+        halves = [_once_each(letters, encode_letters), _once_each(pc.if_else(is_plain, after_letters, words), encode_whole)]
+        side_by_side = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, len(words)).T.ravel())
+        return _joined(side_by_side, 2 * np.arange(len(words) + 1))
+
+    def encode_texts(texts: pa.StringArray) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        return _joined(_once_each(words.values, encode_words), words.offsets)
+
+    return encode_texts
+
+
+def _once_each(values: pa.StringArray, encode: Encoder) -> pa.ListArray:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """The lists between each two bounds as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

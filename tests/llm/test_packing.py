@@ -4,6 +4,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,13 +38,14 @@ def layout(windows):
 
 
 @pytest.mark.parametrize("name", [plans.TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_the_word_cache_changes_no_id(name):
+def test_tokenizing_word_by_word_changes_no_id(name):
     tokenizer, encode = Tokenizer.from_str(definition(name)), tokens.encoder(definition(name))
 
     @settings(max_examples=1500)
     @given(st.one_of(st.lists(FRAGMENTS, max_size=12).map("".join), st.text(max_size=20)))
     def agrees(text):
-        assert encode(text.encode()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        texts = [text, "", text.upper()]
+        assert encode(pa.array(texts)).to_pylist() == [tokenizer.encode(each, add_special_tokens=False).ids for each in texts]
 
     agrees()
 
