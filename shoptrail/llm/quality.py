@@ -84,8 +84,7 @@ def fit_quality_model(
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(text_statistics(F.min("text")).alias("statistics"))
     with scratch_block(docs.sparkSession):
-        # The forest's draws follow the order of the rows, so the bounded sample is put into a fixed one.
-        return fit_rule_ensemble(materialize(examples.repartition(1).sortWithinPartitions("doc_id")), seed=seed)
+        return fit_rule_ensemble(materialize(examples), seed=seed)
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:

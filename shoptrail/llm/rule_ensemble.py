@@ -1,5 +1,6 @@
 """A sparse ensemble of conjunctive rules (Friedman and Popescu, "Predictive Learning via Rule Ensembles", 2008)."""
 
+import json
 import math
 import operator
 import re
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.draws import DEFAULT_SEED
 from shoptrail.ml.linear import sigmoid
+from shoptrail.workspace import materialize
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 _THRESHOLDS_PER_STATISTIC = 512
@@ -61,7 +63,7 @@ class RuleEnsemble:
 def fit_rule_ensemble(
     examples: DataFrame, trees: int = 24, depth: int = 4, penalty: float = 0.05, seed: int = DEFAULT_SEED
 ) -> RuleEnsemble:
-    """Fit on rows of a 0/1 ``label`` and a struct of ``statistics`` without nulls.
+    """Fit on a bounded sample of rows with a 0/1 ``label`` and a struct of ``statistics`` without nulls.
 
     Every path from a root of a shallow forest is a candidate rule. A lasso logistic regression, with
     strength ``penalty / sqrt(rows)``, weighs them and drops most. Without examples of both classes
@@ -72,21 +74,22 @@ def fit_rule_ensemble(
     if positives in (0, rows):
         return constant
 
-    def with_features(values: list[Column]) -> DataFrame:
-        return examples.select("label", array_to_vector(F.array(*values).cast("array<double>")).alias("features"))
-
-    statistics, names = F.col("statistics"), examples.schema["statistics"].dataType.names
+    names = examples.schema["statistics"].dataType.names
+    values = _in_fixed_order(examples.select("label", F.array("statistics.*").alias("values")))
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, maxBins=_THRESHOLDS_PER_STATISTIC, minInstancesPerNode=2, seed=seed
-    ).fit(with_features([statistics[name] for name in names]))
+    ).fit(values)
     rules = sorted({rule for tree in forest.trees for rule in tree_paths(tree.toDebugString, names)})
     if not rules:
         return constant
-    # Rules are left unscaled, which makes those that cover few examples pay more for their weight.
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty / math.sqrt(rows), standardization=False, tol=1e-5)
-    fitted = lasso.fit(with_features([_holds(rule, statistics) for rule in rules]))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    # Examples that meet the same rules are one weighted row. Rules are left unscaled, which makes those
+    # that cover few examples pay more for their weight.
+    patterns = values.select("label", _indicators(rules, names).alias("values")).groupBy("label", "values").count()
+    lasso = LogisticRegression(
+        elasticNetParam=1.0, regParam=penalty / math.sqrt(rows), standardization=False, weightCol="count", tol=1e-5
+    ).fit(_in_fixed_order(patterns))
+    weights = zip(rules, lasso.coefficients.toArray().tolist())
+    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
 
 
 def tree_paths(description: str, names: Sequence[str]) -> Iterator[Rule]:
@@ -100,5 +103,22 @@ def tree_paths(description: str, names: Sequence[str]) -> Iterator[Rule]:
         yield tuple(sorted(tightest.values()))
 
 
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The rows with their ``values`` as ``features``. A fit's draws and sums follow the order of its rows."""
+    stored = materialize(rows.repartition(1).sortWithinPartitions(rows.columns))
+    return stored.coalesce(1).withColumn("features", array_to_vector(F.col("values").cast("array<double>")))
+
+
+def _indicators(rules: Sequence[Rule], names: Sequence[str]) -> Column:
+    """Which rules a row's ``values`` meet. Hundreds of candidates are quicker to pass as data than to compile."""
+    listed = [[{**each._asdict(), "statistic": names.index(each.statistic)} for each in rule] for rule in rules]
+    table = F.from_json(F.lit(json.dumps(listed)), "array<array<struct<statistic: int, above: boolean, threshold: double>>>")
+
+    def is_met(condition: Column) -> Column:
+        return (F.col("values")[condition.statistic] > condition.threshold) == condition.above
+
+    return F.transform(table, lambda rule: F.forall(rule, is_met))
+
+
 def _holds(rule: Rule, statistics: Column) -> Column:
     return reduce(operator.and_, (condition.holds(statistics) for condition in rule))
