@@ -7,7 +7,7 @@ rows. The operators in ``shoptrail.llm`` say more about each case.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_dedup, mixing, near_dedup, packing, plans, quality
@@ -38,8 +38,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Pack every row into sequences of 2,048 tokens, and return each piece with its place and its ``input_ids``."""
     sequences = packing.pack_documents(docs, plans.tokenizer_path(), plans.PACKING)
 
-    def with_ids(piece):
-        return piece.withField("input_ids", F.slice("input_ids", piece.offset.cast("int") + 1, piece.length.cast("int")))
+    def with_ids(piece: Column) -> Column:
+        return piece.withField(
+            "input_ids", F.slice("input_ids", piece.offset.cast("int") + 1, piece.length.cast("int"))
+        )
 
     return sequences.select(F.inline(F.transform("pieces", with_ids)), "sequence_id")
 

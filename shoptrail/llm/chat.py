@@ -8,7 +8,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.columns import bind, preceding, text_or_empty
+from shoptrail.llm.columns import preceding, text_or_empty
 from shoptrail.operators.ordering import scan_in_order
 from shoptrail.operators.skew import find_hot_keys
 

@@ -85,9 +85,8 @@ class ChosenPaths:
         for rows in _whole_tiles(batches):
             sketches, nodes = Sketches.of(rows), rows["node"].to_numpy()
             edges = np.append(np.flatnonzero(_opens_run(rows["tile"].to_numpy())), len(nodes))
-            leaves = [
-                leaf for start, end in pairwise(edges) for leaf in self._leaves(sketches, np.arange(start, end), nodes[start])
-            ]
+            tiles = (np.arange(start, end) for start, end in pairwise(edges))
+            leaves = [leaf for tile in tiles for leaf in self._leaves(sketches, tile, nodes[tile[0]])]
             left, right = self._compare(sketches, leaves, budget)
             pairs = np.unique(np.column_stack([sketches.labels[left], sketches.ids[right], sketches.ids[left]]), axis=0)
             pairs = pairs[np.arange(len(pairs)) - _run_starts(_opens_run(pairs[:, 0])) < budget]
@@ -150,7 +149,8 @@ class ChosenPaths:
         sizes, similarity = sketches.sizes, self.min_percent / 100
         may_differ = (sizes[left] + sizes[right]) * (100 - self.min_percent) // (100 + self.min_percent)
         kept = np.flatnonzero(np.abs(sizes[left] - sizes[right]) <= may_differ)
-        differ = np.bitwise_count(sketches.parity[left[kept]] ^ sketches.parity[right[kept]]).sum(axis=1, dtype=np.int32)
+        unequal_bits = sketches.parity[left[kept]] ^ sketches.parity[right[kept]]
+        differ = np.bitwise_count(unequal_bits).sum(axis=1, dtype=np.int32)
         kept = kept[differ <= may_differ[kept]]
         agree = np.count_nonzero(sketches.tokens[left[kept]] == sketches.tokens[right[kept]], axis=1)
         return kept[agree >= TOKENS * similarity - _TOKEN_SLACK * math.sqrt(TOKENS * similarity * (1 - similarity))]

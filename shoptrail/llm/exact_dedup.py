@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail import settings
@@ -68,7 +68,8 @@ def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa
     summary = _SUMMARY.empty_table()
     for batch in batches:
         arrived = pa.table([batch["digest"], np.ones(batch.num_rows, np.int64)], schema=_SUMMARY)
-        merged = pa.concat_tables([summary, arrived]).group_by("digest", use_threads=False).aggregate([("weight", "sum")])
+        both = pa.concat_tables([summary, arrived])
+        merged = both.group_by("digest", use_threads=False).aggregate([("weight", "sum")])
         weights = merged["weight_sum"].to_numpy()
         if len(weights) > counters:
             weights = weights - np.partition(weights, -counters - 1)[-counters - 1]
@@ -85,7 +86,8 @@ def _frequent_winners(digests: DataFrame, counters: int | None) -> DataFrame:
     spark = digests.sparkSession
     ship_library(spark)
     counters = counters or max(_FEWEST_COUNTERS, 2 * settings.shuffle_partitions(spark))
-    summaries = digests.select("digest").mapInArrow(partial(misra_gries, counters=counters), "digest binary, weight long")
+    summarize = partial(misra_gries, counters=counters)
+    summaries = digests.select("digest").mapInArrow(summarize, "digest binary, weight long")
     merged = summaries.groupBy("digest").agg(F.sum("weight").alias("weight"))
     suspects = merged.orderBy(F.desc("weight"), "digest").limit(counters)
     counted = (
@@ -103,5 +105,5 @@ def _split(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     return matched.where(loses), matched.where(~loses)
 
 
-def _by_id():
+def _by_id() -> WindowSpec:
     return Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"))

@@ -66,7 +66,8 @@ def grow(ids: np.ndarray, points: np.ndarray, leaf_size: int) -> Box:
     # Equal points are parted by id, so that a search can skip those that would lose the tie.
     by_id = np.argsort(ids, kind="stable")
     order = by_id[np.argsort(points[by_id, np.argmax(high - low)], kind="stable")]
-    return Box(low, high, ids.min(), tuple(grow(ids[half], points[half], leaf_size) for half in np.array_split(order, 2)))
+    halves = tuple(grow(ids[half], points[half], leaf_size) for half in np.array_split(order, 2))
+    return Box(low, high, ids.min(), halves)
 
 
 def search(root: Box, queries: np.ndarray, leaders: Leaders, barred_ids: np.ndarray | None = None) -> int:

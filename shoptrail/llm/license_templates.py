@@ -99,6 +99,8 @@ TEMPLATES = (
     *_creative_commons("BY-NC-SA", "non_commercial", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "non_commercial", "Attribution-NonCommercial-NoDerivatives"),
     *_wordings("CC0-1.0", "public_domain", notice="CC0 1.0"),
-    *_wordings("Unlicense", "public_domain", grant="This is free and unencumbered software released into the public domain."),
+    *_wordings(
+        "Unlicense", "public_domain", grant="This is free and unencumbered software released into the public domain."
+    ),
     *_wordings("LicenseRef-All-Rights-Reserved", "proprietary", notice="All rights reserved."),
 )

@@ -85,13 +85,11 @@ def find_licenses(
         (F.array_max(in_template) + matching.shingle_words).alias("end_word"),
     )
     ranked = _with_is_best(passages.distinct(), catalog.longest_window + matching.shingle_words)
-    best = F.max(F.struct("is_best", "containment", (-F.col("first_word")).alias("earliness"), "first_word", "end_word"))
-    return (
-        ranked.groupBy("doc_id", "template")
-        .agg(best.alias("best"))
-        .join(catalog.descriptions, "template")
-        .select("doc_id", "template", "license", "terms", "best.containment", "best.first_word", "best.end_word", "best.is_best")
-    )
+    earliness = (-F.col("first_word")).alias("earliness")
+    best = F.max(F.struct("is_best", "containment", earliness, "first_word", "end_word")).alias("best")
+    found = ranked.groupBy("doc_id", "template").agg(best).select("doc_id", "template", "best.*")
+    named = found.join(catalog.descriptions, "template")
+    return named.select("doc_id", "template", "license", "terms", "containment", "first_word", "end_word", "is_best")
 
 
 def license_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -115,7 +113,8 @@ class _Catalog:
     def __init__(self, spark: SparkSession, templates: Sequence[Template], matching: Matching):
         self.matching = matching
         fields = (F.lit([getattr(each, name) for each in templates]).cast("array<string>") for name in Template._fields)
-        listed = spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(*fields))).toDF("template", "license", "terms", "text")
+        rows = F.inline(F.arrays_zip(*fields))
+        listed = spark.range(1, numPartitions=1).select(rows).toDF("template", "license", "terms", "text")
         wanted = F.array_distinct(_shingles(F.col("text"), matching.shingle_words))
         table = materialize(listed.select("template", "license", "terms", wanted.alias("wanted")))
         sizes = sorted(size for (size,) in table.select(F.size("wanted")).distinct().collect())
@@ -170,7 +169,8 @@ def _windows(docs: DataFrame, catalog: _Catalog) -> DataFrame:
     """The windows that hold any shingle of their level, with their ``places`` and their set of ``shingles``."""
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_or_empty().alias("text"))
     shingles = F.posexplode(_shingles(F.col("text"), catalog.matching.shingle_words)).alias("position", "shingle")
-    known = texts.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", shingles).join(catalog.vocabulary, "shingle")
+    shingled = texts.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", shingles)
+    known = shingled.join(catalog.vocabulary, "shingle")
     last_window = F.floor(F.col("position") / F.col("stride"))
     placed = known.withColumn("window", F.explode(F.sequence(last_window - (_STRIDES_PER_WINDOW - 1), last_window)))
     places = F.collect_set(F.struct("position", "shingle")).alias("places")
@@ -188,4 +188,5 @@ def _with_is_best(passages: DataFrame, longest: int) -> DataFrame:
 
     rated = passages.withColumn("merit", F.struct("strength", "containment"))
     rivals = F.collect_list(F.struct("merit", "first_word", "end_word")).over(nearby)
-    return rated.withColumn("rivals", rivals).withColumn("is_best", ~F.exists("rivals", displaces)).drop("rivals", "merit")
+    compared = rated.withColumn("rivals", rivals)
+    return compared.withColumn("is_best", ~F.exists("rivals", displaces)).drop("rivals", "merit")

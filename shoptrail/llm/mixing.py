@@ -4,6 +4,8 @@ Each source is hashed into shards. A shard's documents, in seeded order and repe
 a stream that is cut into equal blocks. The budget's blocks are apportioned among the sources, and each
 source's among its shards. A shard then takes its quota as one run of blocks from a seeded start, which
 cuts two documents at most and takes none twice before it has taken all once.
+
+Only the size of each shard is collected for the apportionment, and a source has a bounded number of them.
 """
 
 import math

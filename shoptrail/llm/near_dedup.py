@@ -80,14 +80,16 @@ def label_near_copies(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) ->
         sketch = partial(shingles.sketch_batches, width=likeness.shingle_words)
         sketches = materialize(texts.mapInArrow(sketch, shingles.SKETCH))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        sets = materialize(linkable.groupBy("fingerprint").agg(*(F.min(name).alias(name) for name in ("doc_id", "tokens"))))
+        firsts = (F.min(name).alias(name) for name in ("doc_id", "tokens"))
+        sets = materialize(linkable.groupBy("fingerprint").agg(*firsts))
         roots = _Join(texts, linkable, likeness).components(sets)
-        component = F.coalesce("root", "node", "doc_id")
+        own_set = F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")).alias("set")
         return (
-            sketches.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")).alias("set"))
+            sketches.select("doc_id", "n_shingles", own_set)
             .join(sets.select("fingerprint", "doc_id").toDF("set", "node"), "set", "left")
             .join(roots, "node", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+            .select("doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
         )
 
     with small_batches(spark):
@@ -143,7 +145,8 @@ class _Join:
         """Up to ``budget`` plausible pairs of each label, numbered as ``rank``."""
         tiles = _tiles(self._with_sketches(members), self._likeness.tile_rows)
         propose = partial(self._paths.propose_batches, budget=budget)
-        found = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(propose, "label long, partner_id long, doc_id long")
+        by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
+        found = by_tile.mapInArrow(propose, "label long, partner_id long, doc_id long")
         return materialize(top_per_group(found.distinct(), ["label"], ["partner_id", "doc_id"], budget))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
@@ -168,7 +171,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def _mixed_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The labelled members of nodes with several labels, and each node's ``size``, ``major`` label and ``outsiders``."""
+    """The members of nodes with several labels, with their node's ``size``, ``major`` label and ``outsiders``."""
     rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     labelled = materialize(rooted.select(*_MEMBER, F.coalesce("root", "doc_id").alias("label")))
     nodes = labelled.groupBy("node", "label").count().groupBy("node").agg(
@@ -186,7 +189,7 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     major_groups = F.ceil((F.col("size") - F.col("outsiders")) / tile_rows)
     own = F.when(is_outsider, F.pmod(draw, outer_groups)).otherwise(outer_groups + F.pmod(draw, major_groups))
     visited = F.when(is_outsider, outer_groups + major_groups).otherwise(outer_groups)
-    visits = members.select("*", own.alias("own"), each_below(visited).alias("other")).where(F.col("own") != F.col("other"))
+    visits = members.select("*", own.alias("own"), each_below(visited).alias("other")).where("own <> other")
     tile = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
     return visits.select(tile.alias("tile"), *_MEMBER, "label", "n_shingles", "tokens", "parity")
 
@@ -204,7 +207,7 @@ def _restricted(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Each task first turns its share of the links into stars, which spares most rounds of the general method."""
+    """Each task first turns its share of the links into stars, which spares most steps of the general method."""
     links = materialize(links)
     shares = links.coalesce(max(1, math.ceil(links.count() / _LINKS_PER_TASK)))
     return connected_components(shares.mapInArrow(_stars, "node long, root long"))

@@ -73,7 +73,9 @@ class OpenWindows:
 
     def _fit(self, piece: Piece) -> Iterator[Window]:
         best = bisect_left(self._rooms, len(piece.ids))
-        room, window = (self._rooms.pop(best), self.windows.pop(best)) if best < len(self._rooms) else (self._capacity, [])
+        room, window = self._capacity, []
+        if best < len(self._rooms):
+            room, window = self._rooms.pop(best), self.windows.pop(best)
         # A copy, or the tail of a long document would keep all of it in memory.
         window.append(piece._replace(ids=piece.ids.copy()))
         room -= len(piece.ids)
@@ -151,7 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
 def padded(input_ids: Column, capacity: int, pad_id: int = 0) -> Column:
     """A sequence filled up to ``capacity``, unless its length is a power of two and so a shape of its own."""
     length = F.size(input_ids)
-    return F.concat(input_ids, F.array_repeat(F.lit(pad_id), F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length)))
+    padding = F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length)
+    return F.concat(input_ids, F.array_repeat(F.lit(pad_id), padding))
 
 
 def _documents(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Piece]:
@@ -175,10 +178,14 @@ def _sequence_ids(owner: int) -> Iterator[int]:
     return count(owner << 32)
 
 
-def _as_batches(windows: Iterator[Window], sequence_ids: Iterator[int], merge_group: int | None = None) -> Iterator[pa.RecordBatch]:
+def _as_batches(
+    windows: Iterator[Window], sequence_ids: Iterator[int], merge_group: int | None = None
+) -> Iterator[pa.RecordBatch]:
     def as_row(window: Window) -> tuple:
         offsets = accumulate(chain([0], (len(piece.ids) for piece in window)))
-        pieces = [(piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, at) for piece, at in zip(window, offsets)]
+        pieces = [
+            (piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, at) for piece, at in zip(window, offsets)
+        ]
         return next(sequence_ids), np.concatenate([piece.ids for piece in window]), pieces, merge_group
 
     schema = to_arrow_schema(_WINDOW)

@@ -6,7 +6,8 @@ classifier is trained. Well-formed e-mail, IPv4, card and international phone nu
 they are reported whatever the classifier says.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import weak_supervision
 from shoptrail.llm.columns import bind, preceding, text_or_empty
-from shoptrail.llm.pii_patterns import FINDERS, KINDS, LABELERS, passes_base_check
+from shoptrail.llm.pii_patterns import FINDERS, KINDS, LABELERS, Finder, passes_base_check
 from shoptrail.ml.linear import sigmoid
 from shoptrail.workspace import materialize
 
@@ -36,12 +37,11 @@ class SpanModel:
 
     def score(self, candidate: Column) -> Column:
         """The probability that a candidate is personal data. A feature that the fit never saw weighs nothing."""
-        names = F.split(F.lit("\n".join(["", *self.weights])), "\n")
-        values = F.split(F.lit(" ".join(map(repr, [0.0, *self.weights.values()]))), " ").cast("array<double>")
-        weights = F.map_from_arrays(names, values)
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
         slots = F.concat(F.array(F.lit(0)), candidate.votes, candidate.traits)
         features = F.transform(slots, lambda value, slot: F.concat_ws(":", candidate.kind, slot, value))
-        return sigmoid(F.aggregate(features, F.lit(0.0), lambda margin, name: margin + F.coalesce(weights[name], F.lit(0.0))))
+        terms = F.transform(features, lambda name: F.coalesce(weights[name], F.lit(0.0)))
+        return sigmoid(F.aggregate(terms, F.lit(0.0), lambda margin, term: margin + term))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None, min_score: float = 0.6) -> DataFrame:
@@ -105,7 +105,9 @@ def accepted_spans(proposed: Column, model: SpanModel, min_score: float = 0.6) -
 
     def outermost(spans: Column) -> Column:
         reached = preceding(spans.end, F.greatest)
-        return F.array_compact(F.zip_with(spans, reached, lambda span, end: F.when(span.is_base | (span.end > end), span)))
+        return F.array_compact(
+            F.zip_with(spans, reached, lambda span, end: F.when(span.is_base | (span.end > end), span))
+        )
 
     passing = F.filter(F.transform(proposed, score), lambda span: span.is_base | (span.score >= min_score))
     kept = bind(_sorted_by(passing, lambda span: (span.start, -span.end, ~span.is_base)), outermost)
@@ -120,7 +122,8 @@ def redact(text: Column, spans: Column) -> Column:
             return F.array_join(F.slice(parts.characters, start.cast("int") + 1, (end - start).cast("int")), "")
 
         def up_to(span: Column, reached: Column) -> Column:
-            return F.when(span.start >= reached, F.concat(between(reached, span.start), F.upper(F.format_string("[%s]", span.kind))))
+            mark = F.upper(F.format_string("[%s]", span.kind))
+            return F.when(span.start >= reached, F.concat(between(reached, span.start), mark))
 
         pieces = F.zip_with(parts.spans, preceding(parts.spans.end, F.greatest), up_to)
         return F.concat(F.array_join(pieces, ""), between(F.array_max(parts.spans.end), F.size(parts.characters)))
@@ -133,8 +136,10 @@ def redact(text: Column, spans: Column) -> Column:
 def _finders_for(text: Column) -> Column:
     """The finders whose hint occurs in the text, as an array of structs."""
 
-    def listed(finders) -> Column:
-        return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in each._asdict().items())) for each in finders))
+    def listed(finders: Iterable[Finder]) -> Column:
+        return F.array(
+            *(F.struct(*(F.lit(value).alias(name) for name, value in each._asdict().items())) for each in finders)
+        )
 
     by_hint = groupby(sorted(FINDERS, key=lambda finder: finder.hint), key=lambda finder: finder.hint)
     return F.concat(*(F.when(text.rlike(hint), listed(finders)).otherwise(F.array()) for hint, finders in by_hint))
@@ -170,6 +175,6 @@ def _feature_names(kind: str, slots: Sequence[int]) -> list[str]:
     return [f"{kind}:{slot}:{value}" for slot, value in enumerate(slots)]
 
 
-def _sorted_by(items: Column, key) -> Column:
+def _sorted_by(items: Column, key: Callable[[Column], tuple[Column, ...]]) -> Column:
     keyed = F.transform(items, lambda item: F.struct(F.struct(*key(item)).alias("key"), item.alias("item")))
     return F.sort_array(keyed).item

@@ -49,20 +49,28 @@ FINDERS = (
     Finder("ip", _DIGIT, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_base=True),
     Finder("card", _DIGIT, r"[0-9](?:[\x20-]?[0-9])++", is_base=True),
     Finder("phone", _DIGIT, r"\+[0-9][\x20().0-9-]+[0-9]", is_base=True),
-    Finder("email", r"[\[(]at", rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[(]at[\])] ?{_LABEL}(?:(?:\.| ?[\[(]dot[\])] ?){_LABEL})++"),
+    Finder(
+        "email", r"[\[(]at", rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[(]at[\])] ?{_LABEL}(?:(?:\.| ?[\[(]dot[\])] ?){_LABEL})++"
+    ),
     Finder("ip", _DIGIT, r"(?<![\w:])[0-9A-Fa-f]{1,4}:(?:[0-9A-Fa-f]{0,4}:){2,6}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Finder("phone", _DIGIT, r"(?<![\w+.-])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])"),
     Finder("ssn", _DIGIT, r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     Finder("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Finder("secret", _DIGIT, r"(?<![\w-])(?=[0-9_-]*+[A-Za-z])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+"),
-    Finder("birth_date", _DIGIT, r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)"),
+    Finder(
+        "birth_date", _DIGIT, r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)"
+    ),
     Finder("address", _DIGIT, rf"(?<![\w.-])[0-9]{{1,5}}(?: {_PROPER}){{2,4}}"),
-    Finder("name", r" \p{Lu}", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) ){_PROPER}(?: \p{{Lu}}\.)?(?: {_PROPER}){{1,2}}(?!\p{{L}})"),
+    Finder(
+        "name",
+        r" \p{Lu}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) ){_PROPER}(?: \p{{Lu}}\.)?(?: {_PROPER}){{1,2}}(?!\p{{L}})",
+    ),
 )
 
 
 class Labeler(NamedTuple):
-    """A vote of +1, -1 or 0 on a ``(kind, value, before, after)`` candidate, and how often its author expects it right."""
+    """A vote of +1, -1 or 0 on a ``(kind, value, before, after)`` candidate, and its expected accuracy."""
 
     name: str
     accuracy: float
@@ -90,7 +98,8 @@ def _passes_luhn(digits: Column) -> Column:
         scaled = digit.cast("int") * (1 + place % 2)
         return F.when(scaled > 9, scaled - 9).otherwise(scaled)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda total, term: total + term) % 10 == 0
+    terms = F.transform(F.split(F.reverse(digits), ""), weigh)
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
 def _passes_mod_97(account: Column) -> Column:
@@ -127,7 +136,8 @@ def _just_before(words: str) -> str:
 _FORMATS = {
     "email": r"(?:\.|dot[\])] ?)[A-Za-z]{2,24}$",
     "ip": r"^(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$|::|^(?:[^:]+:){7}",
-    "phone": r"^\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[.-][0-9]{4}$|^\(?0[1-9][0-9]{1,3}\)?[ /-][0-9]{3,4}[ -][0-9]{4}$|^\+.{9,20}$",
+    "phone": r"^\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[.-][0-9]{4}$"
+    r"|^\(?0[1-9][0-9]{1,3}\)?[ /-][0-9]{3,4}[ -][0-9]{4}$|^\+.{9,20}$",
     "ssn": "^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
 }
 _PLACEHOLDERS = {

@@ -11,7 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import chat, exact_dedup, licenses, mixing, near_dedup, packing, pii, quality, url_filter, vector_search
+from shoptrail.llm import (
+    chat,
+    exact_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    url_filter,
+    vector_search,
+)
 from shoptrail.llm.pii_patterns import BASE_KINDS
 from shoptrail.llm.rule_ensemble import RuleEnsemble
 from shoptrail.sources.tables import table_path
@@ -44,15 +55,19 @@ def quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
 
 
 def source_recipe(docs: DataFrame, whole_documents: bool = False) -> mixing.Recipe:
-    """A mix half as large again as the corpus, with weights 5, 2, 1 in turn for the sorted sources and two uses at most."""
-    sources = sorted((source for (source,) in docs.select("source").distinct().collect()), key=lambda name: (name is None, name))
-    return mixing.Recipe(dict(zip(sources, cycle((5, 2, 1)))), volume=1.5, max_repeats=2, whole_documents=whole_documents)
+    """150% of the corpus, with weights 5, 2, 1 in turn for the sorted sources and two uses of a word at most."""
+    sources = [source for (source,) in docs.select("source").distinct().collect()]
+    weights = dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    return mixing.Recipe(weights, volume=1.5, max_repeats=2, whole_documents=whole_documents)
 
 
 def conversation_digests(turns: DataFrame, template: chat.ChatTemplate = chat.DEFAULT_TEMPLATE) -> DataFrame:
     """Format conversations, read them back, and digest the turns and the masked text to audit the round trip."""
     read_back = chat.format_conversations(turns, template).withColumns(
-        {"turns": template.read_turns(F.col("text")), "masked": template.read_masked(F.col("text"), F.col("loss_spans"))}
+        {
+            "turns": template.read_turns(F.col("text")),
+            "masked": template.read_masked(F.col("text"), F.col("loss_spans")),
+        }
     )
     listing = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
     whole = read_back.groupBy("conv_id").agg(
@@ -108,7 +123,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the number of its words that the mix of ``source_recipe`` takes."""
     docs = read_table(spark, data_dir, "documents")
-    return mixing.plan_mix(docs, source_recipe(docs)).select("doc_id", "size", "source_size", "target", "taken", "source")
+    plan = mixing.plan_mix(docs, source_recipe(docs))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +135,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_COPIES_SQL = r"""
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id = min(doc_id) OVER copies AS kept, text_sha256
-FROM (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256 FROM documents)
+FROM (
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents)
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
@@ -147,9 +165,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
-    return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(
-        "doc_id", *map(counted, BASE_KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
-    )
+    with_base = found.withColumn("base", F.filter("spans", lambda span: span.is_base))
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return with_base.select("doc_id", *map(counted, BASE_KINDS), digest, listed("spans").alias("spans"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,10 +187,12 @@ def piece_listing(sequences: DataFrame) -> DataFrame:
     def list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-            ids, lengths = batch["input_ids"].flatten().to_numpy().astype("<i4", copy=False), pieces["length"].to_numpy()
+            ids = batch["input_ids"].flatten().to_numpy().astype("<i4", copy=False)
+            lengths = pieces["length"].to_numpy()
             checksums = [zlib.crc32(ids[end - length : end]) for length, end in zip(lengths, lengths.cumsum())]
             owners = batch["sequence_id"].take(pc.list_parent_indices(batch["pieces"]))
-            yield pieces.append_column("ids_crc32", pa.array(checksums, pa.int64())).append_column("sequence_id", owners)
+            checked = pieces.append_column("ids_crc32", pa.array(checksums, pa.int64()))
+            yield checked.append_column("sequence_id", owners)
 
     listing = sequences.mapInArrow(list_pieces, _PIECE)
     return listing.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

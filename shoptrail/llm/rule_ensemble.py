@@ -112,7 +112,9 @@ def _in_fixed_order(rows: DataFrame) -> DataFrame:
 def _indicators(rules: Sequence[Rule], names: Sequence[str]) -> Column:
     """Which rules a row's ``values`` meet. Hundreds of candidates are quicker to pass as data than to compile."""
     listed = [[{**each._asdict(), "statistic": names.index(each.statistic)} for each in rule] for rule in rules]
-    table = F.from_json(F.lit(json.dumps(listed)), "array<array<struct<statistic: int, above: boolean, threshold: double>>>")
+    table = F.from_json(
+        F.lit(json.dumps(listed)), "array<array<struct<statistic: int, above: boolean, threshold: double>>>"
+    )
 
     def is_met(condition: Column) -> Column:
         return (F.col("values")[condition.statistic] > condition.threshold) == condition.above

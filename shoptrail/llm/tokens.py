@@ -54,7 +54,8 @@ def _by_word(tokenizer: Tokenizer, encode_whole: Encoder) -> Encoder:
         after_letters = pc.utf8_ltrim(words, _LATIN_LETTERS)
         is_plain = pc.equal(pc.ascii_ltrim(after_letters, _PUNCTUATION), "")
         letters = pc.utf8_lower(pc.ascii_rtrim(pc.if_else(is_plain, words, ""), _PUNCTUATION))
-        halves = [_once_each(letters, encode_letters), _once_each(pc.if_else(is_plain, after_letters, words), encode_whole)]
+        rest = pc.if_else(is_plain, after_letters, words)
+        halves = [_once_each(letters, encode_letters), _once_each(rest, encode_whole)]
         side_by_side = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, len(words)).T.ravel())
         return _joined(side_by_side, 2 * np.arange(len(words) + 1))
 

@@ -1,9 +1,10 @@
 """Allow and block lists for web addresses, matched through a broadcast trie."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def _bounded_tries(rules: Iterable[tuple[str, str]], characters: int) -> Iterato
     yield trie
 
 
-def _lookup(trie):
+def _lookup(trie: Broadcast) -> Callable[[Column, Column], Column]:
     @F.arrow_udf("length int, host int, verdict string, rule string")
     def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist())), _MATCH)

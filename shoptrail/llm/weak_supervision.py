@@ -54,7 +54,11 @@ def fit_logistic(
             step = np.clip(slope / (np.bincount(chosen, counts * predicted * (1 - predicted)) + penalty), -1, 1)
             weight += step
             margins += step[chosen]
-    return {name: value for (names, _), weight in zip(slots, weights) for name, value in zip(names.tolist(), weight.tolist())}
+    return {
+        name: value
+        for (names, _), weight in zip(slots, weights)
+        for name, value in zip(names.tolist(), weight.tolist())
+    }
 
 
 def logit(probability: np.ndarray | float) -> np.ndarray:

@@ -15,7 +15,9 @@ from shoptrail.workspace import small_table
 from tests.llm.support import runs_python, table_rows, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
-HOSTILE = st.lists(st.sampled_from([*DEFAULT_TEMPLATE.controls, "\\", "<", "|", "/s>", "$1", "\n", "😀", "a"]), max_size=6)
+HOSTILE = st.lists(
+    st.sampled_from([*DEFAULT_TEMPLATE.controls, "\\", "<", "|", "/s>", "$1", "\n", "😀", "a"]), max_size=6
+)
 
 
 def turns_of(spark, rows):
@@ -48,7 +50,9 @@ def test_adjacent_turns_of_one_role_share_a_message(spark):
     assert row.n_messages == 2
 
 
-@given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant", "<|im_sep|>"]), HOSTILE), min_size=20, max_size=40))
+@given(
+    turns=st.lists(st.tuples(st.sampled_from(["user", "assistant", "<|im_sep|>"]), HOSTILE), min_size=20, max_size=40)
+)
 def test_no_text_can_pose_as_a_marker(spark, turns):
     assert_round_trip(spark, [(no % 3, no, role, "".join(parts)) for no, (role, parts) in enumerate(turns)])
 
@@ -56,14 +60,21 @@ def test_no_text_can_pose_as_a_marker(spark, turns):
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
     rows = [(1, 0, None, "x"), (1, 1, "assistant", None), (1, None, "user", ""), (1, 1, "assistant", "tie")]
     assert_round_trip(spark, [*rows, *[(2, 0, "assistant", "again")] * 2, (3, 0, "assistant", "é\\</s> " * 200_000)])
-    assert_rows(format_conversations(turns_of(spark, [(None, 0, "a", "x"), (None, 1, "b", "y")])), [(None, 2)], "conv_id", "n_messages")
+    assert_rows(
+        format_conversations(turns_of(spark, [(None, 0, "a", "x"), (None, 1, "b", "y")])),
+        [(None, 2)],
+        "conv_id",
+        "n_messages",
+    )
     assert format_conversations(turns_of(spark, [])).isEmpty()
 
 
 def test_an_endless_conversation_is_formatted_in_bounded_parts(spark, as_if_large):
     rows = [(1, turn // 2, ("user", "assistant")[turn % 3 > 0], f"turn {turn}") for turn in range(2_500)]
     parts = format_conversations(turns_of(spark, rows))
-    assert_rows(parts.select("part_no", F.size(DEFAULT_TEMPLATE.read_turns(F.col("text")))), [(0, 1024), (1, 1024), (2, 452)])
+    assert_rows(
+        parts.select("part_no", F.size(DEFAULT_TEMPLATE.read_turns(F.col("text")))), [(0, 1024), (1, 1024), (2, 452)]
+    )
     assert_round_trip(spark, [*rows, (2, 0, "user", "short")])
 
 
@@ -71,7 +82,9 @@ def test_the_sample_conversations_survive_the_round_trip(spark, small_tables):
     assert_round_trip(spark, [tuple(row.values()) for row in table_rows(small_tables, "conversations")])
 
 
-@pytest.mark.parametrize("markers", [{"role_end": ":"}, {"role_end": "<\\r>"}, {"role_end": "<|im_"}, {"role_end": "<a<"}])
+@pytest.mark.parametrize(
+    "markers", [{"role_end": ":"}, {"role_end": "<\\r>"}, {"role_end": "<|im_"}, {"role_end": "<a<"}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(**markers)

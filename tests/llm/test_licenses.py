@@ -48,18 +48,37 @@ def test_retrieval_misses_no_window_that_contains_a_template(spark, as_if_large)
 def test_each_wording_names_its_own_license_and_no_relative(spark):
     docs = documents(spark, {no: f"Some text. {template.text.upper()} More." for no, template in enumerate(TEMPLATES)})
     report = license_report(docs, find_licenses(docs))
-    assert {row.doc_id: row.licenses for row in report.collect()} == {no: [each.license] for no, each in enumerate(TEMPLATES)}
+    assert {row.doc_id: row.licenses for row in report.collect()} == {
+        no: [each.license] for no, each in enumerate(TEMPLATES)
+    }
     assert not runs_python(report)
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
     both = "Released under the MIT license. All\nrights  reserved!"
-    rows = [(1, None), (2, ""), (3, "all rights"), (4, both), (4, both), (None, both), (5, "word " * 300_000 + "CC0 1.0"), (6, both * 3_000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "all rights"),
+        (4, both),
+        (4, both),
+        (None, both),
+        (5, "word " * 300_000 + "CC0 1.0"),
+        (6, both * 3_000),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     matches = find_licenses(docs)
     spans = [(4, 1, 5), (4, 5, 8), (5, 300_000, 300_003), (6, 1, 5), (6, 5, 8)]
     assert_rows(matches, spans, "doc_id", "first_word", "end_word")
-    terms = [(1, None), (2, None), (3, None), *[(4, "proprietary")] * 2, (None, None), (5, "public_domain"), (6, "proprietary")]
+    terms = [
+        (1, None),
+        (2, None),
+        (3, None),
+        *[(4, "proprietary")] * 2,
+        (None, None),
+        (5, "public_domain"),
+        (6, "proprietary"),
+    ]
     assert_rows(license_report(docs, matches), terms, "doc_id", "terms")
     assert find_licenses(documents(spark, [])).isEmpty()
 

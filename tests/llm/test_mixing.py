@@ -26,7 +26,11 @@ def sourced(spark, rows):
 def test_seats_go_one_by_one_to_the_highest_quotient(seats, claims):
     held = [0] * len(claims)
     for _ in range(seats):
-        bids = [(Fraction(votes, 2 * held[no] + 1), -no) for no, (votes, cap) in enumerate(claims) if votes and held[no] < cap]
+        bids = [
+            (Fraction(votes, 2 * held[no] + 1), -no)
+            for no, (votes, cap) in enumerate(claims)
+            if votes and held[no] < cap
+        ]
         if bids:
             held[-max(bids)[1]] += 1
     assert sainte_lague(seats, [votes for votes, _ in claims], [cap for _, cap in claims]) == held
@@ -77,7 +81,14 @@ def test_whole_documents_are_never_cut(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", None), (2, "a", " \t"), *[(3, "a", "x y")] * 2, (None, "a", "w " * 300_000), (4, "unlisted", "x"), (5, "b", "")]
+    rows = [
+        (1, "a", None),
+        (2, "a", " \t"),
+        *[(3, "a", "x y")] * 2,
+        (None, "a", "w " * 300_000),
+        (4, "unlisted", "x"),
+        (5, "b", ""),
+    ]
     plan = plan_mix(sourced(spark, rows), Recipe({"a": 1, "b": 1, "absent": 1}, volume=9, max_repeats=3))
     assert_rows(plan, [(1, 0), (2, 0), (3, 6), (3, 6), (None, 900_000), (4, 0), (5, 0)], "doc_id", "taken")
     assert plan_mix(sourced(spark, []), RECIPE).isEmpty() and mix_sources(sourced(spark, []), RECIPE).isEmpty()

@@ -20,7 +20,8 @@ def brute_force(texts, width):
     component = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
         small, large = sorted((len(sets[a]), len(sets[b])))
-        if small and 5 * small >= 4 * large and b not in component[a] and 9 * len(sets[a] & sets[b]) >= 4 * (small + large):
+        could_link = small and 5 * small >= 4 * large and b not in component[a]
+        if could_link and 9 * len(sets[a] & sets[b]) >= 4 * (small + large):
             joined = component[a] | component[b]
             component |= dict.fromkeys(joined, joined)
     return [(doc_id, len(sets[doc_id]), min(component[doc_id]), doc_id == min(component[doc_id])) for doc_id in sets]
@@ -62,7 +63,9 @@ def test_crowded_nodes_lose_no_link(spark):
     variants = [edited(base, rng.randint(1, 9), rng) for _ in range(400)]
     sharing = [" ".join(passage + prose(100 + no, rng.randint(8, 30))) for no in range(200)]
     texts = dict(enumerate(rng.sample([*variants, *sharing, *[" ".join(base)] * 200], 800)))
-    assert_rows(label_near_copies(documents(spark, texts), Likeness(shingle_words=2, tile_rows=12)), brute_force(texts, 2))
+    assert_rows(
+        label_near_copies(documents(spark, texts), Likeness(shingle_words=2, tile_rows=12)), brute_force(texts, 2)
+    )
 
 
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
@@ -89,7 +92,7 @@ def test_pairs_right_at_the_threshold_meet_as_often_as_promised(percent):
 def test_a_dense_node_proposes_no_more_than_its_budget():
     rng, base = random.Random(1), prose(5, 200)
     members = sketched([edited(base, 1, rng) for _ in range(600)])
-    for name, values in {"tile": np.zeros(600, np.int64), "node": np.zeros(600, np.int64), "label": np.arange(600) % 3}.items():
+    for name, values in {"tile": [0] * 600, "node": [0] * 600, "label": [0, 1, 2] * 200}.items():
         members = members.append_column(name, pa.array(values))
     (proposed,) = ChosenPaths().propose_batches([members[:250], members[250:]], budget=4)
     assert proposed["label"].to_pylist() == [1] * 4 + [2] * 4

@@ -16,7 +16,9 @@ from shoptrail.llm.packing import OpenWindows, Packing, Piece, pack_documents, p
 from shoptrail.workspace import small_table
 from tests.llm.support import documents, table_rows, with_clashing_columns
 
-FRAGMENTS = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0.,!'<-09aZÉßÿİΣ\u0301中😀", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "the"])
+FRAGMENTS = st.sampled_from(
+    [*" \t\n\x0b\x1c\x85\xa0.,!'<-09aZÉßÿİΣ\u0301中😀", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
+)
 
 
 def definition(name=plans.TOKENIZER_FILE):
@@ -45,7 +47,9 @@ def test_tokenizing_word_by_word_changes_no_id(name):
     @given(st.one_of(st.lists(FRAGMENTS, max_size=12).map("".join), st.text(max_size=20)))
     def agrees(text):
         texts = [text, "", text.upper()]
-        assert encode(pa.array(texts)).to_pylist() == [tokenizer.encode(each, add_special_tokens=False).ids for each in texts]
+        assert encode(pa.array(texts)).to_pylist() == [
+            tokenizer.encode(each, add_special_tokens=False).ids for each in texts
+        ]
 
     agrees()
 
@@ -60,7 +64,10 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_is_closed_first():
 @settings(max_examples=200)
 @given(st.lists(st.integers(1, 19), min_size=1, max_size=30))
 def test_merged_leftovers_leave_one_loose_window_at_most(lengths):
-    filled = [sum(length for _, length in window) for window in layout(Packing(1, 20, max_padding=2).merge(pieces_of(*lengths)))]
+    filled = [
+        sum(length for _, length in window)
+        for window in layout(Packing(1, 20, max_padding=2).merge(pieces_of(*lengths)))
+    ]
     assert sum(filled) == sum(lengths) and max(filled) <= 20 and sum(length < 18 for length in filled) <= 1
 
 
@@ -70,7 +77,9 @@ def test_the_query_places_every_id_once_with_little_padding(spark, medium_tables
     for doc in table_rows(medium_tables, "documents"):
         ids, own = np.array(ids_of(doc["text"]), "<u4"), by_document.pop(doc["doc_id"])
         assert [*own.start, len(ids)] == list(accumulate(own.length, initial=0)) and set(own.doc_tokens) == {len(ids)}
-        assert list(own.ids_crc32) == [zlib.crc32(ids[start : start + length]) for start, length in zip(own.start, own.length)]
+        assert list(own.ids_crc32) == [
+            zlib.crc32(ids[start : start + length]) for start, length in zip(own.start, own.length)
+        ]
     assert not by_document
     in_place = pieces.sort_values("offset")
     assert (in_place.groupby("sequence_id").length.cumsum() - in_place.length == in_place.offset).all()
@@ -79,9 +88,17 @@ def test_the_query_places_every_id_once_with_little_padding(spark, medium_tables
 
 
 def test_odd_rows_over_more_partitions_than_one_merge_takes(spark, ids_of):
-    rows = [(1, None), (2, ""), *[(3, "said twice")] * 2, (None, "no id"), (4, "very long, " * 40_000), *((no, "x " * no) for no in range(5, 90))]
+    rows = [
+        (1, None),
+        (2, ""),
+        *[(3, "said twice")] * 2,
+        (None, "no id"),
+        (4, "very long, " * 40_000),
+        *((no, "x " * no) for no in range(5, 90)),
+    ]
     docs = with_clashing_columns(documents(spark, rows)).repartition(40)
-    sequences = pack_documents(docs, plans.tokenizer_path(), Packing(1, capacity=64, open_windows=2, max_padding=0)).collect()
+    tight = Packing(1, capacity=64, open_windows=2, max_padding=0)
+    sequences = pack_documents(docs, plans.tokenizer_path(), tight).collect()
     assert len({row.sequence_id for row in sequences}) == len(sequences)
     assert sum(len(row.input_ids) != 64 for row in sequences) <= 2
     placed = [
@@ -94,9 +111,11 @@ def test_odd_rows_over_more_partitions_than_one_merge_takes(spark, ids_of):
 
 
 def test_no_rows(spark):
-    assert plans.piece_listing(pack_documents(documents(spark, []), plans.tokenizer_path(), plans.PACKING)).collect() == []
+    sequences = pack_documents(documents(spark, []), plans.tokenizer_path(), plans.PACKING)
+    assert plans.piece_listing(sequences).collect() == []
 
 
 def test_a_power_of_two_is_not_padded(spark):
     sequences = small_table(spark, [([7] * length,) for length in (3, 4, 8)], "ids array<int>")
-    assert [row[0] for row in sequences.select(padded(F.col("ids"), 8)).collect()] == [[7] * 3 + [0] * 5, [7] * 4, [7] * 8]
+    filled = [row[0] for row in sequences.select(padded(F.col("ids"), 8)).collect()]
+    assert filled == [[7] * 3 + [0] * 5, [7] * 4, [7] * 8]

@@ -72,12 +72,16 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 def test_the_classifier_adds_spans_and_leaves_look_alikes_alone(spark):
     texts = [frame.format(value) for frame, _, value in ADDED] + CLEAN + ["phone +1 (415) 555-0132"]
-    found = [[(span.kind, text[span.start : span.end]) for span in spans] for text, spans in zip(texts, spans_of(spark, texts))]
+    found = [
+        [(span.kind, text[span.start : span.end]) for span in spans]
+        for text, spans in zip(texts, spans_of(spark, texts))
+    ]
     assert found == [*([case[1:]] for case in ADDED), *[[]] * len(CLEAN), [("phone", "+1 (415) 555-0132")]]
 
 
 def test_a_fitted_model_redacts_other_texts(spark):
-    proposed = documents(spark, {1: "Call 212-555-0199", 2: "order 212-555-0188"}).select(pii.candidates(F.col("text")).alias("candidates"))
+    seen = documents(spark, {1: "Call 212-555-0199", 2: "order 212-555-0188"})
+    proposed = seen.select(pii.candidates(F.col("text")).alias("candidates"))
     text = F.col("text")
     redacted = pii.redact(text, pii.accepted_spans(pii.candidates(text), pii.fit_span_model(proposed)))
     docs = documents(spark, {1: "😀 tel 646-555-0111 or me@10.0.0.1.example!", 2: None, 3: "nothing"})
@@ -119,7 +123,9 @@ def test_agreement_alone_reveals_how_accurate_each_labeler_is():
     assert estimated == pytest.approx(accuracies, abs=0.02)
 
     features = [[f"{slot}:{vote}" for slot, vote in enumerate(pattern)] for pattern in patterns]
-    weights = weak_supervision.fit_logistic(features, weak_supervision.posterior(patterns, estimated), counts, [0.01] * 4)
+    weights = weak_supervision.fit_logistic(
+        features, weak_supervision.posterior(patterns, estimated), counts, [0.01] * 4
+    )
     margins = np.array([sum(map(weights.get, names)) for names in features])[chosen.ravel()]
     is_true = truth.ravel() > 0
     assert np.mean((margins > 0) == is_true) > np.mean((votes.sum(axis=1) > 0) == is_true) + 0.03

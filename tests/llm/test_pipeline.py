@@ -13,7 +13,9 @@ COPY, NEAR_COPY, JUNK = 10**6, 10**6 + 1, 10**6 + 2
 @pytest.fixture(scope="module")
 def original(small_tables):
     good = {row["doc_id"] for row in table_rows(small_tables, "labels") if row["quality"] == 1}
-    return max((doc for doc in table_rows(small_tables, "documents") if doc["doc_id"] in good), key=lambda doc: doc["n_chars"])
+    return max(
+        (doc for doc in table_rows(small_tables, "documents") if doc["doc_id"] in good), key=lambda doc: doc["n_chars"]
+    )
 
 
 @pytest.fixture(scope="module")

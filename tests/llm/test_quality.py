@@ -25,14 +25,19 @@ def test_the_query_is_accurate_on_held_out_documents(spark, medium_tables):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    unseen = [(scores[row["doc_id"]], row["quality"]) for row in table_rows(medium_tables, "labels") if scores[row["doc_id"]].held_out]
+    unseen = [
+        (scores[row["doc_id"]], row["quality"])
+        for row in table_rows(medium_tables, "labels")
+        if scores[row["doc_id"]].held_out
+    ]
     assert np.mean([row.predicted == label for row, label in unseen]) >= 0.96
     assert pairwise_auc([row.score for row, _ in unseen], [label for _, label in unseen]) >= 0.98
 
 
 def test_held_out_labels_never_reach_the_fit(spark, tmp_path):
     docs = documents(spark, dict.fromkeys(range(30), "text"))
-    docs.select("doc_id", (~plans.is_held_out()).cast("int").alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = docs.select("doc_id", (~plans.is_held_out()).cast("int").alias("quality"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     seen = docs.where(~plans.is_held_out()).count()
     assert seen < 30 and plans.quality_model(docs, str(tmp_path)) == RuleEnsemble(math.log(seen + 1), {})
 
@@ -41,7 +46,9 @@ def test_a_fit_on_odd_rows_is_sparse_and_repeatable(spark):
     texts = {no: " ".join(prose(no, 30 + no)) for no in range(60)}
     rows = [(no, text.upper() if no % 3 == 0 else text) for no, text in texts.items()]
     docs = with_clashing_columns(documents(spark, [*rows, rows[1], (60, None), (None, "no id")]))
-    labels = labels_of(spark, [*((no, int(no % 3 > 0)) for no in range(61)), (1, 1), (2, None), (4, 7), (99, 0), (None, 1)])
+    labels = labels_of(
+        spark, [*((no, int(no % 3 > 0)) for no in range(61)), (1, 1), (2, None), (4, 7), (99, 0), (None, 1)]
+    )
     model = fit_quality_model(docs, with_clashing_columns(labels))
     assert 0 < len(model.weights) < 20 and "capital_share" in model.describe()[0]
     assert model == fit_quality_model(docs.repartition(3), labels)
@@ -50,12 +57,15 @@ def test_a_fit_on_odd_rows_is_sparse_and_repeatable(spark):
 
 @pytest.mark.parametrize(("labelled", "max_examples", "odds"), [(0, 9, 1), (5, 9, 6), (5, 2, 3)])
 def test_without_both_labels_every_text_gets_the_smoothed_share(spark, labelled, max_examples, odds):
-    docs, labels = documents(spark, dict.fromkeys(range(5), "same")), labels_of(spark, [(no, 1) for no in range(labelled)])
+    docs = documents(spark, dict.fromkeys(range(5), "same"))
+    labels = labels_of(spark, [(no, 1) for no in range(labelled)])
     assert fit_quality_model(docs, labels, max_examples) == RuleEnsemble(math.log(odds), {})
 
 
 def test_rules_are_compiled_to_an_expression_over_the_whole_text(spark):
-    docs = with_clashing_columns(documents(spark, {1: "LOUD WORDS", 2: "LOUD", 3: None, 4: "", 5: "calm " * 50_000 + "LOUD " * 150_000}))
+    docs = with_clashing_columns(
+        documents(spark, {1: "LOUD WORDS", 2: "LOUD", 3: None, 4: "", 5: "calm " * 50_000 + "LOUD " * 150_000})
+    )
     scored = score_quality(docs, SHOUTING)
     low, high = 1 / (1 + math.exp(3)), 1 / (1 + math.exp(-2))
     assert [row.score for row in scored.collect()] == pytest.approx([low, high, high, high, low])
@@ -65,11 +75,19 @@ def test_rules_are_compiled_to_an_expression_over_the_whole_text(spark):
 
 
 def test_statistics_by_hand(spark):
-    found = documents(spark, {1: "Égal go go #12.\n\nÉgal go go #12."}).select(text_statistics(F.col("text"))).first()[0]
-    assert tuple(found) == pytest.approx((8, 4, 4, 3 / 8, math.log(4, 9), 1 / 2, 1 / 4, 1 / 2, 2 / 32, 4 / 32, 2 / 32, 2 / 32))
+    docs = documents(spark, {1: "Égal go go #12.\n\nÉgal go go #12."})
+    (found,) = docs.select(text_statistics(F.col("text"))).first()
+    assert tuple(found) == pytest.approx(
+        (8, 4, 4, 3 / 8, math.log(4, 9), 1 / 2, 1 / 4, 1 / 2, 2 / 32, 4 / 32, 2 / 32, 2 / 32)
+    )
 
 
 def test_every_path_of_a_tree_becomes_a_rule():
-    branches = ["  If (feature 0 <= 5.0)", "   If (feature 0 <= 1.0E-4)", "   Else (feature 0 > 1.0E-4)", "  Else (feature 0 > 5.0)"]
+    branches = [
+        "  If (feature 0 <= 5.0)",
+        "   If (feature 0 <= 1.0E-4)",
+        "   Else (feature 0 > 1.0E-4)",
+        "  Else (feature 0 > 5.0)",
+    ]
     rules = [" and ".join(map(str, rule)) for rule in tree_paths("\n    Predict: 0.0\n".join(branches), ["x"])]
     assert rules == ["x <= 5", "x <= 0.0001", "x <= 5 and x > 0.0001", "x > 5"]

@@ -26,7 +26,11 @@ def longest_by_scan(rules, host, path):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.tuples(st.sampled_from(["allow", "block"]), st.tuples(HOSTS, PATHS).map("".join)), max_size=30), HOSTS, PATHS)
+@given(
+    st.lists(st.tuples(st.sampled_from(["allow", "block"]), st.tuples(HOSTS, PATHS).map("".join)), max_size=30),
+    HOSTS,
+    PATHS,
+)
 def test_the_trie_finds_what_a_scan_of_all_rules_does(rules, host, path):
     assert RuleTrie(rules).longest_match(host, path) == longest_by_scan(rules, host, path)
 
@@ -53,7 +57,9 @@ def test_odd_addresses(spark, trie_characters):
 
 def test_no_rows_and_no_rules(spark):
     assert judge_urls(small_table(spark, [], "url string"), plans.URL_RULES).isEmpty()
-    assert_rows(judge_urls(small_table(spark, [["http://a.net/"]], "url string"), []), [(None, "allow")], "rule", "verdict")
+    assert_rows(
+        judge_urls(small_table(spark, [["http://a.net/"]], "url string"), []), [(None, "allow")], "rule", "verdict"
+    )
     with pytest.raises(ValueError, match="verdict"):
         RuleTrie([("deny", "net/")])
 

@@ -13,7 +13,9 @@ from tests.support import assert_matches_sql, assert_rows
 
 def brute_force(vectors, queries, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id
+        ]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -56,7 +58,8 @@ def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
 
 def test_boxes_and_a_carried_floor_prune_the_search():
     rng = np.random.default_rng(1)
-    points, queries = rng.integers(-999, 999, size=(20_000, 3)).astype(float), rng.integers(-9, 9, size=(20, 3)).astype(float)
+    points = rng.integers(-999, 999, size=(20_000, 3)).astype(float)
+    queries = rng.integers(-9, 9, size=(20, 3)).astype(float)
     tree = kd_tree.grow(np.arange(len(points)), points, leaf_size=16)
     first = kd_tree.Leaders(5, np.full(20, kd_tree.LOWEST), np.full(20, kd_tree.HIGHEST))
     scored = kd_tree.search(tree, queries, first)
