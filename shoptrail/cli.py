@@ -98,7 +98,9 @@ def build_parser() -> argparse.ArgumentParser:
     forecast = add.on_table("purchase-forecast", purchase_forecast.forecast_purchases)
     for cutoff in ("train_cutoff_s", "forecast_cutoff_s"):
         forecast.add_argument(cutoff, type=int, help="in Unix seconds")
-    inquiry = add.command("item-inquiry", _inquire, ["input_path", "output"], ["horizon_s"], item_inquiry.inquire.__doc__)
+    inquiry = add.command(
+        "item-inquiry", _inquire, ["input_path", "output"], ["horizon_s"], item_inquiry.inquire.__doc__
+    )
     chosen = inquiry.add_mutually_exclusive_group(required=True)
     chosen.add_argument("--items", nargs="+", type=int, help="one item id, or several")
     chosen.add_argument("--item-table", help="a Parquet table with an item_id column")

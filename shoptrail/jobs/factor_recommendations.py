@@ -16,7 +16,9 @@ logger = logging.getLogger(__name__)
 RECOMMENDATIONS = "recommendations"
 
 
-def recommend_by_factors(events: DataFrame, input_path: str, output: str, k: int = 10, seed: int = DEFAULT_SEED) -> Store:
+def recommend_by_factors(
+    events: DataFrame, input_path: str, output: str, k: int = 10, seed: int = DEFAULT_SEED
+) -> Store:
     """Learn taste vectors from a stored log, and recommend items that are new to each user.
 
     Writes ``user_vectors``, ``item_vectors``, ``recommendations`` with whether the behavior files went on to

@@ -61,7 +61,8 @@ def best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
     score, which spares the long tail of rarely chosen items and changes no result.
     """
     ship_library(users.sparkSession)
-    by_length = scan_in_order(items.withColumn("shortness", -_length()), [], ["shortness", "item_id"], {"nth": F.lit(1)})
+    measured = items.withColumn("shortness", -_length())
+    by_length = scan_in_order(measured, [], ["shortness", "item_id"], totals={"nth": F.lit(1)})
     shard = F.floor((F.col("nth") - 1) / shard_items).cast("int").alias("shard")
     items = materialize(by_length.select("item_id", "vector", shard))
     longest = [length for _, length in sorted(items.groupBy("shard").agg(F.max(_length())).collect())]
@@ -70,7 +71,8 @@ def best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
     blocks = max(1, math.ceil(users.count() / _USERS_PER_TASK))
 
     def scores(visits: DataFrame) -> DataFrame:
-        askers = visits.join(seen_by_shard, ["user_id", "shard"], "left").withColumn("block", F.pmod(F.hash("user_id"), blocks))
+        blocked = visits.withColumn("block", F.pmod(F.hash("user_id"), blocks))
+        askers = blocked.join(seen_by_shard, ["user_id", "shard"], "left")
         offered = items.withColumn("block", each_below(F.lit(blocks)))
         met = askers.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
         return met.applyInArrow(partial(_best_in_shard, k=k), "user_id long, item_id long, score double")
@@ -80,7 +82,8 @@ def best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
 
     first = materialize(best(scores(users.withColumn("shard", F.lit(0)))))
     floors = first.where(F.col("rank") == k).select("user_id", F.col("score").alias("floor"))
-    bounded = users.join(floors, "user_id", "left").withColumn("needed", F.try_divide("floor", _length() * (1 + _ROUNDING)))
+    needed_length = F.try_divide("floor", _length() * (1 + _ROUNDING))
+    bounded = users.join(floors, "user_id", "left").withColumn("needed", needed_length)
     is_worth_a_visit = (F.col("shard") > 0) & (F.isnull("floor") | (F.col("longest") > F.col("needed")))
     visits = bounded.select("*", F.posexplode(F.lit(longest).cast("array<double>")).alias("shard", "longest"))
     later = scores(visits.where(is_worth_a_visit).select("user_id", "vector", "shard"))
@@ -102,7 +105,9 @@ def _best_in_shard(users: pa.Table, items: pa.Table, *, k: int) -> pa.Table:
         seen = np.searchsorted(item_ids, batch["seen"].flatten().to_numpy())
         scores[pc.list_parent_indices(batch["seen"]).to_numpy(), seen] = -np.inf
         chosen = np.argpartition(scores, -k, axis=1)[:, -k:]
-        columns = (np.repeat(batch["user_id"].to_numpy(), k), item_ids[chosen], np.take_along_axis(scores, chosen, axis=1))
+        columns = (
+            np.repeat(batch["user_id"].to_numpy(), k), item_ids[chosen], np.take_along_axis(scores, chosen, axis=1)
+        )
         found.append(pa.table([column.ravel() for column in columns], schema=_SCORE))
     return pa.concat_tables(found).filter(pc.field("score") > -np.inf)
 

@@ -76,7 +76,8 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     Events are reduced to one row per user and day before anything is ordered, so a robot weighs no more than others.
     """
     day, cohort_day = F.col("day"), F.col("cohort_day")
-    user_days = events.groupBy("user_id", clock.day_no(F.col("epoch_s")).alias("day")).agg(F.bool_or(is_purchase()).alias("bought"))
+    dated = events.withColumn("day", clock.day_no(F.col("epoch_s")))
+    user_days = dated.groupBy("user_id", day).agg(F.bool_or(is_purchase()).alias("bought"))
     counts = (
         user_days.withColumn("cohort_day", F.min(day).over(Window.partitionBy("user_id")))
         .groupBy(cohort_day, (day - cohort_day).alias("day_offset"))

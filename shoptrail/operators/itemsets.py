@@ -73,7 +73,8 @@ def complete_baskets(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = materialize(rules.select(F.get("antecedent", 0).alias("item"), "antecedent", "consequent", "confidence"))
     named = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    baskets = materialize(rows_matching(entries, named, ["item"]).groupBy(*_BASKET).agg(F.collect_set("item").alias("items")))
+    relevant = rows_matching(entries, named, ["item"])
+    baskets = materialize(relevant.groupBy(*_BASKET).agg(F.collect_set("item").alias("items")))
     met = join_skewed(baskets.withColumn("item", F.explode("items")), rules, ["item"])
     applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
     suggestions = met.where(applies).groupBy(*_BASKET, F.col("consequent").alias("item_id")).agg(

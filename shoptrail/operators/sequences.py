@@ -28,7 +28,8 @@ def frequent_sequences(events: DataFrame, min_support: float = 0.001, min_buyers
     needed = max(1, min_buyers, math.ceil(Fraction(str(min_support)) * all_buyers))
 
     def frequent(supporters: DataFrame) -> DataFrame:
-        return materialize(supporters.groupBy("items").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= needed))
+        counted = supporters.groupBy("items").agg(F.count("*").alias("buyers"))
+        return materialize(counted.where(F.col("buyers") >= needed))
 
     levels = [frequent(purchases.select(F.array("item_id").alias("items")))]
     popular = levels[0].select(F.col("items")[0].alias("item_id"))

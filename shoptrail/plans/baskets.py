@@ -138,7 +138,9 @@ def basket_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASKET_COMPLETIONS_SQL = f"""
     WITH {_daily_entries("item_id")},
-    rules AS (SELECT string_split(antecedent, ' ')::BIGINT[] AS held, consequent, confidence FROM ({ASSOCIATION_RULES_SQL}))
+    rules AS (
+        SELECT string_split(antecedent, ' ')::BIGINT[] AS held, consequent, confidence
+        FROM ({ASSOCIATION_RULES_SQL}))
     SELECT user_id, bucket, consequent AS item_id, count(*) AS rule_count, max(rules.confidence) AS confidence,
         row_number() OVER (PARTITION BY user_id, bucket ORDER BY max(rules.confidence) DESC, consequent)::INT AS rank
     FROM (SELECT user_id, bucket, list(item) AS items FROM entries GROUP BY user_id, bucket)

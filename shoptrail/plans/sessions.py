@@ -83,7 +83,8 @@ SESSION_GAP_SENSITIVITY_SQL = " UNION ALL ".join(
 def session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full events of every session of positive duration, in order, as text."""
     profiles = sessions.session_profiles(behavior_log(spark, data_dir))
-    return profiles.select("user_id", "session_no", "steps", sessions.actions_as_text(F.col("actions")).alias("actions"))
+    actions = sessions.actions_as_text(F.col("actions")).alias("actions")
+    return profiles.select("user_id", "session_no", "steps", actions)
 
 
 SESSION_ACTIONS_SQL = f"""

@@ -110,7 +110,8 @@ class Store:
         first, *changes = self._pieces(table)
         if not changes or len(changes) % CHANGES_PER_REVIEW:
             return False
-        return sum(files.size_in_bytes(self.spark, piece) for piece in changes) >= files.size_in_bytes(self.spark, first)
+        changed_bytes = sum(files.size_in_bytes(self.spark, piece) for piece in changes)
+        return changed_bytes >= files.size_in_bytes(self.spark, first)
 
     def _markers(self) -> dict[str, str]:
         if self._markers_at_open_commit is not None:

@@ -41,5 +41,6 @@ def _update(lines: DataFrame, commit: Commit, max_delay_s: int) -> None:
     entries = commit.read_back(ENTRIES)
     if commit.store.has_table(ENTRIES):
         in_touched_days = F.col("day_no").between(*entries.agg(F.min("day_no"), F.max("day_no")).first())
-        entries = entries.unionByName(rows_matching(commit.store.read(ENTRIES).where(in_touched_days), entries, _BASKET))
+        earlier = commit.store.read(ENTRIES).where(in_touched_days)
+        entries = entries.unionByName(rows_matching(earlier, entries, _BASKET))
     commit.upsert(BASKETS, entries.groupBy(*_BASKET).agg(*basket_listing("item_id"), *sums(["event_count"])), _BASKET)

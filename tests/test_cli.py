@@ -69,7 +69,9 @@ def test_asking_about_one_item(spark, tmp_path, output):
 
 def test_a_users_history_shows_lone_events_too(spark, tmp_path, output, capsys):
     event_log(spark, [(1, 9, None, -1_201), (2, 9, "pv", 0)]).write.parquet(str(tmp_path / "log"))
-    cli.main(["user-histories", str(tmp_path / "log"), deliver(tmp_path / "in", "a.csv", csv_lines(EVENTS[1::-1])), output])
+    cli.main(
+        ["user-histories", str(tmp_path / "log"), deliver(tmp_path / "in", "a.csv", csv_lines(EVENTS[1::-1])), output]
+    )
     cli.main(["show-history", output, "1"])
     shown = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     steps = [(event["item_id"], event["line_no"], event["session_no"], event["is_lone"]) for event in shown]

@@ -87,13 +87,17 @@ def test_a_basket_is_offered_only_what_it_lacks(spark):
 
 def test_purchase_sequences_equal_those_found_by_listing_all_subsequences(spark):
     rng = random.Random(0)
-    histories = [sorted((rng.randint(0, 4), rng.choice([1, 1, 2, 3])) for _ in range(rng.randint(1, 7))) for _ in range(30)]
+    histories = [
+        sorted((rng.randint(0, 4), rng.choice([1, 1, 2, 3])) for _ in range(rng.randint(1, 7))) for _ in range(30)
+    ]
     supporters = Counter()
     for history in histories:
         runs = (run for length in range(1, 6) for run in combinations(history, length))
         supporters.update({tuple(item for _, item in run) for run in runs if len(dict(run)) == len(run)})
     purchases = [(user, item, "buy", time) for user, history in enumerate(histories) for time, item in history]
-    found = frequent_sequences(event_log(spark, [*purchases, (99, 1, "pv", 0)]), min_support=0.1, min_buyers=2).collect()
+    found = frequent_sequences(
+        event_log(spark, [*purchases, (99, 1, "pv", 0)]), min_support=0.1, min_buyers=2
+    ).collect()
     expected = {items: (count, count / 30) for items, count in supporters.items() if count >= 3}
     assert max(map(len, expected)) > 2 and {tuple(row[0]): row[1:] for row in found} == expected
     assert frequent_sequences(event_log(spark, [])).isEmpty()

@@ -82,7 +82,9 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, outp
 
     deliver(tmp_path / "pages", "a/p.tsv", [PAGE_HEADER, page_line()])
     store = loading.load_pages(spark, deliver(tmp_path / "pages", "b/p.tsv", ["another header", page_line()]), output)
-    assert_rows(store.read("quarantine"), [("a/p.tsv", 1, "header"), ("b/p.tsv", 1, "header")], "file_name", "line_no", "reason")
+    assert_rows(
+        store.read("quarantine"), [("a/p.tsv", 1, "header"), ("b/p.tsv", 1, "header")], "file_name", "line_no", "reason"
+    )
 
 
 def test_events_do_not_pay_for_line_numbers(spark, tmp_path):

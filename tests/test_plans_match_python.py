@@ -51,7 +51,9 @@ class Tables:
 
     @cached_property
     def log(self):
-        return sorted(self.rows("behavior_log"), key=lambda e: nulls_first([e.epoch_s, e.item_id, e.behavior, e.category_id]))
+        return sorted(
+            self.rows("behavior_log"), key=lambda e: nulls_first([e.epoch_s, e.item_id, e.behavior, e.category_id])
+        )
 
     @cached_property
     def watched(self):
@@ -116,7 +118,8 @@ def markov_matrix(moves):
 def numbered_steps(tables):
     for user, events in grouped(tables.log, lambda event: event.user_id).items():
         for no, e in enumerate(events):
-            yield user, no + 1, e.item_id, e.category_id, e.behavior, e.epoch_s, e.epoch_s - events[no - 1].epoch_s if no else None
+            gap_s = e.epoch_s - events[no - 1].epoch_s if no else None
+            yield user, no + 1, e.item_id, e.category_id, e.behavior, e.epoch_s, gap_s
 
 
 @defines(sessions.sessionize_events)
@@ -165,13 +168,19 @@ def funnels(tables):
         return any(event.behavior in step for event in journey)
 
     def leads(journey, first, then):
-        return any(a.behavior in first and b.behavior in then and a.epoch_s <= b.epoch_s for a, b in product(journey, repeat=2))
+        return any(
+            a.behavior in first and b.behavior in then and a.epoch_s <= b.epoch_s for a, b in product(journey, repeat=2)
+        )
 
     view, shortlist, buy = ["pv"], ["cart", "fav"], ["buy"]
-    for category, events in grouped((e for e in tables.log if e.category_id is not None), lambda e: e.category_id).items():
+    categorized = (event for event in tables.log if event.category_id is not None)
+    for category, events in grouped(categorized, lambda event: event.category_id).items():
         journeys = grouped(events, lambda event: (event.user_id, event.item_id)).values()
         reached = [sum(has(journey, step) for journey in journeys) for step in (view, shortlist, buy)]
-        passed = [sum(leads(journey, *pair) for journey in journeys) for pair in ((view, shortlist), (view, buy), (shortlist, buy))]
+        passed = [
+            sum(leads(journey, *pair) for journey in journeys)
+            for pair in ((view, shortlist), (view, buy), (shortlist, buy))
+        ]
         yield category, *reached, *passed, passed[1] / reached[0] if reached[0] else None
 
 
@@ -190,7 +199,9 @@ def watched_scores(tables):
     mean = sum(returns.values()) / sum(map(bool, buys.values())) + 0.001
     shares = {item: len(own) / sum(map(len, buys.values())) for item, own in buys.items()}
     raw = {item: shares[item] * abs(returns[item] - mean) for item in buys}
-    return [(item, len(buys[item]), returns[item], shares[item], raw[item] / math.hypot(*raw.values())) for item in buys]
+    return [
+        (item, len(buys[item]), returns[item], shares[item], raw[item] / math.hypot(*raw.values())) for item in buys
+    ]
 
 
 @defines(similarity.watchlist_audience_interactions)
@@ -203,7 +214,9 @@ def audience_rows(tables):
 def watched_similarities(tables):
     for item in tables.watched:
         counts = tables.co_counts(item)
-        yield from ((item, other, counts[item], count, math.sqrt(count / counts[item])) for other, count in counts.items())
+        yield from (
+            (item, other, counts[item], count, math.sqrt(count / counts[item])) for other, count in counts.items()
+        )
 
 
 @defines(similarity.user_recommendations)
@@ -224,8 +237,14 @@ def backtest(tables):
     past = {user: items for user, items in tables.items_of.items() if user in chosen}
     targets = {(user, item) for user in past for item in chosen[user] - past[user]}
     for k in (1, 5, 20):
-        suggested = {(user, other) for user in past for item in past[user] for other in tables.neighbors(item, k).keys() - past[user]}
-        yield k, len(past), len(suggested), len(targets), len(suggested & targets), len(suggested & targets) / len(targets)
+        suggested = {
+            (user, other)
+            for user in past
+            for item in past[user]
+            for other in tables.neighbors(item, k).keys() - past[user]
+        }
+        hits = len(suggested & targets)
+        yield k, len(past), len(suggested), len(targets), hits, hits / len(targets)
 
 
 @defines(page_features.roc_curve)
@@ -249,7 +268,8 @@ def page_scores(tables):
     for page in tables.rows("labeled_pages"):
         margin = 0.125 + 0.125 * measure(page, "list_entries") - 0.25 * measure(page, "date_mentions")
         margin += (page.category == "cooking") - (page.category == "matchday") - 0.5 * measure(page, "has_byline")
-        yield page.page_id, margin, 1 / (1 + math.exp(-margin)), int(margin > 0), "evergreen" if margin > 0 else "ephemeral"
+        prediction = int(margin > 0)
+        yield page.page_id, margin, 1 / (1 + math.exp(-margin)), prediction, ("ephemeral", "evergreen")[prediction]
 
 
 @defines(integers.extreme_values)

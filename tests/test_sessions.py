@@ -69,12 +69,16 @@ def test_an_endless_session_can_be_asked_for_in_bounded_parts(spark, any_size):
 
     rejoined = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "actions"))).actions)
     joined = parts.groupBy("user_id", "session_no").agg(sessions.actions_as_text(rejoined))
-    whole = sessions.session_profiles(events).select("user_id", "session_no", sessions.actions_as_text(F.col("actions")))
+    whole = sessions.session_profiles(events).select(
+        "user_id", "session_no", sessions.actions_as_text(F.col("actions"))
+    )
     assert bag(joined) == bag(whole)
 
 
 def test_a_session_of_any_length_is_one_record(spark, tmp_path, output):
-    write_profiles(spark, deliver(tmp_path / "in", "a.csv", csv_lines((7, 1, "pv", step) for step in range(100_001))), output)
+    write_profiles(
+        spark, deliver(tmp_path / "in", "a.csv", csv_lines((7, 1, "pv", step) for step in range(100_001))), output
+    )
     assert_rows(fetch_profile(spark, output, 7).select("steps", F.size("actions")), [(100_001, 100_001)])
 
 

@@ -17,7 +17,13 @@ from tests.support import DAY, MONDAY, assert_rows, bag, event_log, pairwise_auc
 
 
 def test_examples_see_four_weeks_back_and_labels_one_week_ahead(spark):
-    history = [(1, 1, "buy", -28 * DAY), (1, 1, None, -5), (1, 2, "cart", -1), (2, 1, "buy", -9), (3, 3, "buy", -28 * DAY - 1)]
+    history = [
+        (1, 1, "buy", -28 * DAY),
+        (1, 1, None, -5),
+        (1, 2, "cart", -1),
+        (2, 1, "buy", -9),
+        (3, 3, "buy", -28 * DAY - 1),
+    ]
     outlook = [(1, 1, "buy", 0), (1, 2, "buy", 7 * DAY), (2, 1, "buy", 7 * DAY - 1), (2, 1, "buy", 3), (4, 4, "buy", 1)]
     assert_rows(
         forecast_examples(event_log(spark, history + outlook), MONDAY),
@@ -51,7 +57,10 @@ def test_skipping_short_vectors_changes_no_recommendation(spark):
 def test_taste_vectors_give_varied_recommendations_that_hit(spark, medium_tables, output):
     log, lines = tables.behavior_log(spark, medium_tables), tables.table_path(medium_tables, "behavior_lines")
     store = recommend_by_factors(log, lines, output)
-    past, later = (set(bag(count_interactions(rows), "user_id", "item_id")) for rows in (log, read_behavior_files(spark, lines).events))
+    past, later = (
+        set(bag(count_interactions(rows), "user_id", "item_id"))
+        for rows in (log, read_behavior_files(spark, lines).events)
+    )
     users, items = (dict(store.read(name).collect()) for name in ("user_vectors", "item_vectors"))
     rows = store.read("recommendations").collect()
     assert len(rows) == 10 * len(dict(past)) and len({row.item_id for row in rows}) >= 100
