@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns they were given. Null
-texts count as empty, a null source is a source, further columns are carried along, and no rows give no
-rows. The operators in ``shoptrail.llm`` say more about each case.
+Each stage takes ``(spark, docs, sf_dir)`` and reads whole texts. All but the last return the columns they
+were given, further ones of any name included. No rows give no rows.
 """
 
 from functools import partial
@@ -15,27 +14,43 @@ from shoptrail.workspace import materialize_result
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality rules from the folder's labels, and drop the documents that they reject."""
+    """Learn quality rules from the folder's labels, and drop the documents that they reject.
+
+    A null text is scored as the empty one. Repeated rows and rows without an id are judged like any other,
+    and without any labelled document all stay.
+    """
     return quality.drop_low_quality(docs, plans.quality_model(docs, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of the texts that differ in white space at most, and one of repeated rows."""
+    """Keep the least id of the texts that differ in white space at most.
+
+    Null and empty texts are copies of each other. A null id loses to any other, and one of repeated rows stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked at 80% similarity of five-word shingles."""
+    """Keep the least id of each group that is linked at 80% similarity of five-word shingles.
+
+    Rows without words or without an id are linked with nothing and stay. One of repeated rows stays.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document is taken whole, twice at most, under its own id."""
+    """Bring the sources to their target weights. A document is taken whole, twice at most, under its own id.
+
+    A null source is the last source. Rows without words are not taken, and a repeated row is a further document.
+    """
     return mixing.mix_sources(docs, plans.source_recipe(docs, whole_documents=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return each piece with its place and its ``input_ids``."""
+    """Pack every row into sequences of 2,048 tokens, and return each piece with its place and its ``input_ids``.
+
+    A null or empty text is the end id alone, a long one is cut, and a repeated row is packed again.
+    """
     sequences = packing.pack_documents(docs, plans.tokenizer_path(), plans.PACKING)
 
     def with_ids(piece: Column) -> Column:
