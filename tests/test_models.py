@@ -79,8 +79,8 @@ def test_a_tree_that_saw_one_class_predicts_it(spark):
 
 
 def test_a_tree_on_many_rows_is_the_plain_one_and_may_isolate_a_single_row(spark):
-    x = F.array(F.col("id") % 7, (F.col("id") == 5).cast("long")).cast("array<double>")
-    label = ((F.col("id") % 7 < 3) | (F.col("id") == 5)).cast("int")
+    x = F.array(*(F.floor(F.col("id") / 30**place) % 30 for place in range(3))).cast("array<double>")
+    label = ((x[0] < 15) | (F.col("id") == 25)).cast("int")
     rows = spark.range(20_000).select(label.alias("label"), array_to_vector(x).alias("features"))
     fitted = decision_tree("gini", 20, 50).fit(rows)
     plain = DecisionTreeClassifier(impurity="gini", maxDepth=20, maxBins=50, seed=42).fit(rows)
