@@ -1,18 +1,14 @@
 """Ready-made corpus queries over a folder of Parquet tables, each beside the SQL that states its result, if any."""
 
 import os
-import zlib
-from collections.abc import Iterable, Iterator
 from itertools import cycle
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import (
-    chat,
+    audits,
     exact_dedup,
     licenses,
     mixing,
@@ -31,8 +27,6 @@ URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 PACKING = packing.Packing(end_id=1, capacity=2048)
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_PIECE = "doc_id long, start long, length long, doc_tokens long, offset long, ids_crc32 long, sequence_id long"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table, with whatever columns it has."""
@@ -61,33 +55,6 @@ def source_recipe(docs: DataFrame, whole_documents: bool = False) -> mixing.Reci
     return mixing.Recipe(weights, volume=1.5, max_repeats=2, whole_documents=whole_documents)
 
 
-def conversation_digests(turns: DataFrame, template: chat.ChatTemplate = chat.DEFAULT_TEMPLATE) -> DataFrame:
-    """Format conversations, read them back, and digest the turns and the masked text to audit the round trip."""
-    read_back = chat.format_conversations(turns, template).withColumns(
-        {
-            "turns": template.read_turns(F.col("text")),
-            "masked": template.read_masked(F.col("text"), F.col("loss_spans")),
-        }
-    )
-    listing = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    whole = read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("part_no", listing.alias("listing"), "masked"))).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("n_messages").alias("n_messages"),
-    )
-    masked = F.array_join("parts.masked", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.listing", ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
-    )
-
-
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product after quantizing."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -178,21 +145,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in sequences of 2,048, piece by piece and with a checksum."""
-    return piece_listing(packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), PACKING))
-
-
-def piece_listing(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of its ids as little-endian 32-bit numbers."""
-
-    def list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-            ids = batch["input_ids"].flatten().to_numpy().astype("<i4", copy=False)
-            lengths = pieces["length"].to_numpy()
-            checksums = [zlib.crc32(ids[end - length : end]) for length, end in zip(lengths, lengths.cumsum())]
-            owners = batch["sequence_id"].take(pc.list_parent_indices(batch["pieces"]))
-            checked = pieces.append_column("ids_crc32", pa.array(checksums, pa.int64()))
-            yield checked.append_column("sequence_id", owners)
-
-    listing = sequences.mapInArrow(list_pieces, _PIECE)
-    return listing.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), PACKING)
+    return audits.piece_listing(sequences)

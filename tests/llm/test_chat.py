@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoptrail.llm import plans
+from shoptrail.llm.audits import conversation_digests
 from shoptrail.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
 from shoptrail.llm.columns import preceding
 from shoptrail.workspace import small_table
@@ -34,14 +34,14 @@ def digests_by_hand(rows):
 
 
 def assert_round_trip(spark, rows):
-    digests = plans.conversation_digests(with_clashing_columns(turns_of(spark, rows)))
+    digests = conversation_digests(format_conversations(with_clashing_columns(turns_of(spark, rows))))
     assert_rows(digests, digests_by_hand(rows), *digests.columns[:5])
 
 
 def test_adjacent_turns_of_one_role_share_a_message(spark):
     rows = [(1, 2, "assistant", "b</s>"), (1, 0, "user", "hi"), (1, 1, "assistant", "😀")]
     formatted = format_conversations(turns_of(spark, rows))
-    assert not runs_python(formatted) and physical_plan(formatted).count("Exchange") == 1
+    assert not runs_python(formatted) and physical_plan(conversation_digests(formatted)).count("Exchange") == 1
     (row,) = formatted.collect()
     assert row.text == (
         "<|im_start|>user<|im_sep|>hi<|im_end|><|im_start|>assistant<|im_sep|>😀<|im_next|>b<\\/s><|im_end|>"

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm import plans, tokens
+from shoptrail.llm import audits, plans, tokens
 from shoptrail.llm.packing import OpenWindows, Packing, Piece, pack_documents, padded
 from shoptrail.workspace import small_table
 from tests.llm.support import documents, table_rows, with_clashing_columns
@@ -112,7 +112,7 @@ def test_odd_rows_over_more_partitions_than_one_merge_takes(spark, ids_of):
 
 def test_no_rows(spark):
     sequences = pack_documents(documents(spark, []), plans.tokenizer_path(), plans.PACKING)
-    assert plans.piece_listing(sequences).collect() == []
+    assert audits.piece_listing(sequences).collect() == []
 
 
 def test_a_power_of_two_is_not_padded(spark):
