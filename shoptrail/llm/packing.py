@@ -161,7 +161,7 @@ def _documents(batches: Iterable[pa.RecordBatch], definition: str, end_id: int)
     encode, end = tokens.encoder(definition), np.array([end_id], np.int32)
     for batch in batches:
         for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].cast(pa.string()))):
-            ids = np.concatenate([text_ids.values.to_numpy(), end])
+            ids = np.concatenate([text_ids, end])
             yield Piece(doc_id, 0, len(ids), ids)
     # The worker outlives its task, and would keep the memory while it waits for the next.
     pa.default_memory_pool().release_unused()

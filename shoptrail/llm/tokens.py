@@ -1,16 +1,19 @@
 """Token ids of texts, as computed inside tasks."""
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-Encoder = Callable[[pa.StringArray], pa.ListArray]
+Encoder = Callable[[pa.StringArray], Iterator[np.ndarray]]
 
 _IDS = pa.list_(pa.int32())
+_TEXTS_AT_ONCE = 64
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
 # Without the apostrophe, which tokenizers join to the letters after it.
 _PUNCTUATION = '!"#$%&()*+,-./:;=?@'
@@ -19,7 +22,7 @@ _PROBE = f"Don't  split,\tthese words: 3.14 (Straße)\n<|endoftext|> naïve… {
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """A function from texts to their ids, without added special tokens, for a ``tokenizers`` JSON definition.
+    """A function from texts to the ids of each, without added special tokens, for a ``tokenizers`` JSON definition.
 
     If the tokenizer ignores case and treats each word by itself, as a probe text shows, every distinct word
     of a call is tokenized once, which is many times faster. Any other tokenizer is given whole texts.
@@ -28,13 +31,13 @@ def encoder(definition: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_whole(texts: pa.StringArray) -> pa.ListArray:
-        return pa.array([tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts], _IDS)
+    def encode_whole(texts: pa.StringArray) -> Iterator[np.ndarray]:
+        return (np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.int32) for text in texts)
 
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return encode_whole
     by_word, probe = _by_word(tokenizer, encode_whole), pa.array([_PROBE])
-    return by_word if by_word(probe).equals(encode_whole(probe)) else encode_whole
+    return by_word if np.array_equal(*by_word(probe), *encode_whole(probe)) else encode_whole
 
 
 def _by_word(tokenizer: Tokenizer, encode_whole: Encoder) -> Encoder:
@@ -44,33 +47,50 @@ def _by_word(tokenizer: Tokenizer, encode_whole: Encoder) -> Encoder:
 
     def encode_letters(runs: pa.StringArray) -> pa.ListArray:
         """A run of Latin letters needs no splitting, and goes straight to the model."""
-        ids, offsets = [], [0]
+        ids, offsets = array("i"), array("i", [0])
         for run in runs.to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(run if run.isascii() else run.translate(spelling))]
+            ids.fromlist([token.id for token in tokenize(run if run.isascii() else run.translate(spelling))])
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
 
+    def encode_others(parts: pa.StringArray) -> pa.ListArray:
+        return pa.array(encode_whole(parts), _IDS)
+
     def encode_words(words: pa.StringArray) -> pa.ListArray:
         after_letters = pc.utf8_ltrim(words, _LATIN_LETTERS)
         is_plain = pc.equal(pc.ascii_ltrim(after_letters, _PUNCTUATION), "")
         letters = pc.utf8_lower(pc.ascii_rtrim(pc.if_else(is_plain, words, ""), _PUNCTUATION))
         rest = pc.if_else(is_plain, after_letters, words)
-        halves = [_once_each(letters, encode_letters), _once_each(rest, encode_whole)]
+        halves = [_once_each(letters, encode_letters), _once_each(rest, encode_others)]
         side_by_side = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, len(words)).T.ravel())
         return _joined(side_by_side, 2 * np.arange(len(words) + 1))
 
-    def encode_texts(texts: pa.StringArray) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        return _joined(_once_each(words.values, encode_words), words.offsets)
+    def encode_texts(texts: pa.StringArray) -> Iterator[np.ndarray]:
+        bounds, words = _coded_words(texts)
+        # The allocator would otherwise hold on to what each step freed while the next one runs.
+        pa.default_memory_pool().release_unused()
+        ids_of_word = encode_words(words.dictionary)
+        pa.default_memory_pool().release_unused()
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = bounds[first : first + _TEXTS_AT_ONCE + 1]
+            by_text = _joined(ids_of_word.take(words.indices[some[0] : some[-1]]), some - some[0])
+            ids = by_text.values.to_numpy()
+            yield from (ids[start:end] for start, end in pairwise(by_text.offsets.to_pylist()))
 
     return encode_texts
 
 
-def _once_each(values: pa.StringArray, encode: Encoder) -> pa.ListArray:
+def _coded_words(texts: pa.StringArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each text's words begin, and all words in order."""
+    words = pc.ascii_split_whitespace(texts)
+    return words.offsets.to_numpy(), words.values.dictionary_encode()
+
+
+def _once_each(values: pa.StringArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
     coded = values.dictionary_encode()
     return encode(coded.dictionary).take(coded.indices)
 
 
-def _joined(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """The lists between each two bounds as one."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -47,9 +47,8 @@ def test_tokenizing_word_by_word_changes_no_id(name):
     @given(st.one_of(st.lists(FRAGMENTS, max_size=12).map("".join), st.text(max_size=20)))
     def agrees(text):
         texts = [text, "", text.upper()]
-        assert encode(pa.array(texts)).to_pylist() == [
-            tokenizer.encode(each, add_special_tokens=False).ids for each in texts
-        ]
+        expected = [tokenizer.encode(each, add_special_tokens=False).ids for each in texts]
+        assert [ids.tolist() for ids in encode(pa.array(texts))] == expected
 
     agrees()
 
