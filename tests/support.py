@@ -1,6 +1,7 @@
 """Builders of small inputs, and comparisons of results."""
 
 import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -124,3 +125,21 @@ def stopped_at_commit(*, after=False):
 
     with mock.patch.object(files, "write_text", die_at_marker), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+@contextmanager
+def task_totals(spark):
+    """Yields a counter that, after the block, holds the bytes that its tasks ``shuffled`` and ``returned``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(stage):
+            attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            totals.update(shuffled=attempt.shuffleWriteBytes(), returned=attempt.resultSize())
