@@ -20,6 +20,20 @@ def match_by_user(left: DataFrame, right: DataFrame) -> DataFrame:
     Both sides have one row per user and item and are read twice. Callers aggregate the result right
     away, so matches are summed in the task that makes them.
     """
+    left, right, keys = _tiled(left, right)
+    return left.join(right, keys).drop("_row", "_column")
+
+
+def list_by_user(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Like ``match_by_user``, but a left row gets the right rows of each tile as one array per column."""
+    listed = [name for name in right.columns if name != "user_id"]
+    tiled, right, keys = _tiled(left, right)
+    lists = right.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("_list"))
+    return tiled.join(lists, keys).select(*left.columns, *(F.col("_list")[name].alias(name) for name in listed))
+
+
+def _tiled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides made ready for their join, and its keys."""
     spark = left.sparkSession
     keys = ["user_id"]
     grids = _tile_grids(left, right, settings.tile_items(spark))
@@ -28,7 +42,7 @@ def match_by_user(left: DataFrame, right: DataFrame) -> DataFrame:
         right = _onto_tiles(right, grids, "other_item_id", own="_column", across="_row")
         keys += ["_row", "_column"]
     # A fixed width stops adaptive execution from merging partitions that are small before the join only.
-    return left.repartition(settings.shuffle_partitions(spark), *keys).join(right, keys).drop("_row", "_column")
+    return left.repartition(settings.shuffle_partitions(spark), *keys), right, keys
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, tile_items: int) -> DataFrame | None:

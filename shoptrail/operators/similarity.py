@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behavior import is_interaction
+from shoptrail.functions.numbers import sums
 from shoptrail.operators.activity import distinct_items
+from shoptrail.operators.pair_lists import co_count_lists, group_by_pair
 from shoptrail.operators.pairs import PAIR, match_by_user
 from shoptrail.operators.skew import join_skewed, rows_matching
 from shoptrail.workspace import materialize
@@ -56,10 +58,10 @@ def directed_similarity() -> Column:
 
 def item_similarity(edges: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The ``similarity`` from each item, or each of ``items``, to every item it co-occurs with."""
-    sources = edges if items is None else rows_matching(edges, items, ["item_id"])
-    # Totals are joined to the edges, which are far fewer than the pairs.
-    counted = with_item_totals(sources).select(*EDGE, "item_count")
-    return co_counts(counted, edges).withColumn("similarity", directed_similarity())
+    sources = edges if items is None else materialize(rows_matching(edges, items, ["item_id"]))
+    totals = item_totals(sources).select("item_id", "item_count")
+    counts = group_by_pair(co_count_lists(sources, edges), totals, sources).agg(*sums(["co_count"]))
+    return counts.select(*PAIR, "item_count", "co_count").withColumn("similarity", directed_similarity())
 
 
 def cosine() -> Column:
