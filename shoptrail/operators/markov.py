@@ -1,18 +1,40 @@
-"""Where a shopper ends up after many steps through the item transition matrix."""
+"""Where a shopper ends up after many steps through the item transition matrix.
 
-import itertools
-from collections.abc import Callable
+Items are hashed into *blocks*, and a block keeps the transitions that leave its items. In a step it sends every
+*peer* block one array: the mass for each of the peer's items that it leads to, in the order of their ids. Both
+know these items beforehand, so neither ids nor transitions travel again.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail import settings
 from shoptrail.operators.activity import distinct_items
-from shoptrail.operators.skew import find_hot_keys
-from shoptrail.workspace import cached, materialize, small_table
+from shoptrail.workspace import cached, materialize, ship_library, small_table
 
 _STEPS_PER_PLAN = 5
-_BYTES_PER_STATE = 24
+_MOST_ROWS_PER_BLOCK = 5_000_000
+
+# The peer of the row that lists a block's own items, with each one's chance to jump.
+_OWN = -1
+_POSITIONS, _NUMBERS = pa.list_(pa.int32()), pa.list_(pa.float64())
+_LINK = pa.schema({
+    "block": pa.int32(),
+    "peer": pa.int32(),
+    "item_ids": pa.list_(pa.int64()),
+    "chances": _NUMBERS,
+    "sources": _POSITIONS,
+    "slots": _POSITIONS,
+    "receivers": _POSITIONS,
+})
+_MESSAGE = pa.schema({"block": pa.int32(), "peer": pa.int32(), "jumped": pa.float64(), "masses": _NUMBERS})
+_RESULT = pa.schema({"item_id": pa.int64(), "probability": pa.float64()})
 
 
 def walk_probabilities(items: DataFrame, transitions: DataFrame, steps: int = 20, follow: float = 0.85) -> DataFrame:
@@ -21,56 +43,101 @@ def walk_probabilities(items: DataFrame, transitions: DataFrame, steps: int = 20
     A step follows one of the item's transitions with chance ``follow``. Otherwise, and always from
     an item without transitions, it jumps to a random item.
 
-    Jumps would make the matrix dense, so they lead to one extra state, "jumped, item not drawn yet",
-    whose moves are the mean of all items' moves. A step is then one sparse join and one sum.
+    Jumps would make the matrix dense, so a block only tells the others how much of its mass jumped.
 
     Args:
         items: Rows with an ``item_id``; repeats do not matter.
         transitions: ``(item_id, next_item_id, probability)`` among those items.
     """
     spark = items.sparkSession
+    ship_library(spark)
     items = materialize(distinct_items(items))
-    item_count, jumped = items.count(), _unused_id(items)
-    moves = _moves(items, item_count, jumped, transitions, follow)
-    start = small_table(spark, [(jumped, 1.0)], "item_id long, mass double")
-    if item_count * _BYTES_PER_STATE <= settings.broadcast_bytes(spark):
-        # Stored by destination, the moves never travel, and a task sums whole destinations.
-        moves = materialize(moves.orderBy("next_item_id", "item_id"))
-        mass = _walk(start, steps, lambda mass: moves.join(F.broadcast(mass), "item_id"))
-    else:
-        moves = materialize(moves)
-        busy = find_hot_keys(moves, ["item_id"])
-        # Partitioned and sorted once, the moves stay where they are, and only the masses travel.
-        dealt = busy.deal(moves).repartition(settings.shuffle_partitions(spark), *busy.dealt_keys)
-        with cached(dealt.sortWithinPartitions(*busy.dealt_keys)) as placed:
-            placed.count()
-            mass = _walk(start, steps, lambda mass: placed.join(busy.copy(mass), busy.dealt_keys))
-
-    undrawn = F.zeroifnull(mass.where(F.col("item_id") == jumped).select("mass").scalar())
-    probability = F.zeroifnull("mass") + F.try_divide(undrawn, F.lit(item_count))
-    return items.join(mass, "item_id", "left").select("item_id", probability.alias("probability"))
-
-
-def _walk(mass: DataFrame, steps: int, with_moves: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    for step in range(1, steps + 1):
-        arrived = with_moves(mass).groupBy("next_item_id").agg(F.sum(F.col("mass") * F.col("chance")))
-        mass = arrived.toDF("item_id", "mass")
-        if step % _STEPS_PER_PLAN == 0 or step == steps:
-            mass = materialize(mass)
-    return mass
-
-
-def _unused_id(items: DataFrame) -> int:
-    return next(free for free in itertools.count(2**62) if items.where(F.col("item_id") == free).isEmpty())
-
-
-def _moves(items: DataFrame, item_count: int, jumped: int, transitions: DataFrame, follow: float) -> DataFrame:
-    """``(item_id, next_item_id, chance)`` of every move, those to and from the state ``jumped`` included."""
-    chance = (F.col("probability") * follow).alias("chance")
-    follows = materialize(transitions.select("item_id", "next_item_id", chance))
-    leaving = distinct_items(follows).withColumn("chance", F.lit(1.0 - follow))
-    jumps = items.join(leaving, "item_id", "left").fillna({"chance": 1.0}).withColumn("next_item_id", F.lit(jumped))
-    from_items = follows.unionByName(jumps)
-    mean_chance = F.try_divide(F.sum("chance"), F.lit(item_count)).alias("chance")
-    from_jumped = from_items.groupBy("next_item_id").agg(mean_chance).withColumn("item_id", F.lit(jumped))
-    return from_items.unionByName(from_jumped)
+    moves = materialize(transitions.select("item_id", "next_item_id", (F.col("probability") * follow).alias("chance")))
+    item_count = items.count()
+    rows = item_count + moves.count()
+    # The fewer the blocks, the more is summed before it is sent.
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // settings.hot_key_rows(spark))
+    blocks = max(1, busy_cores, math.ceil(rows / _MOST_ROWS_PER_BLOCK))
+
+    message = from_arrow_schema(_MESSAGE)
+    sent = small_table(spark, [(block, _OWN, 1.0, []) for block in range(blocks)], message.toDDL())
+    with cached(_links(items, moves, blocks, follow)) as links:
+        links.count()
+        for step in range(1, steps + 1):
+            met = links.groupBy("block").cogroup(_by_block(sent, blocks))
+            sent = met.applyInArrow(partial(_step, item_count=item_count), message)
+            if step % _STEPS_PER_PLAN == 0 and step < steps:
+                sent = materialize(sent)
+        met = links.groupBy("block").cogroup(_by_block(sent, blocks))
+        return materialize(met.applyInArrow(partial(_arrive, item_count=item_count), from_arrow_schema(_RESULT)))
+
+
+def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    return rows.repartitionById(blocks, "block").groupBy("block")
+
+
+def _links(items: DataFrame, moves: DataFrame, blocks: int, follow: float) -> DataFrame:
+    """One row per block and peer, placed by block.
+
+    For every move to the peer it has the chance, the source's position in the block and the slot in the message.
+    ``receivers`` are the positions of the items that the peer's message is for.
+    """
+
+    def block_of(item: str, name: str) -> Column:
+        return F.pmod(F.hash(F.col(item).cast("long")), F.lit(blocks)).alias(name)
+
+    leaving = moves.select(block_of("item_id", "block"), block_of("next_item_id", "peer"), *moves.columns)
+    entered = moves.select(block_of("item_id", "peer"), F.col("next_item_id").alias("item_id")).distinct()
+    members = entered.union(items.select(F.lit(_OWN), "item_id")).select(block_of("item_id", "block"), "*")
+    met = _by_block(leaving, blocks).cogroup(_by_block(materialize(members), blocks))
+    links = met.applyInArrow(partial(_link_block, blocks=blocks, follow=follow), from_arrow_schema(_LINK))
+    return links.repartitionById(blocks, "block").sortWithinPartitions("block")
+
+
+def _link_block(moves: pa.Table, members: pa.Table, *, blocks: int, follow: float) -> pa.Table:
+    block = members["block"][0].as_py()
+    senders, member_ids = (members[name].to_numpy() for name in ("peer", "item_id"))
+    peers, next_ids, chances = (moves[name].to_numpy() for name in ("peer", "next_item_id", "chance"))
+    item_ids = np.sort(member_ids[senders == _OWN]).astype(np.int64)
+    sources = np.searchsorted(item_ids, moves["item_id"].to_numpy()).astype(np.int32)
+    jumps = np.ones(len(item_ids))
+    jumps[sources] = 1.0 - follow
+    links = [{"block": block, "peer": _OWN, "item_ids": item_ids, "chances": jumps, "receivers": []}]
+    for peer in range(blocks):
+        chosen = np.flatnonzero(peers == peer)
+        chosen = chosen[np.lexsort((sources[chosen], next_ids[chosen]))]
+        links.append({
+            "block": block,
+            "peer": peer,
+            "chances": chances[chosen],
+            "sources": sources[chosen],
+            "slots": np.unique(next_ids[chosen], return_inverse=True)[1].astype(np.int32),
+            "receivers": np.searchsorted(item_ids, np.sort(member_ids[senders == peer])).astype(np.int32),
+        })
+    return pa.Table.from_pylist(links, _LINK)
+
+
+def _arrive(links: pa.Table, messages: pa.Table, *, item_count: int) -> pa.Table:
+    """The items of a block, with the mass that the messages bring them."""
+    if not links.num_rows:
+        return _RESULT.empty_table()
+    item_ids, receivers = _by_peer(links, "item_ids")[_OWN], _by_peer(links, "receivers")
+    mass = np.full(len(item_ids), math.fsum(messages["jumped"].to_pylist()) / item_count)
+    for peer, masses in sorted(_by_peer(messages, "masses").items()):
+        mass[receivers[peer]] += masses
+    return pa.table([item_ids, mass], schema=_RESULT)
+
+
+def _step(links: pa.Table, messages: pa.Table, *, item_count: int) -> pa.Table:
+    """The messages that a block sends on."""
+    if not links.num_rows:
+        return _MESSAGE.empty_table()
+    mass = _arrive(links, messages, item_count=item_count)["probability"].to_numpy()
+    chances, sources, slots = (_by_peer(links, name) for name in ("chances", "sources", "slots"))
+    sender = {"peer": links["block"][0].as_py(), "jumped": (mass * chances[_OWN]).sum()}
+    masses = {peer: np.bincount(slots[peer], mass[sources[peer]] * chances[peer]).astype(float) for peer in slots}
+    return pa.Table.from_pylist([{"block": peer, "masses": masses[peer], **sender} for peer in masses], _MESSAGE)
+
+
+def _by_peer(rows: pa.Table, name: str) -> dict[int, np.ndarray]:
+    return {peer: cell.values.to_numpy() for peer, cell in zip(rows["peer"].to_pylist(), rows[name]) if cell.is_valid}
