@@ -14,14 +14,17 @@ from shoptrail import settings
 from shoptrail.functions.draws import DEFAULT_SEED
 from shoptrail.operators.ordering import scan_in_order, top_per_group
 from shoptrail.operators.skew import each_below, join_skewed
-from shoptrail.workspace import materialize, shared_folder, ship_library
+from shoptrail.workspace import materialize, shared_folder, ship_library, small_table
 
 FACTORS = 16
 
 _SCORE = pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])
 _USERS_PER_TASK = 50_000
+_FEWEST_USERS_PER_TASK = 15_000
 _USERS_AT_ONCE = 512
+_SHARDS_PER_SHELF = 32
 _EDGES_PER_BLOCK = 2_000_000
+_MOST_EDGES_PER_BLOCK = 10_000_000
 _ROUNDING = 1e-9
 
 
@@ -43,7 +46,9 @@ def fit_factors(edges: DataFrame, factors: int = FACTORS, seed: int = DEFAULT_SE
     )
     numbered = join_skewed(join_skewed(edges, users, ["user_id"]), items, ["item_id"])
     ratings = materialize(numbered.select("user", "item", F.log1p("interaction_count").alias("rating")))
-    blocks = min(settings.shuffle_partitions(spark), 1 + math.ceil(edge_count / _EDGES_PER_BLOCK))
+    # Each pass sends a vector to every block that needs it, so blocks outnumber the cores only to fit in memory.
+    useful = max(2, spark.sparkContext.defaultParallelism, math.ceil(edge_count / _MOST_EDGES_PER_BLOCK))
+    blocks = min(settings.shuffle_partitions(spark), useful, 1 + math.ceil(edge_count / _EDGES_PER_BLOCK))
     solver = ALS(rank=factors, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed)
     model = solver.setNumBlocks(blocks).fit(ratings)
 
@@ -59,34 +64,45 @@ def best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
     Items are cut into shards by falling length of their vectors. Everybody is scored on the first shard. A
     later one is scored only for the users to whom its longest vector could still give more than their k-th
     score, which spares the long tail of rarely chosen items and changes no result.
+
+    Later shards travel in *shelves* of many. A user is sent to a shelf once, and a shelf is copied only as
+    often as its own visitors need.
     """
-    ship_library(users.sparkSession)
+    spark = users.sparkSession
+    ship_library(spark)
     measured = items.withColumn("shortness", -_length())
     by_length = scan_in_order(measured, [], ["shortness", "item_id"], totals={"nth": F.lit(1)})
-    shard = F.floor((F.col("nth") - 1) / shard_items).cast("int").alias("shard")
-    items = materialize(by_length.select("item_id", "vector", shard))
-    longest = [length for _, length in sorted(items.groupBy("shard").agg(F.max(_length())).collect())]
-    placed = join_skewed(seen.select("user_id", "item_id"), items.drop("vector"), ["item_id"])
-    seen_by_shard = materialize(placed.groupBy("user_id", "shard").agg(F.collect_list("item_id").alias("seen")))
-    blocks = max(1, math.ceil(users.count() / _USERS_PER_TASK))
+    shard = F.floor((F.col("nth") - 1) / shard_items).cast("int")
+    shelf = F.ceil(shard / _SHARDS_PER_SHELF).cast("int")
+    items = materialize(by_length.select("item_id", "vector", shard.alias("shard"), shelf.alias("shelf")))
+    longest = [length for _, length in sorted(items.groupBy("shelf").agg(F.max(_length())).collect())]
+    placed = join_skewed(seen.select("user_id", "item_id"), items.select("item_id", "shelf"), ["item_id"])
+    seen_by_shelf = materialize(placed.groupBy("user_id", "shelf").agg(F.collect_list("item_id").alias("seen")))
 
     def scores(visits: DataFrame) -> DataFrame:
-        blocked = visits.withColumn("block", F.pmod(F.hash("user_id"), blocks))
-        askers = blocked.join(seen_by_shard, ["user_id", "shard"], "left")
-        offered = items.withColumn("block", each_below(F.lit(blocks)))
-        met = askers.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
-        return met.applyInArrow(partial(_best_in_shard, k=k), "user_id long, item_id long, score double")
+        cores = spark.sparkContext.defaultParallelism
+        needed = [
+            (shelf, max(math.ceil(visitors / _USERS_PER_TASK), min(cores, visitors // _FEWEST_USERS_PER_TASK)))
+            for shelf, visitors in visits.groupBy("shelf").count().collect()
+        ]
+        blocks = F.broadcast(small_table(spark, needed, "shelf int, blocks int"))
+        blocked = visits.join(blocks, "shelf").withColumn("block", F.pmod(F.hash("user_id"), "blocks"))
+        askers = blocked.join(seen_by_shelf, ["user_id", "shelf"], "left")
+        offered = items.join(blocks, "shelf").select(*items.columns, each_below(F.col("blocks")).alias("block"))
+        met = askers.groupBy("shelf", "block").cogroup(offered.groupBy("shelf", "block"))
+        return met.applyInArrow(partial(_best_on_shelf, k=k), "user_id long, item_id long, score double")
 
     def best(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["user_id"], [F.desc("score"), "item_id"], k)
 
-    first = materialize(best(scores(users.withColumn("shard", F.lit(0)))))
+    first = materialize(best(scores(users.withColumns({"shelf": F.lit(0), "floor": F.lit(-math.inf)}))))
     floors = first.where(F.col("rank") == k).select("user_id", F.col("score").alias("floor"))
-    needed_length = F.try_divide("floor", _length() * (1 + _ROUNDING))
-    bounded = users.join(floors, "user_id", "left").withColumn("needed", needed_length)
-    is_worth_a_visit = (F.col("shard") > 0) & (F.isnull("floor") | (F.col("longest") > F.col("needed")))
-    visits = bounded.select("*", F.posexplode(F.lit(longest).cast("array<double>")).alias("shard", "longest"))
-    later = scores(visits.where(is_worth_a_visit).select("user_id", "vector", "shard"))
+    bounded = users.join(floors, "user_id", "left").withColumns(
+        {"floor": F.coalesce("floor", F.lit(-math.inf)), "reach": _length() * (1 + _ROUNDING)}
+    )
+    is_worth_a_visit = (F.col("shelf") > 0) & (F.col("longest") * F.col("reach") > F.col("floor"))
+    visits = bounded.select("*", F.posexplode(F.lit(longest).cast("array<double>")).alias("shelf", "longest"))
+    later = scores(materialize(visits.where(is_worth_a_visit).select("user_id", "vector", "shelf", "floor")))
     return best(later.unionByName(first.drop("rank"))).select("user_id", "rank", "item_id", "score")
 
 
@@ -94,22 +110,39 @@ def _length() -> Column:
     return F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
 
 
-def _best_in_shard(users: pa.Table, items: pa.Table, *, k: int) -> pa.Table:
+def _best_on_shelf(users: pa.Table, items: pa.Table, *, k: int) -> pa.Table:
+    """Of each shard, the best items that reach a user's ``floor``, which rises with what the shards before gave."""
     found = [_SCORE.empty_table()]
     if not items.num_rows:
         return found[0]
-    items = items.sort_by("item_id")
-    item_ids, item_vectors, k = items["item_id"].to_numpy(), _matrix(items["vector"]), min(k, items.num_rows)
+    items = items.sort_by([("shard", "ascending"), ("item_id", "ascending")])
+    item_ids, item_vectors = items["item_id"].to_numpy(), _matrix(items["vector"])
+    starts = np.unique(items["shard"].to_numpy(), return_index=True)[1]
+    longest = np.maximum.reduceat(np.linalg.norm(item_vectors, axis=1), starts)
+    by_id = np.argsort(item_ids)
     for batch in filter(len, users.to_batches(_USERS_AT_ONCE)):
-        scores = _matrix(batch["vector"]) @ item_vectors.T
-        seen = np.searchsorted(item_ids, batch["seen"].flatten().to_numpy())
-        scores[pc.list_parent_indices(batch["seen"]).to_numpy(), seen] = -np.inf
-        chosen = np.argpartition(scores, -k, axis=1)[:, -k:]
-        columns = (
-            np.repeat(batch["user_id"].to_numpy(), k), item_ids[chosen], np.take_along_axis(scores, chosen, axis=1)
-        )
-        found.append(pa.table([column.ravel() for column in columns], schema=_SCORE))
-    return pa.concat_tables(found).filter(pc.field("score") > -np.inf)
+        user_ids, tastes = batch["user_id"].to_numpy(), _matrix(batch["vector"])
+        reach = np.linalg.norm(tastes, axis=1) * (1 + _ROUNDING)
+        seen = by_id[np.searchsorted(item_ids, batch["seen"].flatten().to_numpy(), sorter=by_id)]
+        seen_by = pc.list_parent_indices(batch["seen"]).to_numpy()
+        leading = np.repeat(batch["floor"].to_numpy()[:, None], k, axis=1)
+        for start, end, length in zip(starts, [*starts[1:], len(item_ids)], longest):
+            is_asking = reach * length > leading[:, 0]
+            asking = np.flatnonzero(is_asking)
+            if not len(asking):
+                break
+            scores = tastes[asking] @ item_vectors[start:end].T
+            barred = is_asking[seen_by] & (start <= seen) & (seen < end)
+            scores[np.searchsorted(asking, seen_by[barred]), seen[barred] - start] = -np.inf
+            gaining = scores.max(axis=1) >= leading[asking, 0]
+            asking, scores, most = asking[gaining], scores[gaining], min(k, end - start)
+            chosen = np.argpartition(scores, -most, axis=1)[:, -most:]
+            scores = np.take_along_axis(scores, chosen, axis=1)
+            leading[asking] = np.sort(np.hstack([leading[asking], scores]), axis=1)[:, -k:]
+            kept = np.nonzero(scores >= leading[asking, :1])
+            columns = [user_ids[asking[kept[0]]], item_ids[start + chosen[kept]], scores[kept]]
+            found.append(pa.table(columns, schema=_SCORE))
+    return pa.concat_tables(found).filter(pc.field("score") > -np.inf).combine_chunks()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
