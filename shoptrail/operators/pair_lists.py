@@ -20,10 +20,13 @@ _LISTED = ("other_item_id", "co_count")
 _EDGES_PER_TASK = 100_000
 
 
-def co_count_lists(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``(user_id, item_id)`` of the sources, lists of what that user's edges add to the item's pairs."""
+def co_count_lists(sources: DataFrame, edges: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """For each ``(user_id, item_id)`` of the sources, lists of what that user's edges add to the item's pairs.
+
+    ``sizes`` are as in ``list_by_user``.
+    """
     others = edges.select("user_id", "item_id", "interaction_count").toDF("user_id", *_LISTED)
-    return list_by_user(sources.select("user_id", "item_id"), others).drop("user_id")
+    return list_by_user(sources.select("user_id", "item_id"), others, sizes).drop("user_id")
 
 
 def as_lists(pairs: DataFrame) -> DataFrame:

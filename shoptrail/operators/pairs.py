@@ -24,19 +24,37 @@ def match_by_user(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, keys).drop("_row", "_column")
 
 
-def list_by_user(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Like ``match_by_user``, but a left row gets the right rows of each tile as one array per column."""
+def list_by_user(left: DataFrame, right: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Like ``match_by_user``, but a left row gets the right rows of each tile as one array per column.
+
+    A caller who knows the ``side_sizes``, at least of the wide users, gives them as ``sizes`` to save a pass.
+    """
     listed = [name for name in right.columns if name != "user_id"]
-    tiled, right, keys = _tiled(left, right)
+    tiled, right, keys = _tiled(left, right, sizes)
     lists = right.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("_list"))
     return tiled.join(lists, keys).select(*left.columns, *(F.col("_list")[name].alias(name) for name in listed))
 
 
-def _tiled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+def side_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each ``user_id`` with their number of left rows, then of right rows."""
+    sides = left.select("user_id", F.lit(True).alias("is_left")).union(right.select("user_id", F.lit(False)))
+    is_left = F.col("is_left")
+    return sides.groupBy("user_id").agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
+
+
+def wide_user_sizes(edges: DataFrame, **subsets: Column) -> DataFrame:
+    """A small fixed table of the users who need tiles: their number of ``items``, and of those in each subset."""
+    counts = (F.count_if(belongs).alias(name) for name, belongs in subsets.items())
+    sizes = edges.groupBy("user_id").agg(F.count("*").alias("items"), *counts)
+    wide = largest(sizes.where(F.col("items") > settings.tile_items(edges.sparkSession)), "items", MAX_HOT_KEYS)
+    return sizes.limit(0) if wide is None else wide
+
+
+def _tiled(left: DataFrame, right: DataFrame, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides made ready for their join, and its keys."""
     spark = left.sparkSession
     keys = ["user_id"]
-    grids = _tile_grids(left, right, settings.tile_items(spark))
+    grids = _tile_grids(side_sizes(left, right) if sizes is None else sizes, settings.tile_items(spark))
     if grids is not None:
         left = _onto_tiles(left, grids, "item_id", own="_row", across="_column")
         right = _onto_tiles(right, grids, "other_item_id", own="_column", across="_row")
@@ -45,11 +63,9 @@ def _tiled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, lis
     return left.repartition(settings.shuffle_partitions(spark), *keys), right, keys
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, tile_items: int) -> DataFrame | None:
+def _tile_grids(sizes: DataFrame, tile_items: int) -> DataFrame | None:
     """The numbers of tile rows and columns for the users with the most matches."""
-    sides = left.select("user_id", F.lit(True).alias("is_left")).union(right.select("user_id", F.lit(False)))
-    is_left = F.col("is_left")
-    sizes = sides.groupBy("user_id").agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
+    sizes = sizes.toDF("user_id", "lefts", "rights")
 
     def strips(size: str) -> Column:
         return F.ceil(F.greatest(size, F.lit(1)) / tile_items).cast("int")

@@ -58,9 +58,12 @@ def directed_similarity() -> Column:
 
 def item_similarity(edges: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The ``similarity`` from each item, or each of ``items``, to every item it co-occurs with."""
-    sources = edges if items is None else materialize(rows_matching(edges, items, ["item_id"]))
+    if items is None:
+        sources, sizes = edges, edges.groupBy("user_id").count().select("user_id", "count", "count")
+    else:
+        sources, sizes = materialize(rows_matching(edges, items, ["item_id"])), None
     totals = item_totals(sources).select("item_id", "item_count")
-    counts = group_by_pair(co_count_lists(sources, edges), totals, sources).agg(*sums(["co_count"]))
+    counts = group_by_pair(co_count_lists(sources, edges, sizes), totals, sources).agg(*sums(["co_count"]))
     return counts.select(*PAIR, "item_count", "co_count").withColumn("similarity", directed_similarity())
 
 

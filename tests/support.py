@@ -129,7 +129,7 @@ def stopped_at_commit(*, after=False):
 
 @contextmanager
 def task_totals(spark):
-    """Yields a counter that, after the block, holds the bytes that its tasks ``shuffled`` and ``returned``."""
+    """Yields a counter of the block's tasks, filled at its end: bytes ``shuffled`` and ``returned``, rows ``read``."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -143,3 +143,4 @@ def task_totals(spark):
         if tracker.getStageInfo(stage):
             attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
             totals.update(shuffled=attempt.shuffleWriteBytes(), returned=attempt.resultSize())
+            totals.update(read=attempt.inputRecords())

@@ -1,6 +1,11 @@
+import math
+
 from pyspark.sql import functions as F
 
 from shoptrail.jobs.similarity_table import create_similarity, refresh_similarity
+from shoptrail.operators.pairs import wide_user_sizes
+from shoptrail.schemas import EVENT
+from shoptrail.workspace import small_table
 from tests.support import assert_rows, csv_lines, deliver, event_log, task_totals
 
 
@@ -15,3 +20,35 @@ def test_a_refresh_shuffles_only_a_few_bytes_per_pair(spark, tmp_path, output):
     expected = [("inserted", 2 * items + 1, 2 * items + 2), ("updated", 2 * items - 1, 3 * items - 1)]
     assert_rows(changes, [(change, users * pairs, users * total) for change, pairs, total in expected])
     assert 0 < totals["shuffled"] < 15 * users * items**2
+
+
+def test_a_refresh_reads_the_stored_pairs_once_and_never_its_own_changes(spark, tmp_path, output):
+    users, items = 4, 100
+    events = [(user, 1_000 * user + item, "buy", 0) for user in range(users) for item in range(items)]
+    create_similarity(event_log(spark, events), output)
+    with task_totals(spark) as totals:
+        store = refresh_similarity(spark, deliver(tmp_path / "in", "new.csv", csv_lines(events)), output)
+    pairs = users * items**2
+    assert store.read("changes").count() == store.read("similarity").count() == pairs
+    assert pairs <= totals["read"] < 1.5 * pairs
+
+
+def test_a_refresh_counts_repeats_and_pairs_nothing_through_unknown_users(spark, any_size, tmp_path, output):
+    stored = [(1, 10, "buy"), (1, 10, "buy"), (1, 11, None), (None, 10, "fav"), (None, 12, "fav"), (2, 20, "buy")]
+    rows = [(user, item, None, behavior, 0) for user, item, behavior in stored]
+    create_similarity(small_table(spark, rows, EVENT.toDDL()), output)
+    folder = deliver(tmp_path / "in", "new.csv", ["", *csv_lines([(1, 12, "", 0)] * 2)])
+    store = refresh_similarity(spark, folder, output)
+    kept = [(10, 10, 3, 2, math.sqrt(2 / 3)), (20, 20, 1, 1, 1.0)]
+    inserted = [(*pair, 3, 2, math.sqrt(2 / 3)) for pair in [(10, 12), (12, 10), (12, 12)]]
+    assert_rows(store.read("changes"), [(*pair, "inserted") for pair in inserted])
+
+    refresh_similarity(spark, deliver(folder, "views.csv", csv_lines([(1, 13, "pv", 0)])), output)
+    assert_rows(store.read("changes"), [])
+    assert_rows(store.read("similarity"), kept + inserted)
+
+
+def test_only_users_who_need_tiles_are_sized(spark, as_if_large):
+    edges = spark.range(10).selectExpr("id DIV 7 AS user_id", "id AS item_id")
+    assert_rows(wide_user_sizes(edges, low=F.col("item_id") < 2), [(0, 7, 2)])
+    assert_rows(wide_user_sizes(edges.where("user_id = 1")), [])

@@ -53,6 +53,23 @@ def test_the_latest_upsert_of_a_key_wins(store, pairs):
     assert_rows(store.read("table"), [(1, None), (2, 22), (4, 40)])
 
 
+def test_a_view_shows_the_latest_upsert_and_keeps_its_files_from_retention(store, pairs):
+    with store.commit() as commit:
+        commit.replace("table", pairs((1, 10), (2, 20)))
+    for row in [(1, 11), (3, 30)]:
+        noted = pairs(row).selectExpr("*", "'new value' AS note")
+        with store.commit() as commit:
+            commit.upsert("table", noted, ["key"], notes=["note"])
+            commit.view("latest", "table", noted.schema)
+    assert_rows(store.read("table"), [(1, 11), (2, 20), (3, 30)])
+
+    store.compact("table")
+    assert_rows(store.read("latest"), [(3, 30, "new value")])
+    obsolete = store.obsolete_folders()
+    assert len(obsolete) == 3
+    assert not any(folder in path for folder in obsolete for path in store.read("latest").inputFiles())
+
+
 def test_counters_add_up_across_a_compaction(store, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "CHANGES_PER_REVIEW", 2)
     for key in range(4):
