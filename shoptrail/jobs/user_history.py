user_history_job: number steps in the shuffle that labels sessions

Symptom: Writing the timelines scanned all events seven times and shuffled them twice.
Evidence: On 0.07 GB, busy users were numbered apart from the others, so the session labels were computed once for each group. Hot keys were also sampled twice.
Fix: An event is ranked within its 20-minute cell, and the events of the user's earlier cells are added. This shares the shuffle, sort and hot-key sample of the label join. Only hot cells are still sharded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1689 -> 1499 s, shuffle 7.21 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.28 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 9556 -> 6351 s, shuffle 44.01 -> 28.68 GB, spill 0.00 -> 0.00 GB, read 27.29 -> 20.35 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 2096 -> 1570 s, shuffle 7.36 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.27 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs.intake import LINE_KEY, QUARANTINE
 from shoptrail.jobs.user_buckets import file_by_user, rows_of_user
-from shoptrail.operators.ordering import scan_in_order
 from shoptrail.operators.sessions import ACTION_FIELDS, SESSION_GAP_S, sessionize
-from shoptrail.operators.skew import find_hot_keys
 from shoptrail.schemas import EVENT
 from shoptrail.sources.behavior_csv import read_behavior_files
 from shoptrail.sources.store import Store
@@ -24,8 +22,7 @@ def write_histories(events: DataFrame, input_path: str, output: str, gap_s: int
     store = Store(events.sparkSession, output)
     delivered = read_behavior_files(store.spark, input_path)
     combined = events.select(*EVENT.names).unionByName(delivered.numbered_events, allowMissingColumns=True)
-    hot = find_hot_keys(combined, ["user_id"])
-    steps = scan_in_order(sessionize(combined, gap_s), hot, [*ACTION_FIELDS, *LINE_KEY], {"step_no": F.lit(1)})
+    steps = sessionize(combined, gap_s, step_order=[*ACTION_FIELDS, *LINE_KEY])
     is_lone = (F.col("session_start_s") == F.col("session_end_s")).alias("is_lone")
     timelines = steps.select("user_id", "step_no", *EVENT.names[1:], *LINE_KEY, "session_no", is_lone)
     with store.commit() as commit:

@@ -14,7 +14,7 @@ from shoptrail.functions import clock
 from shoptrail.functions.behavior import COUNT_COLUMNS, behavior_counts
 from shoptrail.functions.numbers import sums
 from shoptrail.operators.ordering import scan_in_order
-from shoptrail.operators.skew import find_hot_keys, join_skewed, measured
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_skewed, measured
 from shoptrail.schemas import CART, FAVORITE, PURCHASE
 from shoptrail.workspace import materialize
 
@@ -24,18 +24,28 @@ SESSION_GAP_S = 1_200
 ACTION_FIELDS = ("epoch_s", "item_id", "behavior", "category_id")
 
 _SESSION = ["user_id", "session_no"]
+_CELL = ["user_id", "cell"]
 _COUNTERS = ("steps", *COUNT_COLUMNS)
 _OUTCOMES = (PURCHASE, CART, FAVORITE)
 _HOURS_PER_DAY = 24
 _DAYS_PER_WEEK = 7
 
 
-def sessionize(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """Every event with its ``session_no``, from 1 per user, ``session_start_s`` and ``session_end_s``."""
+def sessionize(events: DataFrame, gap_s: int = SESSION_GAP_S, step_order: Sequence[str] = ()) -> DataFrame:
+    """Every event with its ``session_no``, from 1 per user, ``session_start_s`` and ``session_end_s``.
+
+    With a ``step_order``, which must begin with ``epoch_s``, it also gets its ``step_no``, from 1 per user.
+    """
+    cells = label_spans(time_cells(events, gap_s), gap_s)
     end_s = F.max("end_s").over(Window.partitionBy(*_SESSION)).alias("session_end_s")
-    labels = label_spans(time_cells(events, gap_s), gap_s).select(*_SESSION, "cell", "session_start_s", end_s)
-    labeled = join_skewed(events.withColumn("cell", _cell(gap_s)), labels, ["user_id", "cell"])
-    return labeled.select(*events.columns, "session_no", "session_start_s", "session_end_s")
+    labels = [*_SESSION, "cell", "session_start_s", end_s]
+    placed = events.withColumn("cell", _cell(gap_s))
+    columns = [*events.columns, "session_no", "session_start_s", "session_end_s"]
+    if not step_order:
+        return join_skewed(placed, cells.select(*labels), _CELL).select(*columns)
+    lookup = cells.withColumn("_steps_before", _steps_before()).select(*labels, "_steps_before")
+    step_no = (F.col("_steps_before") + F.col("_step_in_cell")).alias("step_no")
+    return _number_and_label(placed, lookup, step_order).select(*columns, step_no)
 
 
 def session_features(
@@ -161,6 +171,27 @@ def _cell(gap_s: int) -> Column:
     return clock.floor_div(F.col("epoch_s"), gap_s + 1)
 
 
+def _number_and_label(events: DataFrame, cells: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give events their ``_step_in_cell`` and join them to their cell, in one shuffle and one sort."""
+
+    def labeled(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
+        return join_skewed(scan_in_order(rows, hot, order, {"_step_in_cell": F.lit(1)}), lookup, _CELL, hot=hot)
+
+    hot = find_hot_keys(events, _CELL)
+    if not hot:
+        return labeled(events, cells, hot)
+    # Sharding a hot cell takes further passes and shuffles, which the other events are spared.
+    hot_events, others = hot.separate(events)
+    hot_cells, _ = hot.separate(cells)
+    return labeled(materialize(hot_events), hot_cells, hot).unionByName(labeled(others, cells, HotKeys(_CELL, None)))
+
+
+def _steps_before() -> Column:
+    """The number of events in a user's earlier cells. Events without a time are in no session and take no step."""
+    earlier = Window.partitionBy("user_id").orderBy("start_s").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(F.when(F.isnotnull("cell"), F.col("steps"))).over(earlier), F.lit(0))
+
+
 def _actions() -> Column:
     return F.sort_array(F.collect_list(F.struct(*ACTION_FIELDS))).alias("actions")
 

@@ -87,16 +87,18 @@ def largest(rows: DataFrame, size: Column | str, limit: int) -> DataFrame | None
     return rows.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join rows that may have hot keys to a lookup with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is broadcast if it is
     within the session's broadcast limit; otherwise hot keys are salted. ``rows`` may be read twice,
-    so it should be a scan or cheap to compute.
+    so it should be a scan or cheap to compute, unless its ``hot`` keys are given.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return find_hot_keys(rows, keys).join(rows, lookup, how)
+    return (find_hot_keys(rows, keys) if hot is None else hot).join(rows, lookup, how)
 
 
 def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
