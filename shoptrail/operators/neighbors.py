user_recommendations: size tasks by the rows that the joins make

Symptom: Each task held ever larger hash tables and sorts as the log grew, until they spilled.
Evidence: On 0.05 GB, 0.7M edges became 15.7M shuffled pairs and 11.0M candidates, which were summed and sorted in the session's 12 tasks.
Fix: The rows of each join are counted first and summed in tasks of about 500,000 rows, by item or by user, with hot keys split. The same task strikes out a user's own items and picks the best, so pairs and candidates are shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1806 -> 1301 s, shuffle 6.47 -> 4.23 GB, spill 1.01 -> 0.00 GB, read 0.79 -> 0.84 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 990 -> 277 MB; at 6 GB of input CPU 9158 -> 6749 s, shuffle 42.27 -> 26.56 GB, spill 10.86 -> 0.00 GB, read 4.72 -> 4.97 GB, longest task 77 -> 19 s, peak JVM execution memory of a task 2852 -> 839 MB; with hot keys, at 1 GB of input CPU 2176 -> 1809 s, shuffle 7.05 -> 5.25 GB, spill 0.18 -> 0.00 GB, read 1.96 -> 1.69 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 889 -> 789 MB.

@@ -10,6 +10,7 @@ from shoptrail.operators.ordering import top_per_group
 from shoptrail.operators.pairs import PAIR
 from shoptrail.operators.similarity import EDGE, co_counts, directed_similarity, item_totals
 from shoptrail.operators.skew import join_skewed, largest, rows_matching
+from shoptrail.operators.spread import plan_spread
 from shoptrail.workspace import materialize
 
 NEIGHBORS = 20
@@ -21,8 +22,12 @@ _SCORE_DECIMALS = 6
 
 def top_neighbors(edges: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """The ``k`` other items with the highest ``co_count`` per item, ties to the lower id. Exact."""
-    wide_users = _wide_users(edges)
-    counts = co_counts(edges.select(*EDGE), edges) if wide_users is None else _contenders(edges, wide_users, k)
+    sizes = materialize(edges.groupBy("user_id").agg(F.count("*").alias("lefts"), F.count("*").alias("rights")))
+    wide_users = _wide_users(sizes)
+    if wide_users is None:
+        counts = co_counts(edges.select(*EDGE), edges, sizes)
+    else:
+        counts = _contenders(edges, sizes, wide_users, k)
     return (
         _leaders(counts.where(F.col("item_id") != F.col("other_item_id")), k)
         .join(item_totals(edges), "item_id")
@@ -31,15 +36,20 @@ def top_neighbors(edges: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     )
 
 
-def recommend(edges: DataFrame, neighbors: DataFrame, count: int = 10) -> DataFrame:
-    """Per user, the ``count`` untouched items with the highest summed similarity to their own items."""
-    offers = join_skewed(edges.select(*EDGE), neighbors.select(*PAIR, "similarity"), ["item_id"])
-    candidates = (
-        offers.groupBy("user_id", "other_item_id")
-        .agg(F.sum("similarity").alias("score"))
-        .withColumnRenamed("other_item_id", "item_id")
-        .join(edges, EDGE, "left_anti")
+def recommend(edges: DataFrame, neighbors: DataFrame, count: int = 10, k: int = NEIGHBORS) -> DataFrame:
+    """Per user, the ``count`` untouched items with the highest summed similarity to their own items.
+
+    ``k``, the most neighbors that an item has, only steers how the work is spread.
+    """
+    own = edges.select(*EDGE)
+    spread = plan_spread(own, "user_id", F.lit(k + 1))
+    offers = join_skewed(own, neighbors.select(*PAIR, "similarity"), ["item_id"], tasks=spread.join_tasks)
+    # A user's own items travel with the offers and strike them out, which spares a join of all candidates.
+    marked = offers.select("user_id", F.col("other_item_id").alias("item_id"), "similarity").unionByName(
+        own.dropna().withColumn("is_own", F.lit(True)), allowMissingColumns=True
     )
+    scores = spread.aggregate(marked, ["item_id"], F.sum("similarity").alias("score"), F.max("is_own").alias("is_own"))
+    candidates = scores.where(F.isnull("is_own"))
     # The last digits of a sum depend on the order of its terms and must not decide a tie.
     order = [F.round("score", _SCORE_DECIMALS).desc(), "item_id"]
     return top_per_group(candidates, ["user_id"], order, count).select("user_id", "rank", "item_id", "score")
@@ -82,16 +92,15 @@ def _leaders(counts: DataFrame, k: int) -> DataFrame:
     return top_per_group(counts, ["item_id"], [F.desc("co_count"), "other_item_id"], k)
 
 
-def _wide_users(edges: DataFrame) -> DataFrame | None:
+def _wide_users(sizes: DataFrame) -> DataFrame | None:
     """``(user_id, bit)`` of the few users with so many items that pairing them would dominate the job."""
-    sizes = edges.groupBy("user_id").count()
-    wide = largest(sizes.where(F.col("count") > settings.tile_items(edges.sparkSession)), "count", _MASK_BITS)
+    wide = largest(sizes.where(F.col("lefts") > settings.tile_items(sizes.sparkSession)), "lefts", _MASK_BITS)
     if wide is None:
         return None
     return wide.select("user_id", (F.row_number().over(Window.orderBy("user_id")) - 1).alias("bit"))
 
 
-def _contenders(edges: DataFrame, wide_users: DataFrame, k: int) -> DataFrame:
+def _contenders(edges: DataFrame, sizes: DataFrame, wide_users: DataFrame, k: int) -> DataFrame:
     """Exact ``co_count`` of all pairs that can be among an item's first ``k``, without pairing wide users' items.
 
     Items touched by the same set of wide users, a *crowd*, get the same counts from them, so these
@@ -116,6 +125,10 @@ def _contenders(edges: DataFrame, wide_users: DataFrame, k: int) -> DataFrame:
 
     sources = join_skewed(ordinary.select(*EDGE), crowds, ["item_id"], "left").fillna({"crowd": 0})
     boosts = crowd_counts.toDF("crowd", "other_item_id", "boost")
-    boosted = join_skewed(materialize(co_counts(sources, ordinary)), boosts, ["crowd", "other_item_id"], "left")
+    counts = materialize(co_counts(sources, ordinary, sizes.join(wide, "user_id", "left_anti")))
+    fan_outs = ordinary.join(sizes, "user_id").select("item_id", "rights").union(crowds.select("item_id", F.lit(k + 1)))
+    spread = plan_spread(fan_outs, "item_id", F.col("rights"))
+    boosted = join_skewed(counts, boosts, ["crowd", "other_item_id"], "left", tasks=spread.join_tasks)
     through_users = boosted.select(*PAIR, (F.col("co_count") + F.zeroifnull("boost")).alias("co_count"))
-    return through_users.unionByName(through_crowd).groupBy(*PAIR).agg(F.max("co_count").alias("co_count"))
+    contenders = through_users.unionByName(through_crowd)
+    return spread.aggregate(contenders, ["other_item_id"], F.max("co_count").alias("co_count"))

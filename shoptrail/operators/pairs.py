@@ -14,13 +14,15 @@ from shoptrail.operators.skew import MAX_HOT_KEYS, each_below, largest
 PAIR = ["item_id", "other_item_id"]
 
 
-def match_by_user(left: DataFrame, right: DataFrame) -> DataFrame:
+def match_by_user(
+    left: DataFrame, right: DataFrame, sizes: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Join ``(user_id, item_id, ...)`` rows to ``(user_id, other_item_id, ...)`` rows of the same user.
 
-    Both sides have one row per user and item and are read twice. Callers aggregate the result right
-    away, so matches are summed in the task that makes them.
+    Both sides have one row per user and item, and are read twice unless their ``side_sizes`` are given as
+    ``sizes``. The join has as many ``tasks`` as the session's shuffles by default.
     """
-    left, right, keys = _tiled(left, right)
+    left, right, keys = _tiled(left, right, sizes, tasks)
     return left.join(right, keys).drop("_row", "_column")
 
 
@@ -50,7 +52,9 @@ def wide_user_sizes(edges: DataFrame, **subsets: Column) -> DataFrame:
     return sizes.limit(0) if wide is None else wide
 
 
-def _tiled(left: DataFrame, right: DataFrame, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+def _tiled(
+    left: DataFrame, right: DataFrame, sizes: DataFrame | None, tasks: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides made ready for their join, and its keys."""
     spark = left.sparkSession
     keys = ["user_id"]
@@ -60,7 +64,7 @@ def _tiled(left: DataFrame, right: DataFrame, sizes: DataFrame | None = None) ->
         right = _onto_tiles(right, grids, "other_item_id", own="_column", across="_row")
         keys += ["_row", "_column"]
     # A fixed width stops adaptive execution from merging partitions that are small before the join only.
-    return left.repartition(settings.shuffle_partitions(spark), *keys), right, keys
+    return left.repartition(tasks or settings.shuffle_partitions(spark), *keys), right, keys
 
 
 def _tile_grids(sizes: DataFrame, tile_items: int) -> DataFrame | None:

@@ -11,8 +11,9 @@ from shoptrail.functions.behavior import is_interaction
 from shoptrail.functions.numbers import sums
 from shoptrail.operators.activity import distinct_items
 from shoptrail.operators.pair_lists import co_count_lists, group_by_pair
-from shoptrail.operators.pairs import PAIR, match_by_user
+from shoptrail.operators.pairs import PAIR, match_by_user, side_sizes
 from shoptrail.operators.skew import join_skewed, rows_matching
+from shoptrail.operators.spread import plan_spread
 from shoptrail.workspace import materialize
 
 EDGE = ["user_id", "item_id"]
@@ -40,15 +41,19 @@ def with_item_totals(edges: DataFrame) -> DataFrame:
     return join_skewed(edges, item_totals(edges), ["item_id"]).select(*edges.columns, "item_count", "item_users")
 
 
-def co_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def co_counts(sources: DataFrame, edges: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Per source item and other item, ``co_count``: the other item's interactions by the source's users.
 
     ``sources`` has one row per user and item. Its further columns describe the item and are kept.
+    ``sizes`` are the stored ``side_sizes`` of sources and edges, if the caller has them.
     """
     others = edges.select("user_id", F.col("item_id").alias("other_item_id"), "interaction_count")
     details = [name for name in sources.columns if name not in EDGE]
-    matches = match_by_user(sources, others)
-    return matches.groupBy(*PAIR, *details).agg(F.sum("interaction_count").alias("co_count"))
+    if sizes is None:
+        sizes = materialize(side_sizes(sources, others))
+    spread = plan_spread(sources.select(*EDGE).join(sizes, "user_id"), "item_id", F.col("rights"))
+    matches = match_by_user(sources, others, sizes, spread.join_tasks)
+    return spread.aggregate(matches, ["other_item_id", *details], F.sum("interaction_count").alias("co_count"))
 
 
 def directed_similarity() -> Column:

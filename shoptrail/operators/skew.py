@@ -47,13 +47,20 @@ class HotKeys:
         # The partition id tells equal rows apart and, unlike a random salt, repeats in a retried task.
         return self._with_part(rows, lambda parts: F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
 
+    def deal_by(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Like ``deal``, but a key's rows that agree in ``columns`` go to the same part."""
+        return self._with_part(rows, lambda parts: F.pmod(F.hash(*columns), parts))
+
     def copy(self, lookup: DataFrame) -> DataFrame:
         """The rows, those of a hot key copied to each of its parts."""
         return self._with_part(lookup, each_below)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join dealt rows to a copied lookup."""
-        return self.deal(rows).join(self.copy(lookup), self.dealt_keys, how).drop("_part")
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
+        """Join dealt rows to a copied lookup, in so many ``tasks`` if given."""
+        dealt, copied, keys = self.deal(rows), self.copy(lookup), self.dealt_keys
+        if tasks:
+            dealt, copied = dealt.repartition(tasks, *keys), copied.repartition(tasks, *keys)
+        return dealt.join(copied, keys, how).drop("_part")
 
     def _with_part(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if not self:
@@ -88,17 +95,23 @@ def largest(rows: DataFrame, size: Column | str, limit: int) -> DataFrame | None
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a lookup with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is broadcast if it is
     within the session's broadcast limit; otherwise hot keys are salted. ``rows`` may be read twice,
-    so it should be a scan or cheap to compute, unless its ``hot`` keys are given.
+    so it should be a scan or cheap to compute, unless its ``hot`` keys are given. ``tasks`` is the
+    width of the join if it is shuffled.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return (find_hot_keys(rows, keys) if hot is None else hot).join(rows, lookup, how)
+    return (find_hot_keys(rows, keys) if hot is None else hot).join(rows, lookup, how, tasks)
 
 
 def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -129,7 +129,10 @@ def stopped_at_commit(*, after=False):
 
 @contextmanager
 def task_totals(spark):
-    """Yields a counter of the block's tasks, filled at its end: bytes ``shuffled`` and ``returned``, rows ``read``."""
+    """Yields a counter that, after the block, holds the bytes that its tasks ``shuffled`` and ``returned``.
+
+    It also holds the rows that they ``read``, and the most shuffled ``rows_per_task`` that a stage got on average.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -144,3 +147,5 @@ def task_totals(spark):
             attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
             totals.update(shuffled=attempt.shuffleWriteBytes(), returned=attempt.resultSize())
             totals.update(read=attempt.inputRecords())
+            rows_per_task = attempt.shuffleReadRecords() / max(attempt.numTasks(), 1)
+            totals["rows_per_task"] = max(totals["rows_per_task"], rows_per_task)
